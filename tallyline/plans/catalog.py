@@ -1,0 +1,111 @@
+"""Which DuckDB statement states each library query's result.
+
+Queries without a fixed result (estimates, sketches) have no entry; they are
+checked against exact counts within their stated error instead.
+"""
+
+from tallyline.plans import cells, jdbc, joins, numbers, text, traffic, users
+from tallyline.plans.cells_sql import (
+    CELL_LOOKUPS_SQL,
+    CELL_ROWS_SQL,
+    CELLS_AFTER_DELETES_SQL,
+    PHONENUM_COLUMN_SQL,
+    PROBE_DAY_CELLS_SQL,
+)
+from tallyline.plans.joins_sql import NAME_VALUE_PAIRS_SQL
+from tallyline.plans.numbers_sql import (
+    DESCENDING_TRIPLE_POSITIONS_SQL,
+    DISTINCT_PAIR_POSITIONS_SQL,
+    GROUP_MIN_MAX_SQL,
+    GROUP_MIN_SQL,
+    GROUP_POSITIONS_SQL,
+    GROUP_VALUE_SUMMARY_SQL,
+)
+from tallyline.plans.text_sql import (
+    BINARY_COUNT_RECORDS_SQL,
+    COMPRESSED_COUNT_LINES_SQL,
+    KEY_VALUE_SPLIT_SQL,
+    KEY_VALUE_TOKEN_ROWS_SQL,
+    LAST_TOKEN_COUNTS_SQL,
+    LAST_TOKEN_RECORDS_SQL,
+    LINE_BATCHES_SQL,
+    MIXED_INPUT_COUNTS_SQL,
+    ORDERED_WHITESPACE_COUNTS_SQL,
+    PREFIX_ROUTED_COUNTS_SQL,
+    SENSITIVE_LINE_COUNTS_SQL,
+    TAB_TOKEN_POSITIONS_SQL,
+    TAB_WORD_COUNTS_PER_FILE_SQL,
+    TAB_WORD_COUNTS_SQL,
+    TWO_WAY_WORD_COUNTS_SQL,
+    WHITESPACE_TOKEN_POSITIONS_SQL,
+)
+from tallyline.plans.traffic_sql import (
+    BUCKETED_TOTALS_SQL,
+    DEDUPLICATED_TOTALS_SQL,
+    DIRECTION_RECORDS_SQL,
+    FIRST_LAST_SEEN_SQL,
+    FORMATTED_TOTAL_LINES_SQL,
+    GATEWAY_TOTALS_SQL,
+    IMPORTED_CELLS_SQL,
+    QUALITY_REASON_COUNTS_SQL,
+    REJECTED_IMPORT_LINES_SQL,
+    ROW_KEY_COLLISIONS_SQL,
+    ROW_KEYS_SQL,
+    SUBSCRIBER_TOTALS_SQL,
+    TYPED_TRAFFIC_RECORDS_SQL,
+    UPSERTED_CELLS_SQL,
+)
+from tallyline.plans.users_sql import USER_CUSTOM_RECORDS_SQL, USER_ROWS_SQL, USER_TSV_LINES_SQL
+
+# Query name -> (plan function, DuckDB statement of its result).
+CHECKED_QUERIES = {
+    "traffic_totals": (traffic.traffic_totals, SUBSCRIBER_TOTALS_SQL),
+    "traffic_totals_formatted_export": (traffic.traffic_totals_formatted_export, FORMATTED_TOTAL_LINES_SQL),
+    "traffic_totals_partitioned": (traffic.traffic_totals_partitioned, BUCKETED_TOTALS_SQL),
+    "traffic_totals_deduplicated": (traffic.traffic_totals_deduplicated, DEDUPLICATED_TOTALS_SQL),
+    "traffic_totals_per_gateway": (traffic.traffic_totals_per_gateway, GATEWAY_TOTALS_SQL),
+    "project_delimited": (traffic.project_delimited, TYPED_TRAFFIC_RECORDS_SQL),
+    "traffic_log_quality_counts": (traffic.traffic_log_quality_counts, QUALITY_REASON_COUNTS_SQL),
+    "subscriber_first_last_seen": (traffic.subscriber_first_last_seen, FIRST_LAST_SEEN_SQL),
+    "derive_row_key": (traffic.derive_row_key, ROW_KEYS_SQL),
+    "filter_malformed": (traffic.filter_malformed, REJECTED_IMPORT_LINES_SQL),
+    "row_key_collisions": (traffic.row_key_collisions, ROW_KEY_COLLISIONS_SQL),
+    "flat_map_rows": (traffic.flat_map_rows, DIRECTION_RECORDS_SQL),
+    "traffic_log_bulk_import": (cells.traffic_log_bulk_import, IMPORTED_CELLS_SQL),
+    "cells_upsert": (cells.cells_upsert, UPSERTED_CELLS_SQL),
+    "cells_get": (cells.cells_get, CELL_LOOKUPS_SQL),
+    "cells_scan": (cells.cells_scan, CELL_ROWS_SQL),
+    "cells_range_scan": (cells.cells_range_scan, PROBE_DAY_CELLS_SQL),
+    "cells_column_scan": (cells.cells_column_scan, PHONENUM_COLUMN_SQL),
+    "cells_delete": (cells.cells_delete, CELLS_AFTER_DELETES_SQL),
+    "word_count_tab": (text.word_count_tab, TAB_WORD_COUNTS_SQL),
+    "word_count_combined": (text.word_count_combined, TAB_WORD_COUNTS_SQL),
+    "word_count_per_source_file": (text.word_count_per_source_file, TAB_WORD_COUNTS_PER_FILE_SQL),
+    "word_count_n_line_splits": (text.word_count_n_line_splits, TAB_WORD_COUNTS_SQL),
+    "word_count_with_line_counter": (text.word_count_with_line_counter, TAB_WORD_COUNTS_SQL),
+    "count_matching_lines": (text.count_matching_lines, SENSITIVE_LINE_COUNTS_SQL),
+    "key_value_token_ones": (text.key_value_token_ones, KEY_VALUE_TOKEN_ROWS_SQL),
+    "mixed_input_word_count": (text.mixed_input_word_count, MIXED_INPUT_COUNTS_SQL),
+    "explode_delimited": (text.explode_delimited, TAB_TOKEN_POSITIONS_SQL),
+    "explode_whitespace": (text.explode_whitespace, WHITESPACE_TOKEN_POSITIONS_SQL),
+    "scan_key_value": (text.scan_key_value, KEY_VALUE_SPLIT_SQL),
+    "scan_n_line_batches": (text.scan_n_line_batches, LINE_BATCHES_SQL),
+    "word_count_prefix_routed": (text.word_count_prefix_routed, PREFIX_ROUTED_COUNTS_SQL),
+    "word_count_two_outputs": (text.word_count_two_outputs, TWO_WAY_WORD_COUNTS_SQL),
+    "word_count_binary_export": (text.word_count_binary_export, BINARY_COUNT_RECORDS_SQL),
+    "sink_compressed": (text.sink_compressed, COMPRESSED_COUNT_LINES_SQL),
+    "last_token_count_local": (text.last_token_count_local, LAST_TOKEN_COUNTS_SQL),
+    "last_token_count_custom_export": (text.last_token_count_custom_export, LAST_TOKEN_RECORDS_SQL),
+    "sort_by_key": (text.sort_by_key, ORDERED_WHITESPACE_COUNTS_SQL),
+    "jdbc_users_load": (jdbc.jdbc_users_load, USER_ROWS_SQL),
+    "group_min": (numbers.group_min, GROUP_MIN_SQL),
+    "group_min_max": (numbers.group_min_max, GROUP_MIN_MAX_SQL),
+    "sort_distinct_pairs": (numbers.sort_distinct_pairs, DISTINCT_PAIR_POSITIONS_SQL),
+    "sort_descending_triples": (numbers.sort_descending_triples, DESCENDING_TRIPLE_POSITIONS_SQL),
+    "secondary_sort": (numbers.secondary_sort, GROUP_POSITIONS_SQL),
+    "reduce_groups": (numbers.reduce_groups, GROUP_VALUE_SUMMARY_SQL),
+    "join_shuffle": (joins.join_shuffle, NAME_VALUE_PAIRS_SQL),
+    "join_broadcast": (joins.join_broadcast, NAME_VALUE_PAIRS_SQL),
+    "sink_tsv": (users.sink_tsv, USER_TSV_LINES_SQL),
+    "sink_custom_delimiters": (users.sink_custom_delimiters, USER_CUSTOM_RECORDS_SQL),
+}
