@@ -9,6 +9,7 @@ from tallyline.functions.lines import (
     strip_bom,
     strip_cr,
     trim_control,
+    trimmed_strict_long,
 )
 from tallyline.functions.timefmt import utc_compact_time
 from tallyline.functions.tokens import (
@@ -28,6 +29,7 @@ __all__ = [
     "strip_bom",
     "strip_cr",
     "trim_control",
+    "trimmed_strict_long",
     "utc_compact_time",
     "whitespace_tokens",
 ]

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # An optional sign followed by ASCII digits, anchored at both ends of the text.
 STRICT_INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
+# The same, captured, after characters up to U+0020 at either end.
+TRIMMED_INTEGER_PATTERN = r"\A[\x00-\x20]*([+-]?[0-9]+)[\x00-\x20]*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -50,16 +52,25 @@ def field(parts: Column, index: int) -> Column:
     return F.get(parts, index)
 
 
+def strict_long(text: Column | str) -> Column:
+    """The text as a long when it is a sign plus ASCII digits inside the signed 64-bit range, else NULL.
+
+    One anchored extract and one cast: the text is referenced once, so the
+    optimizer never copies an expensive input expression into several places.
+    A non-matching text extracts as ``""``, which casts to NULL, as does a
+    number outside 64 bits.
+    """
+    return F.regexp_extract(_col(text), r"\A([+-]?[0-9]+)\z", 1).try_cast("bigint")
+
+
 def is_strict_long(text: Column | str) -> Column:
-    """True when the text is a sign plus ASCII digits inside the signed 64-bit range."""
-    t = _col(text)
-    return F.coalesce(t.rlike(STRICT_INTEGER_PATTERN) & t.try_cast("bigint").isNotNull(), F.lit(False))
+    """True when :func:`strict_long` gives a value."""
+    return strict_long(text).isNotNull()
 
 
-def strict_long(text: Column | str) -> Column:
-    """The text as a long when :func:`is_strict_long` holds, else NULL."""
-    t = _col(text)
-    return F.when(t.rlike(STRICT_INTEGER_PATTERN), t.try_cast("bigint"))
+def trimmed_strict_long(text: Column | str) -> Column:
+    """:func:`strict_long` of the text trimmed of characters up to U+0020 at both ends."""
+    return F.regexp_extract(_col(text), TRIMMED_INTEGER_PATTERN, 1).try_cast("bigint")
 
 
 def _quote(sep: str) -> str:

@@ -2,30 +2,28 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyline.functions.lines import _col
 
-MILLIS_PER_DAY = 86_400_000
-# Day numbers (since 1970-01-01) of 0001-01-01 and 9999-12-31: the range a
-# yyyy pattern can show with four digits.
-FIRST_DAY = -719_162
-LAST_DAY = 2_932_896
+# Epoch milliseconds of 0001-01-01 and of the end of 9999-12-31 (UTC): the
+# instants a four-digit yyyy pattern can show.
+FIRST_MS = -62_135_596_800_000
+LAST_MS = 253_402_300_799_999
+_EPOCH = _dt.datetime(1970, 1, 1)
 
 
 def utc_compact_time(epoch_ms: Column | str) -> Column:
     """Epoch milliseconds as UTC ``yyyyMMddHHmmss``; milliseconds are dropped.
 
-    Built from integer day and second arithmetic, so neither the session time
-    zone nor daylight saving can shift it.  Instants outside years 1-9999 give
-    NULL.
+    The instant is built by adding the milliseconds to the epoch as a
+    ``timestamp_ntz`` (a wall-clock value with no zone), so neither the session
+    time zone nor daylight saving can shift it.  Instants outside years
+    1-9999 give NULL.
     """
     ms = _col(epoch_ms)
-    ms_of_day = F.pmod(ms, F.lit(MILLIS_PER_DAY))
-    day = ((ms.cast("decimal(20,0)") - ms_of_day) / F.lit(MILLIS_PER_DAY)).cast("bigint")
-    sec = (ms_of_day / 1000).cast("int")
-    clock = F.format_string("%02d%02d%02d", (sec / 3600).cast("int"), ((sec % 3600) / 60).cast("int"), sec % 60)
-    in_range = day.between(FIRST_DAY, LAST_DAY)
-    date = F.date_format(F.date_from_unix_date(F.when(in_range, day.cast("int"))), "yyyyMMdd")
-    return F.when(in_range, F.concat(date, clock))
+    wall = F.timestamp_add("MILLISECOND", ms, F.lit(_EPOCH).cast("timestamp_ntz"))
+    return F.when(ms.between(FIRST_MS, LAST_MS), F.date_format(wall, "yyyyMMddHHmmss"))

@@ -43,7 +43,7 @@ def import_puts(lines: DataFrame) -> DataFrame:
     Both carry the line's report time as version, under the row key
     ``subscriber:yyyyMMddHHmmss`` (UTC).
     """
-    t = timed_records(lines).withColumn("row_key", row_key("subscriber", "report_ms")).filter(F.col("row_key").isNotNull())
+    t = timed_records(lines).withColumn("row_key", row_key("subscriber", "report_ms"))
     cells = F.array(
         F.struct(F.lit("date").alias("qualifier"), F.col("raw_time").alias("value")),
         F.struct(F.lit("phonenum").alias("qualifier"), F.col("subscriber").alias("value")),

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyline.functions.lines import clean_line, fields, is_strict_long, strict_long, trim_control
-from tallyline.functions.timefmt import utc_compact_time
+from tallyline.functions.lines import clean_line, fields, is_strict_long, trimmed_strict_long
+from tallyline.functions.timefmt import FIRST_MS, LAST_MS, utc_compact_time
 
 # Position, name and type of every field of a traffic log line.
 TRAFFIC_LAYOUT = (
@@ -49,17 +49,20 @@ def with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("parts", _parts())
 
 
+def _counters_strict(parts: Column) -> Column:
+    # One lambda over the four counter fields keeps ``parts`` referenced once.
+    first = _INDEX[COUNTER_FIELDS[0]] + 1
+    return F.forall(F.slice(parts, first, len(COUNTER_FIELDS)), is_strict_long)
+
+
 def counters_valid(parts: Column) -> Column:
     """At least ten fields and fields 6-9 strict 64-bit integers."""
-    ok = F.size(parts) >= MIN_FIELDS
-    for name in COUNTER_FIELDS:
-        ok = ok & is_strict_long(F.get(parts, _INDEX[name]))
-    return F.coalesce(ok, F.lit(False))
+    return F.coalesce((F.size(parts) >= MIN_FIELDS) & _counters_strict(parts), F.lit(False))
 
 
 def report_ms(parts: Column) -> Column:
     """Field 0 trimmed of characters up to U+0020, as epoch milliseconds (NULL if not strict)."""
-    return F.when(F.size(parts) >= 2, strict_long(trim_control(F.get(parts, 0))))
+    return trimmed_strict_long(F.get(parts, 0))
 
 
 def parse_traffic(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -140,10 +143,8 @@ def quality_reason(lines: DataFrame) -> Column:
     """The first failing check of a line: blank, short, bad_number, bad_time, or ok."""
     text = clean_line("line", bom=False)
     parts = fields(text)
-    numbers_ok = F.lit(True)
-    for name in COUNTER_FIELDS:
-        numbers_ok = numbers_ok & is_strict_long(F.get(parts, _INDEX[name]))
-    time_ok = is_strict_long(trim_control(F.get(parts, 0)))
+    numbers_ok = _counters_strict(parts)
+    time_ok = report_ms(parts).isNotNull()
     return (
         F.when(text == "", F.lit("blank"))
         .when(F.size(parts) < MIN_FIELDS, F.lit("short"))
@@ -160,22 +161,30 @@ def quality_counts(lines: DataFrame) -> DataFrame:
 
 def timed_records(lines: DataFrame) -> DataFrame:
     """Lines with at least two fields and a strict field 0: ``(source_file, line_no, line, report_ms, subscriber, raw_time)``."""
-    p = with_fields(lines)
+    p = with_fields(lines).filter(F.size("parts") >= 2)
+    # Instants outside years 1-9999 cannot form a row key; they count as bad times.
     ms = report_ms(F.col("parts"))
-    return p.filter(ms.isNotNull()).select(
+    return p.select("source_file", "line_no", "line", "parts", ms.alias("report_ms")).filter(
+        F.col("report_ms").between(FIRST_MS, LAST_MS)
+    ).select(
         "source_file",
         "line_no",
         "line",
-        ms.alias("report_ms"),
+        "report_ms",
         F.get("parts", 1).alias("subscriber"),
         F.get("parts", 0).alias("raw_time"),
     )
 
 
+def time_valid(line_col: str = "line") -> Column:
+    """At least two fields and a strict field 0 within years 1-9999."""
+    parts = _parts(line_col)
+    return F.coalesce((F.size(parts) >= 2) & report_ms(parts).between(FIRST_MS, LAST_MS), F.lit(False))
+
+
 def rejected_time(lines: DataFrame) -> DataFrame:
     """Lines without two fields and a strict field 0: ``(source_file, line_no, line)``."""
-    ms = report_ms(_parts())
-    return lines.filter(ms.isNull()).select("source_file", "line_no", "line")
+    return lines.filter(~time_valid()).select("source_file", "line_no", "line")
 
 
 def subscriber_first_last_seen(lines: DataFrame) -> DataFrame:
@@ -196,9 +205,7 @@ def row_key(subscriber: Column | str, epoch_ms: Column | str) -> Column:
 def derive_row_keys(lines: DataFrame) -> DataFrame:
     """``(source_file, line_no, row_key)`` per line with a valid time; repeats kept."""
     t = timed_records(lines)
-    return t.select("source_file", "line_no", row_key("subscriber", "report_ms").alias("row_key")).filter(
-        F.col("row_key").isNotNull()
-    )
+    return t.select("source_file", "line_no", row_key("subscriber", "report_ms").alias("row_key"))
 
 
 def row_key_collisions(lines: DataFrame) -> DataFrame:
@@ -209,7 +216,7 @@ def row_key_collisions(lines: DataFrame) -> DataFrame:
     de-duplication and the count; a key holds at most one second of one
     subscriber, so no key grows with the log.
     """
-    t = timed_records(lines).withColumn("row_key", row_key("subscriber", "report_ms")).filter(F.col("row_key").isNotNull())
+    t = timed_records(lines).withColumn("row_key", row_key("subscriber", "report_ms"))
     distinct_lines = t.repartition("row_key").groupBy("row_key", "source_file", "line_no", "line").agg(
         F.min("report_ms").alias("report_ms")
     )

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators import traffic as tr
 from tallyline.operators.ordering import number_in_groups
+from pyspark.sql import functions as F
+
 from tallyline.plans.jobs import JobResult, write_quarantine
 from tallyline.session import checkpoint, run_folder
 from tallyline.sinks.text import write_lines
@@ -25,13 +27,25 @@ def traffic_totals_job(lines: DataFrame, output: str, quarantine: str, mode: str
     """Per-subscriber totals written as ``subscriber TAB four totals`` lines.
 
     Invalid lines go to ``quarantine`` with file and line number and their
-    count is reported as ``invalid_lines``.  The totals are materialised once
-    and both written and returned.
+    count is reported as ``invalid_lines``.  The returned rows are read back
+    from the written lines, so the log is aggregated once.
     """
     invalid = write_quarantine(tr.rejected_traffic(lines), quarantine, "traffic")
-    totals = checkpoint(tr.traffic_totals(lines))
-    write_lines(tr.formatted_total_line(totals), output, mode=mode)
-    return JobResult(totals, {"invalid_lines": invalid}, {"totals": output, "quarantine": quarantine})
+    write_lines(tr.formatted_total_line(tr.traffic_totals(lines)), output, mode=mode)
+    return JobResult(read_totals(lines.sparkSession, output), {"invalid_lines": invalid}, {"totals": output, "quarantine": quarantine})
+
+
+def read_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Read ``subscriber TAB four totals`` lines back into typed columns.
+
+    The subscriber is everything before the last four TABs, so a subscriber
+    holding a TAB still reads back whole.
+    """
+    pattern = r"\A(.*)\t([^\t]*)\t([^\t]*)\t([^\t]*)\t([^\t]*)\z"
+    v = F.col("value")
+    cols = [F.regexp_extract(v, pattern, 1).alias("subscriber")]
+    cols += [F.regexp_extract(v, pattern, i + 2).cast("bigint").alias(c) for i, c in enumerate(tr.COUNTER_FIELDS)]
+    return spark.read.text(path).select(*cols)
 
 
 def traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +120,7 @@ def filter_malformed_job(lines: DataFrame, good_output: str, rejected_output: st
     """
     rejected = tr.rejected_time(lines)
     n = write_quarantine(rejected, rejected_output, "import")
-    good = lines.filter(tr.report_ms(tr.fields(tr.clean_line("line", bom=False))).isNotNull())
+    good = lines.filter(tr.time_valid())
     good.write.mode("overwrite").parquet(good_output)
     result = lines.sparkSession.read.parquet(rejected_output)
     return JobResult(result, {"BatchImport/ErrorFormat": n}, {"good": good_output, "rejected": rejected_output})
