@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,7 +11,8 @@ from tallyline.functions.lines import _col
 # instants a four-digit yyyy pattern can show.
 FIRST_MS = -62_135_596_800_000
 LAST_MS = 253_402_300_799_999
-_EPOCH = _dt.datetime(1970, 1, 1)
+# The epoch as text: casting text to timestamp_ntz involves no time zone.
+_EPOCH = "1970-01-01 00:00:00"
 
 
 def utc_compact_time(epoch_ms: Column | str) -> Column:
