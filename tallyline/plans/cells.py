@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.operators import cells as cl
 from tallyline.plans.jobs import JobResult, write_quarantine
 from tallyline.session import run_folder
-from tallyline.sources.tables import read_table
+from tallyline.sources.tables import read_lines_table, read_table
 
 # Half-open row-key range of the probe number's cells on 3 March 2025.
 PROBE_RANGE = ("12000000000:20250303", "12000000000:20250304")
@@ -35,7 +35,7 @@ def bulk_import_job(lines: DataFrame, output: str, quarantine: str) -> JobResult
 
 def traffic_log_bulk_import(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "traffic_log_bulk_import")
-    lines = read_table(spark, data_dir, "access_log").select("source_file", "line_no", "line")
+    lines = read_lines_table(spark, data_dir, "access_log")
     return bulk_import_job(lines, f"{out}/cells", f"{out}/quarantine").result
 
 
@@ -50,7 +50,7 @@ def upsert_job(cells_path: str, puts: DataFrame, output: str) -> JobResult:
 
 def cells_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "cells_upsert")
-    lines = read_table(spark, data_dir, "access_log").select("source_file", "line_no", "line")
+    lines = read_lines_table(spark, data_dir, "access_log")
     base = bulk_import_job(lines, f"{out}/base", f"{out}/quarantine").outputs["cells"]
     return upsert_job(base, _puts(spark, data_dir), f"{out}/merged").result
 

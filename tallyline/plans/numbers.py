@@ -9,13 +9,13 @@ from tallyline.operators import numbers as nb
 from tallyline.operators.custom import group_value_summary
 from tallyline.plans.jobs import JobResult, write_quarantine
 from tallyline.session import run_folder
-from tallyline.sources.tables import read_table
+from tallyline.sources.tables import read_lines_table, read_table
 
 NUMBER_LINES = "number_lines"
 
 
 def _numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, NUMBER_LINES).select("source_file", "line_no", "line")
+    return read_lines_table(spark, data_dir, NUMBER_LINES)
 
 
 def group_min_job(lines: DataFrame, quarantine: str) -> JobResult:

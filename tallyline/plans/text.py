@@ -21,12 +21,17 @@ from tallyline.session import checkpoint, run_folder
 from tallyline.sinks.binary import binary_record, read_binary_records, write_binary_records
 from tallyline.sinks.text import tsv_line, write_custom_records, write_lines, write_routed
 from tallyline.sources.files import read_text_lines
-from tallyline.sources.tables import cleaned, key_value_lines, n_line_batches, read_line_table, read_table
+from tallyline.sources.tables import read_lines_table, cleaned, key_value_lines, n_line_batches, read_line_table, read_table
 
 TEXT_LINES = "text_lines"
 
 
 def _text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_lines_table(spark, data_dir, TEXT_LINES)
+
+
+def _text_narrow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text table as read, for map-only jobs that must not shuffle."""
     return read_table(spark, data_dir, TEXT_LINES).select("source_file", "line_no", "line")
 
 
@@ -86,7 +91,7 @@ def _kind(lines: DataFrame, suffix: str) -> DataFrame:
 
 
 def key_value_token_ones(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tx.key_value_token_ones(_kind(_text(spark, data_dir), ".kv"))
+    return tx.key_value_token_ones(_kind(_text_narrow(spark, data_dir), ".kv"))
 
 
 def mixed_input_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,19 +100,19 @@ def mixed_input_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explode_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tx.explode_delimited(_text(spark, data_dir)).select("source_file", "line_no", F.col("idx").cast("int"), "token")
+    return tx.explode_delimited(_text_narrow(spark, data_dir)).select("source_file", "line_no", F.col("idx").cast("int"), "token")
 
 
 def explode_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tx.explode_whitespace(_text(spark, data_dir)).select("source_file", "line_no", F.col("idx").cast("int"), "token")
+    return tx.explode_whitespace(_text_narrow(spark, data_dir)).select("source_file", "line_no", F.col("idx").cast("int"), "token")
 
 
 def scan_key_value(spark: SparkSession, data_dir: str, sep: str = "\t") -> DataFrame:
-    return key_value_lines(cleaned(_text(spark, data_dir)), sep).select("source_file", "line_no", "key", "value")
+    return key_value_lines(cleaned(_text_narrow(spark, data_dir)), sep).select("source_file", "line_no", "key", "value")
 
 
 def scan_n_line_batches(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
-    lines = cleaned(_text(spark, data_dir), bom=False)
+    lines = cleaned(_text_narrow(spark, data_dir), bom=False)
     return n_line_batches(lines, n).select("source_file", "line_no", "batch_id", "line")
 
 

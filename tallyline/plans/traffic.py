@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from tallyline.plans.jobs import JobResult, write_quarantine
 from tallyline.session import checkpoint, run_folder
 from tallyline.sinks.text import write_lines
-from tallyline.sources.tables import read_table
+from tallyline.sources.tables import read_lines_table, read_table
 
 ACCESS_LOG = "access_log"
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, ACCESS_LOG).select("source_file", "line_no", "line")
+    return read_lines_table(spark, data_dir, ACCESS_LOG)
 
 
 def traffic_totals_job(lines: DataFrame, output: str, quarantine: str, mode: str = "overwrite") -> JobResult:
