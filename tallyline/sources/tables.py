@@ -26,26 +26,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """Give CPU-heavy line parsing enough tasks when the input has few splits.
-
-    A line table stored as one or two row groups is read by one or two tasks;
-    below the cluster's default parallelism the lines are hash-partitioned on
-    ``(source_file, line_no)``, which is deterministic under retries and
-    already clusters exact repeats for de-duplication.  Inputs with at least
-    that many splits, the normal case for large data, are left as they are.
-    """
-    target = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= target:
-        return lines
-    return lines.repartition(target, "source_file", "line_no")
-
-
-def read_lines_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read line table ``name`` (``source_file, line_no, line``), spread for parsing."""
-    return spread_lines(read_table(spark, data_dir, name).select(*LINE_COLUMNS))
-
-
 def key_value_lines(lines: DataFrame, sep: str = "\t", line_col: str = "line") -> DataFrame:
     """Split each line at the first ``sep`` only: key before it, value after it.
 
