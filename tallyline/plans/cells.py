@@ -51,7 +51,8 @@ def upsert_job(cells_path: str, puts: DataFrame, output: str) -> JobResult:
 def cells_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "cells_upsert")
     lines = read_table(spark, data_dir, "access_log").select("source_file", "line_no", "line")
-    base = bulk_import_job(lines, f"{out}/base", f"{out}/quarantine").outputs["cells"]
+    base = f"{out}/base"
+    cl.write_snapshot(cl.bulk_import(lines), base)
     return upsert_job(base, _puts(spark, data_dir), f"{out}/merged").result
 
 
