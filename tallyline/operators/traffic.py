@@ -121,7 +121,18 @@ def deduplicate_deliveries(lines: DataFrame) -> DataFrame:
 
 
 def traffic_totals_deduplicated(lines: DataFrame) -> DataFrame:
-    return traffic_totals(deduplicate_deliveries(lines))
+    """Totals over distinct ``(source_file, line_no, line)`` rows.
+
+    Lines are parsed first and only valid ones are de-duplicated, keyed by
+    file, line number and a 64-bit hash of the line: the shuffle carries the
+    parsed numbers instead of whole log lines.  Rows with equal file and line
+    number are copies of one delivered line, so the hash only guards that.
+    """
+    p = with_fields(lines).filter(counters_valid(F.col("parts")))
+    cols = [F.get("parts", _INDEX["subscriber"]).alias("subscriber")]
+    cols += [F.get("parts", _INDEX[c]).try_cast("bigint").alias(c) for c in COUNTER_FIELDS]
+    recs = p.select("source_file", "line_no", F.xxhash64("line").alias("line_hash"), *cols)
+    return totals(recs.dropDuplicates(["source_file", "line_no", "line_hash"]))
 
 
 def formatted_total_line(totals_df: DataFrame) -> DataFrame:
