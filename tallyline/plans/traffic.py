@@ -12,7 +12,7 @@ from tallyline.operators.ordering import number_in_groups
 from pyspark.sql import functions as F
 
 from tallyline.plans.jobs import JobResult, write_quarantine
-from tallyline.session import checkpoint, run_folder
+from tallyline.session import run_folder
 from tallyline.sinks.text import write_lines
 from tallyline.sources.tables import read_table
 
@@ -58,9 +58,10 @@ def traffic_totals_formatted_export(spark: SparkSession, data_dir: str) -> DataF
     lines = _log(spark, data_dir)
     out = run_folder(spark, "traffic_totals_formatted_export")
     write_quarantine(tr.rejected_traffic(lines), f"{out}/quarantine", "traffic")
-    formatted = checkpoint(tr.formatted_total_line(tr.traffic_totals(lines)))
-    write_lines(formatted, f"{out}/lines")
-    return formatted
+    write_lines(tr.formatted_total_line(tr.traffic_totals(lines)), f"{out}/lines")
+    back = spark.read.text(f"{out}/lines")
+    subscriber = F.regexp_extract("value", r"\A(.*)(?:\t[^\t]*){4}\z", 1)
+    return back.select(subscriber.alias("subscriber"), F.col("value").alias("line"))
 
 
 def traffic_totals_partitioned_job(lines: DataFrame, output: str, quarantine: str) -> JobResult:
