@@ -19,6 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 QUESTION = "bucket int, chunk int, keys binary, notes binary"
 ANSWER = "chunk int, round int, bucket int, reply binary"
@@ -64,7 +66,7 @@ class Chunks:
 
         def run(docs, replies):
             keys, notes = question(docs, replies)
-            return questions(keys, notes, buckets, docs.column("chunk")[0].as_py() if docs.num_rows else 0)
+            return questions(keys, notes, buckets, docs.column("chunk")[0].as_py())
 
         return self.each(run, QUESTION, answers)
 
@@ -73,7 +75,12 @@ class Chunks:
         groups = self.rows.groupBy("chunk")
         if answers is None:
             return groups.applyInArrow(lambda docs: work(ordered(docs), Replies()), schema)
-        return groups.cogroup(answers.groupBy("chunk")).applyInArrow(lambda docs, said: work(ordered(docs), Replies(said)), schema)
+        nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()  # for a chunk without documents
+
+        def run(docs, said):
+            return work(ordered(docs), Replies(said)) if docs.num_rows else nothing
+
+        return groups.cogroup(answers.groupBy("chunk")).applyInArrow(run, schema)
 
 
 def ordered(docs: pa.Table) -> pa.Table:

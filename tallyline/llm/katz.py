@@ -107,7 +107,7 @@ class _Chunk:
         tokens[word] = words.hashes
         self.at = np.flatnonzero(real)
         self.tokens = tokens
-        learn = np.asarray(table.column("learn").combine_chunks().fill_null(False).to_numpy(zero_copy_only=False), bool) if table.num_rows else np.zeros(0, bool)
+        learn = np.asarray(table.column("learn").combine_chunks().fill_null(False).to_numpy(zero_copy_only=False), bool)
         self.learn_docs = learn
         self.learn = np.repeat(learn, self.sizes)
         self.replies = replies
@@ -221,8 +221,6 @@ def katz_scores(docs: DataFrame, learn: Column | None = None, order: int = 2) ->
 
     def score(table, replies):
         c = _Chunk(table, order, replies)
-        if not table.num_rows:
-            return pa.table({k: [] for k in ("doc_id", "learned", "n_tokens", "n_known", "train_tokens", "vocabulary", "add_one_score", "score")})
         level, counts, _, _ = c.counted(1)
         *_, vocabulary, total = c.numbers(1)
         first = np.cumsum(c.sizes) - c.sizes

@@ -7,13 +7,30 @@ texts are reduced to digests, so results stay small and comparable.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm.byte_passages import earlier_byte_passages
+from tallyline.llm.decontaminate import benchmark_matches
 from tallyline.llm.katz import katz_scores
+from tallyline.llm.packing import pack, token_pieces
+from tallyline.llm.private_data import KINDS, private_spans
+from tallyline.llm.quality_rules import ledger, passes
+from tallyline.llm.similarity_join import linked_documents
+from tallyline.llm.token_sections import tokens_per_section
+from tallyline.llm.url_filter import judge_urls
 from tallyline.llm.word_passages import repeated_word_passages
 
+END_ID = 2
+SEQUENCE = 4096
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
@@ -49,3 +66,58 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.col("add_one_score").alias("base_score"),
         "score",
     )
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of every tokenized document lies in sequences of 4096 tokens."""
+    docs = _table(spark, sf_dir, "documents")
+    pieces = token_pieces(docs, tokenizer_file("word_bpe_49k.json"), END_ID, SEQUENCE)
+    pieces = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return pack(pieces, docs.count(), SEQUENCE)
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind and all spans, those of revealing words included."""
+    text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return private_spans(_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *map(count, KINDS),
+        F.sha2(text("base"), 256).alias("base_sha256"),
+        F.concat_ws(",", *[F.when(F.size(c) > 0, text(c)) for c in ("base", "revealing")]).alias("spans"),
+    )
+
+
+def quality_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Measurements and failed rules of every document, and whether the current policy keeps it."""
+    return ledger(_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        (~passes("base")).alias("base_failed"),
+        passes("v1").alias("kept"),
+        "failed",
+    )
+
+
+def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, by host rules and else by its vocabulary."""
+    return judge_urls(_table(spark, sf_dir, "pages"))
+
+
+def section_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tokens of every paragraph of every document, each document encoded once."""
+    return tokens_per_section(_table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Benchmark items that occur in documents, exactly or nearly."""
+    return benchmark_matches(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents connected by sets of four-word shingles at least 85 % similar."""
+    return linked_documents(_table(spark, sf_dir, "documents"), n=4, percent=85)
