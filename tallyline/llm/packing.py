@@ -10,6 +10,9 @@ each group leaves at most one poorly filled sequence.
 
 from __future__ import annotations
 
+import os
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,25 +22,38 @@ from pyspark.sql import functions as F
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 PIECES_PER_GROUP = 4096
-_KNOWN_CHUNKS = 1 << 20  # encoded strings a task remembers before it starts anew
+_KNOWN = 1 << 20  # encoded strings a task remembers before it starts anew
+_AT_ONCE = 10_000  # strings encoded together, to bound the encoder's own objects
 
 
 class _Encoder:
     """Encodes texts through their distinct space-separated strings.
 
-    White space separates tokens in these vocabularies and is dropped, so a
-    text's ids are those of its strings in a row; each distinct string is
-    encoded once.
+    These vocabularies fold case, drop white space and end every token between
+    a letter or digit and the ASCII punctuation after it.  A text's ids are
+    thus those of its lower-case strings in a row, cut at such places; each
+    distinct string is encoded once.  Texts with ``<|``, which may open a
+    special token, or a combining dot, which changes how a capital I folds,
+    are cut at white space alone.
     """
 
     def __init__(self, tokenizer_path: str):
+        # Spark runs a task per core; threads of its own would only cost the encoder time and memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        if any(self.tokenizer.encode(x, add_special_tokens=False).ids != self.tokenizer.encode("a b", add_special_tokens=False).ids for x in (" a  b", "a\n\tb ")):
-            raise ValueError("the vocabulary keeps white space; packing needs one that drops it")
+        if self.encode(["Don't stop, 'Sue!"]) != self.encode(["\tdon 't  stop , 'sue !\n"]):
+            raise ValueError("the vocabulary keeps case or white space; packing needs one that drops both")
         self.forget()
 
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        # Words of ASCII letters need no normalising or splitting, only the merges.
+        merges = self.tokenizer.model.tokenize
+        plain = [x.isascii() and x.isalpha() and x.islower() for x in texts]
+        others = iter(self.tokenizer.encode_batch_fast([x for x, p in zip(texts, plain) if not p], add_special_tokens=False))
+        return [[t.id for t in merges(x)] if p else next(others).ids for x, p in zip(texts, plain)]
+
     def forget(self) -> None:
         self.strings = pa.array([], pa.string())
         self.ids = np.zeros(0, np.uint32)
@@ -45,19 +61,21 @@ class _Encoder:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, offsets)`` of all texts."""
-        plain = pc.replace_substring_regex(texts.fill_null(""), r"[\t\n\v\f\r]", " ")
-        lists = pc.split_pattern(plain, " ")
+        texts = texts.fill_null("")
+        plain = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z0-9])([!-/:-@\[-`{-~])", r"\1 \2")
+        plain = pc.if_else(pc.match_substring_regex(texts, "<\\||\u0307"), texts, plain)
+        lists = pc.split_pattern(pc.replace_substring_regex(plain, r"[\t\n\v\f\r]", " "), " ")
         flat = lists.flatten().dictionary_encode()
-        if len(self.strings) > _KNOWN_CHUNKS:
+        if len(self.strings) > _KNOWN:
             self.forget()
         which = pc.index_in(flat.dictionary, self.strings)
         new = flat.dictionary.filter(pc.is_null(which))
         if len(new):
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            flat_ids = np.fromiter((i for x in found for i in x), np.uint32, int(sizes.sum()))
-            self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes)))
-            self.ids = np.concatenate((self.ids, flat_ids))
+            for at in range(0, len(new), _AT_ONCE):
+                found = self.encode(new.slice(at, _AT_ONCE).to_pylist())
+                sizes = np.fromiter(map(len, found), np.int64, len(found))
+                self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes)))
+                self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))))
             self.strings = pa.concat_arrays([self.strings, new])
             which = pc.index_in(flat.dictionary, self.strings)
         code = which.to_numpy()[flat.indices.to_numpy()]
