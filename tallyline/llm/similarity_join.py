@@ -4,8 +4,9 @@ Two documents link when the Jaccard similarity of their n-gram sets reaches a
 threshold.  The join returns components instead of pairs, which lets it skip
 whatever other sets' answers already settle:
 
-* Counting every n-gram once over the corpus shows which sets have enough
-  shared n-grams to reach the threshold with anybody.  The others are done.
+* A set can only link if most of its n-grams occur elsewhere.  Counting a
+  fixed share of all n-grams over the corpus rules out most sets, and counting
+  the rest of the n-grams of those that remain rules out nearly all others.
 * Equal sets give equal answers; one of them stands for all.
 * Sets with a common least n-gram meet in one task.  There each answer follows
   from that of a similar set: a set already linked is never compared again,
@@ -30,7 +31,9 @@ from tallyline.session import checkpoint
 
 SETS = "doc_id bigint, n_shingles bigint, set_key bigint, prefix int, grams array<bigint>, meetings array<bigint>"
 # Orders of the n-grams; a set meets others by the least one it shares with anybody, once per order.
-ORDERS = tuple(np.uint64(x) for x in (0x9AE16A3B2F90404F, 0xC949C7DEC1F3B5B7, 0xB492B66FBE98F273))
+ORDERS = tuple(np.uint64(x) for x in (0x9AE16A3B2F90404F, 0xC949C7DEC1F3B5B7))
+# The share of all n-grams, the lowest by fingerprint, that rules out most documents.
+SAMPLE = 0.3
 GROUP = 4000  # sets compared in one place at a time
 
 
@@ -66,14 +69,36 @@ def document_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
     ``meetings`` are n-grams by which similar sets are likely to meet.
     """
     chunks = Chunks(docs)
+    top = np.uint64(int(SAMPLE * 2**64))
 
-    def ask(table, _):
-        found, counts = np.unique(_shingles(Words(*text_buffer(table.column("text")), lower=True), n)[0], return_counts=True)
+    def read(table):
+        return _shingles(Words(*text_buffer(table.column("text")), lower=True), n)
+
+    def counted(keys):
+        found, counts = np.unique(keys, return_counts=True)
         return found, counts.astype(np.uint32)
 
+    def ask_some(table, _):
+        keys, _ = read(table)
+        return counted(keys[keys < top])
+
+    def open_sets(keys, first, replies):
+        """Mark n-grams of sets that may still link: at most ``100 - percent`` % of a set may occur nowhere else."""
+        some = np.flatnonzero(keys < top)
+        alone = np.zeros(len(keys) + 1, np.int64)
+        alone[some + 1] = looked_up(keys[some], np.unique(keys[some]), replies.read(1)) == 1
+        alone, sizes = np.cumsum(alone), np.diff(first)
+        return np.repeat(100 * (alone[first[1:]] - alone[first[:-1]]) <= (100 - percent) * sizes, sizes)
+
+    def ask_open(table, replies):
+        keys, first = read(table)
+        return counted(keys[open_sets(keys, first, replies)])
+
     def choose(table, replies):
-        keys, first = _shingles(Words(*text_buffer(table.column("text")), lower=True), n)
-        used = looked_up(keys, np.unique(keys), replies.read(1))
+        keys, first = read(table)
+        open_ = open_sets(keys, first, replies)
+        used = np.ones(len(keys), np.uint8)
+        used[open_] = looked_up(keys[open_], np.unique(keys[open_]), replies.read(2))
         sizes = np.diff(first)
         rows = {"set_key": [], "prefix": [], "grams": [], "meetings": []}
         for a, b in zip(first[:-1], first[1:]):
@@ -99,7 +124,8 @@ def document_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
             }
         )
 
-    return chunks.each(choose, SETS, answer(chunks.ask(ask), _documents_with, np.uint32, 1))
+    some = answer(chunks.ask(ask_some), _documents_with, np.uint32, 1)
+    return chunks.each(choose, SETS, some.unionByName(answer(chunks.ask(ask_open, some), _documents_with, np.uint32, 2)))
 
 
 class _Rest:
@@ -166,11 +192,12 @@ def linked_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 def _meeting_links(sets: DataFrame, percent: int) -> DataFrame:
     """``(a, b)``: sets found linked among those they meet."""
-    met = sets.select("set_key", "grams", F.posexplode("meetings").alias("round", "meeting"))
+    met = sets.select("set_key", F.posexplode("meetings").alias("round", "meeting"))
     sizes = met.groupBy("round", "meeting").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     # A crowded meeting is split at random, in another way in each round, so that its parts still connect.
     part = F.pmod(F.xxhash64("set_key", "round"), F.ceil(F.col("n") / GROUP))
-    met = met.join(sizes, ["round", "meeting"]).select("set_key", "grams", F.xxhash64("round", "meeting", part).alias("place"))
+    met = met.join(sizes, ["round", "meeting"]).select("set_key", F.xxhash64("round", "meeting", part).alias("place"))
+    met = met.join(sets.select("set_key", "grams"), "set_key")
     places = max(1, -(-sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] // GROUP))
 
     def compare(table: pa.Table) -> pa.Table:
