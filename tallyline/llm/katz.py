@@ -26,7 +26,13 @@ from tallyline.llm.hashing import Words, mix, range_hashes, text_buffer
 TRUSTED = 5
 DOCS_PER_CHUNK = 2048
 _START, _END = mix(np.array([1, 2], np.uint64))
-_MASS = np.dtype([("freed", "<f8"), ("lower", "<f8")])
+# Larger counts give up this much of one occurrence, so that every history can back off.
+SLIGHT = 0.01
+# Masses are summed as whole multiples of these, so that no order of summing changes a score.
+FREED_UNIT, LOWER_UNIT = 2.0**-36, 2.0**-48
+_SHARE = np.dtype([("freed", "<u8"), ("lower", "<u8"), ("wanted", "u1")])
+# N-grams are told apart by 56 bits; the byte left out would cost a sixth of all that is exchanged.
+_KEY = np.uint64(0xFFFFFFFFFFFFFF00)
 SCORES = (
     "doc_id bigint, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint, vocabulary bigint, "
     "add_one_score double, score double"
@@ -34,7 +40,7 @@ SCORES = (
 
 
 def discounts(count_of_counts: np.ndarray) -> np.ndarray:
-    """Good-Turing discount for counts 0 to ``TRUSTED + 1``, where the last stands for all larger ones.
+    """Good-Turing discount for counts 0 to ``TRUSTED``.
 
     ``count_of_counts[r - 1]`` n-grams occur ``r`` times.  Where too few
     n-grams make the estimate fall outside (0, 1), half a count is taken off.
@@ -45,19 +51,20 @@ def discounts(count_of_counts: np.ndarray) -> np.ndarray:
         tail = (TRUSTED + 1) * n[TRUSTED] / n[0]
         d = ((r + 1) * n[1:] / (r * n[:-1]) - tail) / (1 - tail)
     d = np.where(np.isfinite(d) & (d > 0) & (d < 1), d, (r - 0.5) / r)
-    return np.concatenate(([1.0], d, [1.0]))
+    return np.concatenate(([1.0], d))
 
 
-def _kept(counts: np.ndarray, discount: np.ndarray) -> np.ndarray:
-    return counts * discount[np.minimum(counts, TRUSTED + 1).astype(np.int64)]
+def discounted(counts: np.ndarray, discount: np.ndarray) -> np.ndarray:
+    """What is left of each count."""
+    return np.where(counts > TRUSTED, counts - SLIGHT, counts * discount[np.minimum(counts, TRUSTED).astype(np.int64)])
 
 
 def _totals(keys, notes, chunk):
-    """Training count of each key, doubled, plus one for the first chunk that sent it."""
+    """Four times the training count of each key, plus 2 if it occurs outside training, plus 1 for the first chunk that sent it."""
     order = np.argsort(keys, kind="stable")
     new = np.append(True, keys[order][1:] != keys[order][:-1])
     first = np.flatnonzero(new)
-    sums = np.add.reduceat(notes[order], first)
+    sums = np.add.reduceat(notes[order] >> np.uint64(1), first) * np.uint64(2) + np.bitwise_or.reduceat(notes[order] & np.uint64(1), first)
     out = np.empty(len(keys), np.uint64)
     out[order] = np.repeat(sums, np.diff(np.append(first, len(keys)))) * np.uint64(2) + new
     return out
@@ -66,19 +73,18 @@ def _totals(keys, notes, chunk):
 def _tally(keys, notes, chunk):
     """How many keys occur 1, 2, ... times in training, how many occur at all, and all occurrences."""
     sums = _totals(keys, notes, chunk)
-    sums = (sums >> np.uint64(1))[(sums & np.uint64(1)) > 0]
+    sums = (sums >> np.uint64(2))[(sums & np.uint64(1)) > 0]
     return [*np.bincount(np.minimum(sums, TRUSTED + 2).astype(np.int64), minlength=TRUSTED + 2)[1 : TRUSTED + 2], (sums > 0).sum(), sums.sum()]
 
 
 def _masses(keys, notes, chunk):
-    """Sum both masses of each history over all chunks, in the order of the chunks."""
+    """Freed mass of each history over the mass not seen after it, summed over all chunks, for those chunks that need it."""
     order = np.argsort(keys, kind="stable")
     first = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1]))
-    out = np.empty(len(keys), _MASS)
-    for name in _MASS.names:
-        sums = np.add.reduceat(notes[name][order], first)
-        out[name][order] = np.repeat(sums, np.diff(np.append(first, len(keys))))
-    return out
+    freed, lower = (np.add.reduceat(notes[name][order], first) * unit for name, unit in (("freed", FREED_UNIT), ("lower", LOWER_UNIT)))
+    out = np.empty(len(keys))
+    out[order] = np.repeat(freed / (1 - lower), np.diff(np.append(first, len(keys))))
+    return np.where(notes["wanted"] > 0, out, 0.0)
 
 
 class _Level:
@@ -86,7 +92,8 @@ class _Level:
 
     def __init__(self, keys: np.ndarray, learn: np.ndarray):
         self.found, self.which = np.unique(keys, return_inverse=True)
-        self.training = np.bincount(self.which[learn], minlength=len(self.found)).astype(np.uint64)
+        training = np.bincount(self.which[learn], minlength=len(self.found))
+        self.uses = (2 * training + (np.bincount(self.which, minlength=len(self.found)) > training)).astype(np.uint64)
 
 
 class _Chunk:
@@ -116,7 +123,7 @@ class _Chunk:
     def grams(self, n: int, back: int = 0) -> np.ndarray:
         """Fingerprint of the ``n`` tokens that end ``back`` tokens before each token."""
         end = self.at + 1 - back
-        return range_hashes(self.tokens, end - n, end)
+        return range_hashes(self.tokens, end - n, end) & _KEY
 
     def level(self, n: int) -> _Level:
         if n not in self._levels:
@@ -129,63 +136,57 @@ class _Chunk:
 
     def probabilities(self, upto: int) -> np.ndarray:
         """Probability of each token by the model of order ``upto``."""
-        p = self.unigrams()
+        level, counts, _, _, discount = self.counted(1)
+        *count_of_counts, _, total = self.numbers(1)
+        known = discounted(counts, discount)
+        r = np.arange(1, TRUSTED + 1)
+        small = np.array(count_of_counts[:TRUSTED])
+        freed = float(((1 - discount[1:]) * r * small).sum() + SLIGHT * (self.numbers(1)[-2] - small.sum()))
+        p = (np.where(counts > 0, known, freed) / total if total else np.ones(len(counts)))[level.which]
         for n in range(2, upto + 1):
-            histories, freed, lower = self.histories(n)
-            level, counts, _, discount = self.counted(n)
-            seen = counts[level.which]
-            total, spare = self.history_totals(n), (freed <= 0).astype(float)
-            # A history without discounted counts has no mass to give; it gets one more occurrence, of an unseen word.
-            rest = np.where(total > 0, (freed + spare)[histories] / np.maximum(total + spare[histories], 1) / np.maximum(1 - lower[histories], 1e-300), 1.0)
-            p = np.where(seen > 0, _kept(seen, discount) / np.maximum(total + spare[histories], 1), rest * p)
+            level, counts, _, _, discount = self.counted(n)
+            seen, (total, _) = counts[level.which], self.before(n)
+            back = np.flatnonzero((seen == 0) & (total > 0))
+            if len(back):
+                found, keys = self.histories(n)
+                p[back] *= self.replies.read(1000 + n, float)[np.searchsorted(found, keys[back])] / total[back]
+            p = np.where(seen > 0, discounted(seen, discount) / np.maximum(total, 1), p)
         return p
 
-    def history_totals(self, n: int) -> np.ndarray:
-        """How often each token's history occurs in training."""
-        counted = np.zeros(len(self.at))
-        level, counts, _, _ = self.counted(n - 1)
-        counted[1:] = counts[level.which][:-1]
-        counted[np.cumsum(self.sizes) - self.sizes] = self.documents()
-        return counted
-
-    def documents(self) -> int:
-        """Number of training texts: how often the end was seen."""
-        level, counts, _, _ = self.counted(1)
-        end = range_hashes(np.array([_END]), np.array([0]), np.array([1]))[0]
-        return int(counts[np.searchsorted(level.found, end)])
-
     def counted(self, n: int):
-        level = self.level(n)
-        said = self.replies.read(n, np.uint64)
-        return level, (said >> np.uint64(1)).astype(float), (said & np.uint64(1)) > 0, discounts(self.numbers(n)[: TRUSTED + 1])
-
-    def unigrams(self) -> np.ndarray:
-        level, counts, _, discount = self.counted(1)
-        *count_of_counts, _, total = self.numbers(1)
-        r = np.arange(1, TRUSTED + 1)
-        freed = float(((1 - discount[1:-1]) * r * count_of_counts[:TRUSTED]).sum())
-        spare = 0.0 if freed > 0 else 1.0  # no count was discounted: the unknown word gets one
-        p = np.where(counts > 0, _kept(counts, discount), freed + spare) / max(total + spare, 1)
-        return p[level.which]
-
-    def histories(self, n: int):
-        """Which history each token has, and each history's freed and lower-order mass."""
-        found, which = np.unique(self.grams(n - 1, back=1), return_inverse=True)
-        masses = self.replies.read(1000 + n, _MASS)
-        return which, masses["freed"], masses["lower"]
-
-    def shares(self, n: int):
-        """Masses of the n-grams that this chunk was told to add up, per history."""
-        level, counts, owned, discount = self.counted(n)
+        """N-grams of order ``n``, their training counts, which are this chunk's to add up, which occur outside training, and the discounts."""
+        level, said = self.level(n), self.replies.read(n, np.uint64)
+        return level, (said >> np.uint64(2)).astype(float), (said & np.uint64(1)) > 0, (said & np.uint64(2)) > 0, discounts(self.numbers(n)[: TRUSTED + 1])
+
+    def before(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """How often each token's history occurs in training, and whether it does outside."""
+        level, counts, _, outside, _ = self.counted(n - 1)
+        first = np.cumsum(self.sizes) - self.sizes
+        total, open_ = np.roll(counts[level.which], 1), np.roll(outside[level.which], 1)
+        level, counts, *_ = self.counted(1)
+        end = range_hashes(np.array([_END]), np.array([0]), np.array([1]))[0] & _KEY
+        total[first] = counts[np.searchsorted(level.found, end)]  # as many texts begin as end
+        open_[first] = True
+        return total, open_
+
+    def histories(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct histories that may have to back off somewhere, and each token's history."""
+        keys = self.grams(n - 1, back=1)
+        return np.unique(keys[self.before(n)[1]]), keys
+
+    def shares(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per such history: the masses of the n-grams that are this chunk's to add up, and whether it needs the sums."""
+        level, counts, owned, _, discount = self.counted(n)
+        total, open_ = self.before(n)
+        found, keys = self.histories(n)
+        notes = np.zeros(len(found), _SHARE)
+        notes["wanted"][np.searchsorted(found, keys[(counts[level.which] == 0) & (total > 0)])] = 1
         some = np.zeros(len(level.found), np.int64)
         some[level.which] = np.arange(len(level.which))  # a token that ends each n-gram
-        mine = np.flatnonzero(owned & (counts > 0))
-        lower = self.probabilities(n - 1)[some[mine]]
-        found, which = np.unique(self.grams(n - 1, back=1), return_inverse=True)
-        notes = np.zeros(len(found), _MASS)
-        history = which[some[mine]]
-        notes["freed"] = np.bincount(history, counts[mine] - _kept(counts[mine], discount), len(found))
-        notes["lower"] = np.bincount(history, lower, len(found))
+        mine = np.flatnonzero(owned & (counts > 0) & open_[some])
+        history = np.searchsorted(found, keys[some[mine]])
+        notes["freed"] = np.bincount(history, np.rint((counts[mine] - discounted(counts[mine], discount)) / FREED_UNIT), len(found))
+        notes["lower"] = np.bincount(history, np.rint(self.probabilities(n - 1)[some[mine]] / LOWER_UNIT), len(found))
         return found, notes
 
 
@@ -208,7 +209,7 @@ def katz_scores(docs: DataFrame, learn: Column | None = None, order: int = 2) ->
 
         def ask_counts(table, replies, n=n):
             level = _Chunk(table, order, replies).level(n)
-            return level.found, level.training
+            return level.found, level.uses
 
         def ask_masses(table, replies, n=n):
             return _Chunk(table, order, replies).shares(n)
@@ -217,11 +218,11 @@ def katz_scores(docs: DataFrame, learn: Column | None = None, order: int = 2) ->
         said = answer(asked, _totals, np.uint64, n).unionByName(tell_all(asked, _tally, TRUSTED + 3, np.uint64, chunks.count, 100 + n))
         known = said if known is None else known.unionByName(said)
         if n > 1:
-            known = known.unionByName(answer(chunks.ask(ask_masses, known), _masses, _MASS, 1000 + n))
+            known = known.unionByName(answer(chunks.ask(ask_masses, known), _masses, _SHARE, 1000 + n))
 
     def score(table, replies):
         c = _Chunk(table, order, replies)
-        level, counts, _, _ = c.counted(1)
+        level, counts, *_ = c.counted(1)
         *_, vocabulary, total = c.numbers(1)
         first = np.cumsum(c.sizes) - c.sizes
         seen = counts[level.which]

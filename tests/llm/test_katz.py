@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tallyline.llm.katz import TRUSTED, discounts, katz_scores
+from tallyline.llm.katz import SLIGHT, TRUSTED, discounts, katz_scores
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -33,24 +33,22 @@ class PlainKatz:
 
     def kept(self, g):
         c = self.counts[len(g)][g]
-        return c * self.d[len(g)][min(c, TRUSTED + 1)]
+        return c - SLIGHT if c > TRUSTED else c * self.d[len(g)][c]
 
     def p(self, g):
         if len(g) == 1:
             total = sum(self.counts[1].values())
             freed = sum(c - self.kept(w) for w, c in self.counts[1].items())
-            spare = 0 if freed > 0 else 1
-            return (self.kept(g) if g in self.counts[1] else freed + spare) / (total + spare)
+            return (self.kept(g) if g in self.counts[1] else freed) / total
         seen = self.after.get(g[:-1])
         if not seen:
             return self.p(g[1:])
         total = sum(self.counts[len(g)][x] for x in seen)
         freed = total - sum(self.kept(x) for x in seen)
-        spare = 0 if freed > 1e-12 else 1
         if g in self.counts[len(g)]:
-            return self.kept(g) / (total + spare)
+            return self.kept(g) / total
         lower = sum(self.p(x[1:]) for x in seen)
-        return (freed + spare) / (total + spare) / (1 - lower) * self.p(g[1:])
+        return freed / total / (1 - lower) * self.p(g[1:])
 
     def score(self, t):
         s = ["<s>"] * (self.order - 1) + t + ["</s>"]
