@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.lines import _col
 
-# Epoch milliseconds of 0001-01-01 and of the end of 9999-12-31 (UTC): the
-# instants a four-digit yyyy pattern can show.
-FIRST_MS = -62_135_596_800_000
-LAST_MS = 253_402_300_799_999
+# The calendar repeats after 400 years.
+_CYCLE_MS = 146_097 * 86_400_000
 # The epoch as text: casting text to timestamp_ntz involves no time zone.
 _EPOCH = "1970-01-01 00:00:00"
 
@@ -18,11 +16,17 @@ _EPOCH = "1970-01-01 00:00:00"
 def utc_compact_time(epoch_ms: Column | str) -> Column:
     """Epoch milliseconds as UTC ``yyyyMMddHHmmss``; milliseconds are dropped.
 
-    The instant is built by adding the milliseconds to the epoch as a
-    ``timestamp_ntz`` (a wall-clock value with no zone), so neither the session
-    time zone nor daylight saving can shift it.  Instants outside years
-    1-9999 give NULL.
+    Every 64-bit instant has a form.  It is moved by whole calendar cycles into
+    the years 1970 to 2369, formatted as a ``timestamp_ntz`` (a wall-clock value
+    with no zone, so neither the session time zone nor daylight saving can shift
+    it), and given its own year back.  Years have at least four digits and keep
+    all they need; the year before year 1 is 0000, earlier ones are negative.
     """
     ms = _col(epoch_ms)
-    wall = F.timestamp_add("MILLISECOND", ms, F.lit(_EPOCH).cast("timestamp_ntz"))
-    return F.when(ms.between(FIRST_MS, LAST_MS), F.date_format(wall, "yyyyMMddHHmmss"))
+    inside = F.pmod(ms, F.lit(_CYCLE_MS))
+    cycles = F.call_function("div", ms, F.lit(_CYCLE_MS)) - F.when(ms % _CYCLE_MS < 0, 1).otherwise(0)
+    wall = F.timestamp_add("MILLISECOND", inside, F.lit(_EPOCH).cast("timestamp_ntz"))
+    year = F.year(wall) + 400 * cycles
+    digits = F.abs(year).cast("string")
+    padded = F.when(F.length(digits) < 4, F.lpad(digits, 4, "0")).otherwise(digits)
+    return F.concat(F.when(year < 0, "-").otherwise(""), padded, F.date_format(wall, "MMddHHmmss"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyline.functions.lines import clean_line, fields, is_strict_long, trimmed_strict_long
-from tallyline.functions.timefmt import FIRST_MS, LAST_MS, utc_compact_time
+from tallyline.functions.timefmt import utc_compact_time
 
 # Position, name and type of every field of a traffic log line.
 TRAFFIC_LAYOUT = (
@@ -45,8 +45,12 @@ def _parts(line_col: str = "line") -> Column:
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``parts``: the line (trailing CR removed) split on every TAB."""
-    return lines.withColumn("parts", _parts())
+    """Add ``parts``: the line (trailing CR removed) split on every TAB.
+
+    The split is a generator's output, so the optimizer cannot copy it into
+    each expression that reads a field.
+    """
+    return lines.select("*", F.inline(F.array(F.struct(_parts().alias("parts")))))
 
 
 def _counters_strict(parts: Column) -> Column:
@@ -90,8 +94,10 @@ def rejected_traffic(lines: DataFrame) -> DataFrame:
 
 
 def _checked_sum(c: str) -> Column:
-    s = F.try_sum(F.col(c))
-    return F.when(s.isNull(), F.raise_error(F.lit(f"{c} total leaves the 64-bit range"))).otherwise(s).alias(c)
+    # Summed wide and checked once, so that partial sums outside the range do no harm in any order.
+    s = F.sum(F.col(c).cast("decimal(20,0)"))
+    fits = s.between(F.lit(-(1 << 63)).cast("decimal(20,0)"), F.lit((1 << 63) - 1).cast("decimal(20,0)"))
+    return F.when(fits, s.cast("bigint")).otherwise(F.raise_error(F.lit(f"{c} total leaves the 64-bit range"))).alias(c)
 
 
 def totals(records: DataFrame, by: tuple[str, ...] = ("subscriber",)) -> DataFrame:
@@ -173,10 +179,9 @@ def quality_counts(lines: DataFrame) -> DataFrame:
 def timed_records(lines: DataFrame) -> DataFrame:
     """Lines with at least two fields and a strict field 0: ``(source_file, line_no, line, report_ms, subscriber, raw_time)``."""
     p = with_fields(lines).filter(F.size("parts") >= 2)
-    # Instants outside years 1-9999 cannot form a row key; they count as bad times.
     ms = report_ms(F.col("parts"))
     return p.select("source_file", "line_no", "line", "parts", ms.alias("report_ms")).filter(
-        F.col("report_ms").between(FIRST_MS, LAST_MS)
+        F.col("report_ms").isNotNull()
     ).select(
         "source_file",
         "line_no",
@@ -188,9 +193,9 @@ def timed_records(lines: DataFrame) -> DataFrame:
 
 
 def time_valid(line_col: str = "line") -> Column:
-    """At least two fields and a strict field 0 within years 1-9999."""
+    """At least two fields and a strict field 0."""
     parts = _parts(line_col)
-    return F.coalesce((F.size(parts) >= 2) & report_ms(parts).between(FIRST_MS, LAST_MS), F.lit(False))
+    return F.coalesce((F.size(parts) >= 2) & report_ms(parts).isNotNull(), F.lit(False))
 
 
 def rejected_time(lines: DataFrame) -> DataFrame:

@@ -25,9 +25,3 @@ def write_quarantine(rejected: DataFrame, path: str, name: str = "rejected") ->
     obs = Observation(f"quarantine_{name}")
     rejected.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
     return int(obs.get.get("n", 0))
-
-
-def read_tsv_counts(spark, path: str, key: str = "word", value: str = "n") -> DataFrame:
-    """Read ``key TAB count`` lines back as ``(key, value bigint)``."""
-    parts = F.split(F.col("value"), "\t", 2)
-    return spark.read.text(path).select(F.get(parts, 0).alias(key), F.get(parts, 1).cast("bigint").alias(value))

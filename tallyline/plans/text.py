@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyline.operators import text as tx
 from tallyline.operators.ordering import number_in_order
 from tallyline.operators.sketches import heavy_hitters, whitespace_token_column
-from tallyline.plans.jobs import JobResult, read_tsv_counts
+from tallyline.plans.jobs import JobResult
 from tallyline.session import checkpoint, run_folder
 from tallyline.sinks.binary import binary_record, read_binary_records, write_binary_records
 from tallyline.sinks.text import tsv_line, write_custom_records, write_lines, write_routed
@@ -36,9 +36,10 @@ def write_counts(counts: DataFrame, path: str, mode: str = "overwrite", compress
 
 
 def word_count_tab_job(lines: DataFrame, output: str, mode: str = "overwrite") -> JobResult:
-    """Tab-token counts written as ``word TAB n`` lines; the result is read back from them."""
-    write_counts(tx.word_count_delimited(lines), output, mode)
-    return JobResult(read_tsv_counts(lines.sparkSession, output), outputs={"counts": output})
+    """Tab-token counts, returned and written as ``word TAB n`` lines."""
+    counts = checkpoint(tx.word_count_delimited(lines))
+    write_counts(counts, output, mode)
+    return JobResult(counts, outputs={"counts": output})
 
 
 def word_count_tab(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +69,10 @@ def word_count_n_line_splits(spark: SparkSession, data_dir: str, n: int = 2) ->
 def word_count_with_line_counter_job(lines: DataFrame, output: str, term: str = "hello") -> JobResult:
     """Word count written as ``word TAB n`` plus the ``Sensitive Words`` line counter from the same pass."""
     counts, obs = tx.word_count_with_line_counter(lines, term)
+    counts = checkpoint(counts)
     write_counts(counts, output)
     counter = int(obs.get.get(term, 0))
-    return JobResult(read_tsv_counts(lines.sparkSession, output), {f"{tx.SENSITIVE_GROUP}/{term}": counter}, {"counts": output})
+    return JobResult(counts, {f"{tx.SENSITIVE_GROUP}/{term}": counter}, {"counts": output})
 
 
 def word_count_with_line_counter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,10 +149,10 @@ def word_count_binary_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_compressed_job(lines: DataFrame, output: str, codec: str = "gzip") -> JobResult:
-    """Counts written as compressed ``word TAB n`` text; the result is the decompressed read-back."""
-    write_counts(tx.word_count_delimited(lines), output, compression=codec)
-    back = read_text_lines(lines.sparkSession, output)
-    return JobResult(back, outputs={"counts": output})
+    """Counts written as compressed ``word TAB n`` text; the result holds the lines."""
+    counts = checkpoint(tx.word_count_delimited(lines).select(tsv_line(["word", "n"]).alias("line")))
+    write_lines(counts, output, compression=codec)
+    return JobResult(counts, outputs={"counts": output})
 
 
 def sink_compressed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,8 +161,9 @@ def sink_compressed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_token_count_job(spark: SparkSession, table_path: str, output: str, mode: str = "overwrite") -> JobResult:
     """Last-token counts of a line table at ``table_path`` (missing path: error), written as TSV."""
-    write_counts(tx.last_token_count(read_line_table(spark, table_path)), output, mode)
-    return JobResult(read_tsv_counts(spark, output), outputs={"counts": output})
+    counts = checkpoint(tx.last_token_count(read_line_table(spark, table_path)))
+    write_counts(counts, output, mode)
+    return JobResult(counts, outputs={"counts": output})
 
 
 def last_token_count_local(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,8 +216,9 @@ def approx_heavy_words(spark: SparkSession, data_dir: str, phi: float = 0.001, e
 
 def word_count_cli_job(spark: SparkSession, inputs: Sequence[str], output: str) -> JobResult:
     """Whitespace word count from text files or folders to ``word TAB n`` lines, replacing ``output``."""
-    write_counts(tx.word_count_whitespace(read_text_lines(spark, list(inputs))), output, mode="overwrite")
-    return JobResult(read_tsv_counts(spark, output), outputs={"counts": output})
+    counts = tx.word_count_whitespace(read_text_lines(spark, list(inputs)))
+    write_counts(counts, output, mode="overwrite")
+    return JobResult(counts, outputs={"counts": output})
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -9,10 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators import traffic as tr
 from tallyline.operators.ordering import number_in_groups
-from pyspark.sql import functions as F
-
 from tallyline.plans.jobs import JobResult, write_quarantine
-from tallyline.session import run_folder
+from tallyline.session import checkpoint, run_folder
 from tallyline.sinks.text import write_lines
 from tallyline.sources.tables import read_table
 
@@ -27,25 +25,13 @@ def traffic_totals_job(lines: DataFrame, output: str, quarantine: str, mode: str
     """Per-subscriber totals written as ``subscriber TAB four totals`` lines.
 
     Invalid lines go to ``quarantine`` with file and line number and their
-    count is reported as ``invalid_lines``.  The returned rows are read back
-    from the written lines, so the log is aggregated once.
+    count is reported as ``invalid_lines``.  The totals are kept as a table
+    that is both written and returned, so the log is aggregated once.
     """
     invalid = write_quarantine(tr.rejected_traffic(lines), quarantine, "traffic")
-    write_lines(tr.formatted_total_line(tr.traffic_totals(lines)), output, mode=mode)
-    return JobResult(read_totals(lines.sparkSession, output), {"invalid_lines": invalid}, {"totals": output, "quarantine": quarantine})
-
-
-def read_totals(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``subscriber TAB four totals`` lines back into typed columns.
-
-    The subscriber is everything before the last four TABs, so a subscriber
-    holding a TAB still reads back whole.
-    """
-    pattern = r"\A(.*)\t([^\t]*)\t([^\t]*)\t([^\t]*)\t([^\t]*)\z"
-    v = F.col("value")
-    cols = [F.regexp_extract(v, pattern, 1).alias("subscriber")]
-    cols += [F.regexp_extract(v, pattern, i + 2).cast("bigint").alias(c) for i, c in enumerate(tr.COUNTER_FIELDS)]
-    return spark.read.text(path).select(*cols)
+    totals = checkpoint(tr.traffic_totals(lines))
+    write_lines(tr.formatted_total_line(totals), output, mode=mode)
+    return JobResult(totals, {"invalid_lines": invalid}, {"totals": output, "quarantine": quarantine})
 
 
 def traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +44,9 @@ def traffic_totals_formatted_export(spark: SparkSession, data_dir: str) -> DataF
     lines = _log(spark, data_dir)
     out = run_folder(spark, "traffic_totals_formatted_export")
     write_quarantine(tr.rejected_traffic(lines), f"{out}/quarantine", "traffic")
-    write_lines(tr.formatted_total_line(tr.traffic_totals(lines)), f"{out}/lines")
-    back = spark.read.text(f"{out}/lines")
-    subscriber = F.regexp_extract("value", r"\A(.*)(?:\t[^\t]*){4}\z", 1)
-    return back.select(subscriber.alias("subscriber"), F.col("value").alias("line"))
+    formatted = checkpoint(tr.formatted_total_line(tr.traffic_totals(lines)))
+    write_lines(formatted, f"{out}/lines")
+    return formatted
 
 
 def traffic_totals_partitioned_job(lines: DataFrame, output: str, quarantine: str) -> JobResult:
@@ -76,7 +61,8 @@ def traffic_totals_partitioned_job(lines: DataFrame, output: str, quarantine: st
     ranked = number_in_groups(totals, ["bucket"], ["subscriber"])
     cols = ["bucket", "subscriber", *tr.COUNTER_FIELDS, "position"]
     ranked = ranked.select(*cols)
-    ranked.write.mode("overwrite").partitionBy("bucket").parquet(output)
+    # The partitioned writer sorts by bucket unless rows already are; its own sort loses the order when it spills.
+    ranked.sortWithinPartitions("bucket", "position").write.mode("overwrite").partitionBy("bucket").parquet(output)
     return JobResult(ranked, {"invalid_lines": invalid}, {"buckets": output, "quarantine": quarantine})
 
 

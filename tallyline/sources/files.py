@@ -70,10 +70,10 @@ def read_tagged_lines(spark: SparkSession, paths: str | Sequence[str], root: str
     path.  The label is Spark's per-file metadata column, so tagging costs no
     extra pass.
     """
-    df = _reader(spark).text(_paths(paths))
+    df = _reader(spark).option("lineSep", "\n").text(_paths(paths))  # a CR inside a line does not end it
     return df.select(
         _relative(F.col("_metadata.file_path"), root).alias("source_file"),
-        strip_bom(F.col("value")).alias("line"),
+        strip_bom(strip_cr("value")).alias("line"),
     )
 
 

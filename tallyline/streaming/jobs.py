@@ -32,6 +32,7 @@ def _text_stream(spark: SparkSession, input_dir: str, files_per_batch: int) -> D
         spark.readStream.format("text")
         .option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", "true")
+        .option("lineSep", "\n")  # a CR inside a line does not end it
         .load(input_dir)
         .select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line"))
     )
