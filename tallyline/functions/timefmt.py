@@ -13,6 +13,11 @@ _CYCLE_MS = 146_097 * 86_400_000
 _EPOCH = "1970-01-01 00:00:00"
 
 
+def floor_div(value: Column, by: int) -> Column:
+    """Exact whole-number division, rounded down below zero too."""
+    return F.call_function("div", value, F.lit(by)) - F.when(value % by < 0, 1).otherwise(0)
+
+
 def utc_compact_time(epoch_ms: Column | str) -> Column:
     """Epoch milliseconds as UTC ``yyyyMMddHHmmss``; milliseconds are dropped.
 
@@ -24,7 +29,7 @@ def utc_compact_time(epoch_ms: Column | str) -> Column:
     """
     ms = _col(epoch_ms)
     inside = F.pmod(ms, F.lit(_CYCLE_MS))
-    cycles = F.call_function("div", ms, F.lit(_CYCLE_MS)) - F.when(ms % _CYCLE_MS < 0, 1).otherwise(0)
+    cycles = floor_div(ms, _CYCLE_MS)
     wall = F.timestamp_add("MILLISECOND", inside, F.lit(_EPOCH).cast("timestamp_ntz"))
     year = F.year(wall) + 400 * cycles
     digits = F.abs(year).cast("string")

@@ -14,7 +14,7 @@ sorted by row key so range scans read few files and row groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.operators.ordering import number_in_order
@@ -111,3 +111,15 @@ def write_snapshot(cells: DataFrame, path: str, partitions: int | None = None) -
     n = partitions or cells.sparkSession.conf.get("spark.sql.shuffle.partitions")
     out = cells.select(*CELL_COLUMNS).repartitionByRange(int(n), "row_key").sortWithinPartitions(*CELL_KEY)
     out.write.mode("errorifexists").parquet(path)
+
+
+def version_history(puts: DataFrame) -> DataFrame:
+    """Every version of each cell, newest first: ``(row_key, family, qualifier, position, version, value)``.
+
+    Exact repeats count once; equal versions are ordered by greatest value in
+    UTF-8 byte order, so position 1 is the current cell.
+    """
+    newest = Window.partitionBy("row_key", "family", "qualifier").orderBy(F.desc("version"), F.desc("value"))
+    rows = puts.select("row_key", "family", "qualifier", "version", "value").distinct()
+    position = F.row_number().over(newest).cast("bigint").alias("position")
+    return rows.select("row_key", "family", "qualifier", position, "version", "value")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyline.functions.lines import clean_line, fields, is_strict_long, trimmed_strict_long
-from tallyline.functions.timefmt import utc_compact_time
+from tallyline.functions.timefmt import floor_div, utc_compact_time
 
 # Position, name and type of every field of a traffic log line.
 TRAFFIC_LAYOUT = (
@@ -116,6 +116,39 @@ def traffic_totals_per_gateway(lines: DataFrame) -> DataFrame:
     return totals(recs, by=("gateway", "subscriber"))
 
 
+HOUR_MS = 3_600_000
+
+
+def _counted(lines: DataFrame) -> DataFrame:
+    p = with_fields(lines)
+    return p.filter(counters_valid(F.col("parts")))
+
+
+def _counter(name: str) -> Column:
+    return F.get("parts", _INDEX[name]).try_cast("bigint").alias(name)
+
+
+def subscriber_hourly_totals(lines: DataFrame) -> DataFrame:
+    """Totals per subscriber and UTC hour of report; a late line counts in the hour it reports."""
+    ms = report_ms(F.col("parts")).alias("report_ms")
+    recs = _counted(lines).select(F.get("parts", 1).alias("subscriber"), ms, *map(_counter, COUNTER_FIELDS)).filter("report_ms IS NOT NULL")
+    return totals(recs.withColumn("epoch_hour", floor_div(F.col("report_ms"), HOUR_MS)), by=("subscriber", "epoch_hour"))
+
+
+def host_traffic_totals(lines: DataFrame) -> DataFrame:
+    """``(host, up_payload, down_payload)``; hosts that differ only in case are one."""
+    recs = _counted(lines).select(F.lower(F.get("parts", _INDEX["host"])).alias("host"), _counter("up_payload"), _counter("down_payload"))
+    return recs.groupBy("host").agg(_checked_sum("up_payload"), _checked_sum("down_payload"))
+
+
+def status_counts(lines: DataFrame) -> DataFrame:
+    """``(status, site_type, n)`` over lines that carry a status; an empty field is a value."""
+    p = with_fields(lines).filter(F.size("parts") > _INDEX["status"])
+    return p.groupBy(F.get("parts", _INDEX["status"]).alias("status"), F.get("parts", _INDEX["site_type"]).alias("site_type")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+
+
 def deduplicate_deliveries(lines: DataFrame) -> DataFrame:
     """Keep one row of each ``(source_file, line_no, line)`` group: a re-sent slice counts once.
 

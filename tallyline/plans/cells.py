@@ -84,3 +84,7 @@ def delete_job(cells: DataFrame, requests: DataFrame, output: str) -> JobResult:
 def cells_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "cell_requests")
     return delete_job(_table(spark, data_dir), requests, f"{run_folder(spark, 'cells_delete')}/cells").result
+
+
+def cells_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cl.version_history(_puts(spark, data_dir))

@@ -127,3 +127,15 @@ def flat_map_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     from tallyline.operators.custom import TRAFFIC_DIRECTION_SCHEMA, flat_map_rows as run_mapper, traffic_direction_records
 
     return run_mapper(tr.parse_traffic(_log(spark, data_dir)), traffic_direction_records, TRAFFIC_DIRECTION_SCHEMA)
+
+
+def subscriber_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tr.subscriber_hourly_totals(_log(spark, data_dir))
+
+
+def host_traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tr.host_traffic_totals(_log(spark, data_dir))
+
+
+def traffic_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tr.status_counts(_log(spark, data_dir))
