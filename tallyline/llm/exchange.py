@@ -29,13 +29,15 @@ CHUNKS_PER_BUCKET = 4
 
 
 def pack(values: np.ndarray) -> bytes:
-    """An array's bytes, first bytes first: Spark's compression then removes those that hardly vary."""
-    return values.view(np.uint8).reshape(len(values), values.dtype.itemsize).T.tobytes()
+    """An array's bytes, first bytes first, so that those that hardly vary compress away."""
+    planes = values.view(np.uint8).reshape(len(values), values.dtype.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpack(raw, kind) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    planes = pa.decompress(memoryview(raw)[8:], int.from_bytes(memoryview(raw)[:8], "little"), "zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
 class Replies:
