@@ -3,12 +3,10 @@
 * :func:`flat_map_rows` runs a Python function on every record, each call
   returning zero or more output records.  Records travel in Arrow batches.
 * :func:`reduce_groups` runs user code on each group, optionally in a given
-  order, without ever holding a whole group in one task: the input is
-  range-sorted on ``keys + order`` (a hot group spans several tasks), every
-  task folds its contiguous piece of each group into partial rows, and a
-  second step merges the partials of a group in order.  A group has at most
-  as many partials as tasks it spans, so the merge step is bounded however
-  skewed the keys are.
+  order, without ever holding a whole group: the input is range-sorted on
+  ``keys + order`` (a hot group spans several tasks), every task folds each
+  Arrow batch's piece of a group at once and merges the folded rows as it goes,
+  and a second step merges what the tasks of a group left.
 """
 
 from __future__ import annotations
@@ -16,8 +14,16 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from tallyline.operators.ordering import with_spread
+
+# Folded pieces of one group that a task holds before it merges them.
+HELD_PIECES = 64
 
 
 def _schema(schema: T.StructType | str) -> T.StructType:
@@ -29,59 +35,48 @@ def _schema(schema: T.StructType | str) -> T.StructType:
 def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema: T.StructType | str) -> DataFrame:
     """Apply ``fn(record) -> iterable of output tuples`` to every record.
 
-    ``schema`` names the output columns in tuple order.  Narrow: no shuffle.
+    Values reach ``fn`` as plain Python objects: integers keep every digit and
+    NULL is ``None``.  ``schema`` names the output columns in tuple order.
+    Narrow: no shuffle.
     """
     out_schema = _schema(schema)
-    names = out_schema.fieldNames()
+    arrow = to_arrow_schema(out_schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for rec in pdf.to_dict("records"):
-                rows.extend(fn(rec))
-            yield pd.DataFrame.from_records(rows, columns=names)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [out for record in batch.to_pylist() for out in fn(record)]
+            columns = [pa.array([row[i] for row in rows], field.type) for i, field in enumerate(arrow)]
+            yield pa.RecordBatch.from_arrays(columns, schema=arrow)
 
-    return df.mapInPandas(run, out_schema)
+    return df.mapInArrow(run, out_schema)
 
 
-def _fold_pieces(keys: Sequence[str], fold, partial_names: Sequence[str]):
+def _fold_pieces(keys: list[str], names: list[str], fold, merge):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        ctx = TaskContext.get()
-        pid = ctx.partitionId() if ctx else 0
-        out: list[pd.DataFrame] = []
-        current = None
-        held: list[pd.DataFrame] = []
-
-        def flush():
-            if current is None:
-                return
-            piece = pd.concat(held, ignore_index=True)
-            res = pd.DataFrame(fold(current, piece), columns=list(partial_names))
-            for i, k in enumerate(keys):
-                res[k] = current[i]
-            res["_pid"] = pid
-            out.append(res)
+        task = TaskContext.get().partitionId()
+        current, held = None, []
+
+        def merged() -> pd.DataFrame:
+            return held[0] if len(held) == 1 else merge(current, pd.concat(held, ignore_index=True))[names]
+
+        def finished() -> pd.DataFrame:
+            return merged().assign(**dict(zip(keys, current)), _task=task)
 
         for pdf in batches:
-            if pdf.empty:
-                continue
-            kdf = pdf[list(keys)]
-            changed = (kdf != kdf.shift()).any(axis=1)
-            run_id = changed.cumsum()
-            for _, part in pdf.groupby(run_id, sort=True):
-                key = tuple(part[list(keys)].iloc[0])
+            done = []
+            # Rows arrive sorted, so a group's rows lie together.
+            for key, piece in pdf.groupby(keys, sort=False, dropna=False):
                 if key != current:
-                    flush()
+                    if held:
+                        done.append(finished())
                     current, held = key, []
-                held.append(part.reset_index(drop=True))
-            if out:
-                yield pd.concat(out, ignore_index=True)
-                out.clear()
-        flush()
-        if out:
-            yield pd.concat(out, ignore_index=True)
+                held.append(fold(key, piece.reset_index(drop=True))[names])
+                if len(held) == HELD_PIECES:
+                    held = [merged()]
+            if done:
+                yield pd.concat(done, ignore_index=True)
+        if held:
+            yield finished()
 
     return run
 
@@ -90,74 +85,68 @@ def reduce_groups(
     df: DataFrame,
     keys: Sequence[str],
     fold: Callable[[tuple, pd.DataFrame], pd.DataFrame],
-    partial_schema: T.StructType | str,
     merge: Callable[[tuple, pd.DataFrame], pd.DataFrame],
     schema: T.StructType | str,
     order_by: Sequence[str] = (),
+    origin: Sequence[str] = (),
 ) -> DataFrame:
     """Turn each group of rows into output records with user code.
 
     ``fold(key, rows)`` receives a contiguous, ordered piece of one group and
-    returns partial rows (``partial_schema``, keys excluded).  ``merge(key,
-    partials)`` receives a group's partial rows in group order and returns
-    its output rows (``schema``, keys excluded; keys are prepended).
+    returns rows of ``schema`` (keys excluded).  ``merge(key, rows)`` receives
+    such rows of neighbouring pieces in group order and returns rows of the
+    same form; it must be associative.  The result has the keys first.
+
+    ``origin`` names columns that tell equal rows apart, so that a value with
+    very many copies is spread over tasks.  Keys are never NULL.
     """
     keys = list(keys)
-    p_schema = _schema(partial_schema)
-    o_schema = _schema(schema)
+    out = _schema(schema)
+    names = out.fieldNames()
     key_fields = [df.schema[k] for k in keys]
-    stage1_schema = T.StructType(list(p_schema.fields) + key_fields + [T.StructField("_pid", T.LongType())])
-    ordered = df.orderBy(*keys, *order_by)
-    partials = ordered.mapInPandas(_fold_pieces(keys, fold, p_schema.fieldNames()), stage1_schema)
-    final_schema = T.StructType(key_fields + list(o_schema.fields))
-    out_names = o_schema.fieldNames()
+    if origin:
+        df = with_spread(df, origin).drop(*origin)
+        ordered = df.orderBy(*keys, *order_by, "_spread").drop("_spread")
+    else:
+        ordered = df.orderBy(*keys, *order_by)
+    piece_schema = T.StructType([*out.fields, *key_fields, T.StructField("_task", T.LongType())])
+    pieces = ordered.mapInPandas(_fold_pieces(keys, names, fold, merge), piece_schema)
 
     def finish(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_pid", kind="stable").reset_index(drop=True)
-        res = pd.DataFrame(merge(key, pdf[p_schema.fieldNames()]), columns=out_names)
-        for i, k in enumerate(keys):
-            res.insert(i, k, key[i])
-        return res
+        rows = pdf.sort_values("_task", kind="stable")[names].reset_index(drop=True)
+        return merge(key, rows)[names].assign(**dict(zip(keys, key)))[[*keys, *names]]
 
-    return partials.groupBy(*keys).applyInPandas(finish, final_schema)
+    return pieces.groupBy(*keys).applyInPandas(finish, T.StructType([*key_fields, *out.fields]))
 
 
-# An ordered reducer used by the group summaries: per group of (a, b) pairs in
-# b order, the number of values, the first and last value and the number of
-# distinct values (counted as runs of equal values).
+# An ordered reducer: per group of (a, b) pairs in b order, the number of
+# values, the first and last value and the number of runs of equal values.
 def fold_value_runs(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     b = rows["b"]
     runs = int((b != b.shift()).sum())
-    return pd.DataFrame({"n": [len(b)], "first": [b.iloc[0]], "last": [b.iloc[-1]], "runs": [runs]})
+    return pd.DataFrame({"n_values": [len(b)], "min_b": [b.iloc[0]], "max_b": [b.iloc[-1]], "distinct_b": [runs]})
 
 
-def merge_value_runs(key: tuple, partials: pd.DataFrame) -> pd.DataFrame:
-    joins = int((partials["last"].shift() == partials["first"]).sum())
+def merge_value_runs(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
+    # A run that goes on in the next piece was counted in both.
+    cut_runs = int((pieces["max_b"].shift() == pieces["min_b"]).sum())
     return pd.DataFrame(
         {
-            "n_values": [int(partials["n"].sum())],
-            "min_b": [partials["first"].iloc[0]],
-            "max_b": [partials["last"].iloc[-1]],
-            "distinct_b": [int(partials["runs"].sum()) - joins],
+            "n_values": [int(pieces["n_values"].sum())],
+            "min_b": [pieces["min_b"].iloc[0]],
+            "max_b": [pieces["max_b"].iloc[-1]],
+            "distinct_b": [int(pieces["distinct_b"].sum()) - cut_runs],
         }
     )
 
 
-VALUE_RUNS_PARTIAL = "n bigint, first bigint, last bigint, runs bigint"
-VALUE_RUNS_OUTPUT = "n_values bigint, min_b bigint, max_b bigint, distinct_b bigint"
+VALUE_RUNS = "n_values bigint, min_b bigint, max_b bigint, distinct_b bigint"
 
 
-def group_value_summary(pairs: DataFrame) -> DataFrame:
+def group_value_summary(pairs: DataFrame, origin: Sequence[str] = ()) -> DataFrame:
     """Per ``a``: ``n_values, min_b, max_b, distinct_b`` computed by an ordered user reducer."""
-    return reduce_groups(
-        pairs.select("a", "b"),
-        ["a"],
-        fold_value_runs,
-        VALUE_RUNS_PARTIAL,
-        merge_value_runs,
-        VALUE_RUNS_OUTPUT,
-        order_by=["b"],
-    )
+    pairs = pairs.select("a", "b", *origin)
+    return reduce_groups(pairs, ["a"], fold_value_runs, merge_value_runs, VALUE_RUNS, order_by=["b"], origin=origin)
 
 
 def traffic_direction_records(rec: dict) -> list[tuple]:

@@ -13,8 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.lines import clean_line, fields, is_strict_long
-from tallyline.operators.ordering import number_in_groups, number_in_order
+from tallyline.functions.lines import clean_line, fields, is_strict_long, strict_long
+from tallyline.functions.sums import checked_sum
+from tallyline.operators.ordering import number_in_groups, number_in_order, with_spread
+
+# Where a parsed row came from; keeps equal rows apart in sorts.
+ORIGIN = ("source_file", "line_no")
 
 
 def _valid(parts, width: int):
@@ -24,10 +28,15 @@ def _valid(parts, width: int):
     return F.coalesce(ok, F.lit(False))
 
 
+def split_int_fields(lines: DataFrame, width: int = 2) -> DataFrame:
+    """``(source_file, line_no, parts)``: the fields of valid lines as written."""
+    parts = fields(clean_line("line", bom=False))
+    return lines.select("source_file", "line_no", parts.alias("parts")).filter(_valid(F.col("parts"), width))
+
+
 def parse_int_fields(lines: DataFrame, names: Sequence[str] = ("a", "b")) -> DataFrame:
     """``(source_file, line_no, *names)`` for valid lines; later fields are ignored."""
-    parts = fields(clean_line("line", bom=False))
-    p = lines.select("source_file", "line_no", parts.alias("parts")).filter(_valid(F.col("parts"), len(names)))
+    p = split_int_fields(lines, len(names))
     return p.select("source_file", "line_no", *[F.get("parts", i).try_cast("bigint").alias(n) for i, n in enumerate(names)])
 
 
@@ -47,6 +56,18 @@ def group_min_max(pairs: DataFrame, key: str = "b", value: str = "a") -> DataFra
     return pairs.groupBy(key).agg(F.min(value).alias(f"min_{value}"), F.max(value).alias(f"max_{value}"))
 
 
+def sum_tagged_values(integers: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(key, total)`` over values that one input delivers as integers and the other as numeric text.
+
+    Both inputs are ``(key, value)``.  A text that is not a strict 64-bit
+    integer fails the job, and so does a total outside the 64-bit range.
+    """
+    number = strict_long("value")
+    failed = F.raise_error(F.concat(F.lit("not an integer: "), F.coalesce("value", F.lit("NULL"))))
+    read = texts.select("key", F.when(number.isNotNull(), number).otherwise(failed).alias("value"))
+    return integers.select("key", "value").unionByName(read).groupBy("key").agg(checked_sum("value", "total"))
+
+
 def sort_distinct_pairs(pairs: DataFrame, first: str = "a", second: str = "b") -> DataFrame:
     """Distinct ``(first, second)`` pairs numbered in ascending numeric order.
 
@@ -59,13 +80,15 @@ def sort_distinct_pairs(pairs: DataFrame, first: str = "a", second: str = "b") -
 
 def sort_descending(rows: DataFrame, columns: Sequence[str] = ("a", "b", "c")) -> DataFrame:
     """All rows, duplicates kept, numbered in descending order of ``columns`` left to right."""
-    return number_in_order(rows.select(*columns), [F.col(c).desc() for c in columns]).select(*columns, "position")
+    rows = with_spread(rows, ORIGIN).select(*columns, "_spread")
+    return number_in_order(rows, [F.col(c).desc() for c in columns]).select(*columns, "position")
 
 
 def secondary_sort(pairs: DataFrame, group: str = "a", order: str = "b") -> DataFrame:
     """Every row with its 1-based ``position`` inside its ``group``, ordered by ``order``.
 
-    Rows of a group are stored together in position order; a hot group spans
-    several tasks instead of one.
+    Rows of a group are stored together in position order; a hot group, even a
+    hot pair, spans several tasks instead of one.
     """
-    return number_in_groups(pairs.select(group, order), [group], [order]).select(group, order, "position")
+    rows = with_spread(pairs, ORIGIN).select(group, order, "_spread")
+    return number_in_groups(rows, [group], [order]).select(group, order, "position")

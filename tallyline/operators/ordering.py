@@ -38,8 +38,18 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def with_spread(df: DataFrame, origin: Sequence[str]) -> DataFrame:
+    """Add ``_spread``, a hash of where a row came from.
+
+    As the last sort column it lets a range partitioning cut between equal
+    rows; without it all copies of one value land in one task.
+    """
+    return df.withColumn("_spread", F.xxhash64(*origin))
+
+
 def _sorted_with_ids(df: DataFrame, sort: Sequence[Column]) -> DataFrame:
-    s = df.orderBy(*sort).withColumn("_rid", F.monotonically_increasing_id())
+    spread = ["_spread"] if "_spread" in df.columns else []
+    s = df.orderBy(*sort, *spread).drop("_spread").withColumn("_rid", F.monotonically_increasing_id())
     s = checkpoint(s)
     return s.withColumn("_pid", F.shiftright("_rid", _LOCAL_BITS)).withColumn("_local", F.col("_rid").bitwiseAND(F.lit(_LOCAL_MASK)))
 
@@ -47,7 +57,8 @@ def _sorted_with_ids(df: DataFrame, sort: Sequence[Column]) -> DataFrame:
 def number_in_order(df: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
     """Sort by ``order`` and add the 1-based global ``position`` of every row.
 
-    Ties take consecutive positions in arbitrary order.
+    Ties take consecutive positions in arbitrary order; where a few values hold
+    many rows, add :func:`with_spread` first.
     """
     s = _sorted_with_ids(df, [_as_col(o) for o in order])
     counts = s.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
@@ -88,7 +99,8 @@ def number_in_groups(
     """Sort by ``groups`` then ``order``; ``position`` is the 1-based rank within each group.
 
     Equal values take consecutive positions.  Groups are stored together and
-    in position order.
+    in position order.  Where a few pairs hold many rows, add
+    :func:`with_spread` first.
     """
     s = _sorted_with_ids(df, [F.col(g) for g in groups] + [_as_col(o) for o in order])
     schema = T.StructType(s.schema.fields + [T.StructField("_grank", T.LongType())])

@@ -1,72 +1,31 @@
-"""Bounded-memory summaries: frequent tokens with a stated error.
-
-Heavy hitters use mergeable Misra-Gries summaries.  Every task keeps at most
-``k = ceil(1/eps)`` counters; when more distinct tokens are held, the
-(k+1)-th largest count is subtracted from all and non-positive counters are
-dropped.  A token's summed estimate then never exceeds its true count and
-falls short of it by at most ``eps * N`` overall (each task loses at most
-its own ``N_task / (k + 1)``).  Task summaries are merged by a Spark
-aggregate; the merged table has at most ``tasks * k`` rows.
-"""
+"""Bounded-memory summaries: frequent tokens with a stated error."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.lines import clean_line
 from tallyline.functions.tokens import whitespace_tokens
-from tallyline.session import checkpoint_small
-
-
-def _shrink(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
-
-
-def _summarise(k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            total += len(pdf)
-            batch = pdf["token"].value_counts()
-            summary = _shrink(summary.add(batch, fill_value=0).astype("int64"), k)
-        out = pd.DataFrame({"token": summary.index.astype(object), "n": summary.values.astype("int64")})
-        # One extra row carries the task's token total (token NULL).
-        out = pd.concat([out, pd.DataFrame({"token": [None], "n": [total]})], ignore_index=True)
-        yield out
-
-    return run
 
 
 def heavy_hitters(tokens: DataFrame, phi: float = 0.001, eps: float = 0.0001, token: str = "token") -> DataFrame:
     """``(word, n_estimate)`` for every token whose count may reach ``phi * N``.
 
     Every token with a true count of at least ``phi * N`` is returned, none
-    below ``(phi - eps) * N``, and ``n_estimate`` lies in ``[n - eps*N, n]``.
+    below ``(phi - eps) * N``, and ``n_estimate`` lies in ``[n, n + eps*N]``.
+    Spark's frequent-items sketch errs by at most 3.5 / size; at most
+    ``1 / (phi - eps)`` tokens can pass.
     """
     if not 0 < eps < phi <= 1:
         raise ValueError("need 0 < eps < phi <= 1")
-    k = math.ceil(1 / eps)
-    summaries = tokens.select(F.col(token).alias("token")).mapInPandas(_summarise(k), "token string, n bigint")
-    merged = summaries.groupBy("token").agg(F.sum("n").alias("n"))
-    merged = checkpoint_small(merged)
-    total = merged.filter(F.col("token").isNull()).first()
-    n_total = int(total["n"]) if total and total["n"] is not None else 0
-    threshold = (phi - eps) * n_total
-    return merged.filter(F.col("token").isNotNull() & (F.col("n") >= F.lit(threshold))).select(
-        F.col("token").alias("word"), F.col("n").cast("bigint").alias("n_estimate")
-    )
+    most, size = math.ceil(1 / (phi - eps)), math.ceil(3.5 / eps)
+    top = F.call_function("approx_top_k", F.col(token), F.lit(most), F.lit(max(most, size)))
+    found = tokens.agg(top.alias("top"), F.count(token).alias("total"))
+    items = found.select("total", F.inline("top").alias("word", "n_estimate"))
+    return items.filter(F.col("n_estimate") >= phi * F.col("total")).select("word", "n_estimate")
 
 
 def whitespace_token_column(lines: DataFrame) -> DataFrame:

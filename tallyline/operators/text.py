@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.lines import clean_line
 from tallyline.functions.tokens import delimited_tokens, last_whitespace_token, whitespace_tokens
+from tallyline.session import checkpoint
 from tallyline.sources.tables import key_value_lines
 
 SENSITIVE_GROUP = "Sensitive Words"
@@ -64,6 +65,26 @@ def word_count_per_file(lines: DataFrame, sep: str = "\t") -> DataFrame:
     return count_tokens(toks, by=("source_file",))
 
 
+# Characters that separate words of prose and comma-separated files alike.
+RELEVANCE_WORD_PATTERN = r"[^ \t\n\r\f,]+"
+
+
+def file_word_relevance(lines: DataFrame) -> DataFrame:
+    """``(source_file, word, n, files, relevance)``: what each file is about.
+
+    ``relevance`` is the word's count in the file times the natural logarithm
+    of all files over the files that hold the word, so a word found in every
+    file weighs 0.  The per-file counts are kept once and serve both sides of
+    the join.
+    """
+    words = F.regexp_extract_all(_clean(lines), F.lit(RELEVANCE_WORD_PATTERN), 0)
+    counts = checkpoint(count_tokens(lines.select("source_file", F.explode(words).alias("token")), by=("source_file",)))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    all_files = lines.select("source_file").distinct().count()
+    relevance = F.col("n") * F.log(F.lit(float(all_files)) / F.col("files"))
+    return counts.join(spread, "word").select("source_file", "word", "n", "files", relevance.alias("relevance"))
+
+
 def merge_partial_counts(counts: DataFrame, word: str = "word", n: str = "n") -> DataFrame:
     """Sum partial ``(word, n)`` counts into final counts (the combiner/reducer step)."""
     return counts.groupBy(word).agg(F.sum(n).cast("bigint").alias("n"))

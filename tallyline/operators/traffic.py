@@ -13,31 +13,30 @@ task, not a tenth of the rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyline.functions.lines import clean_line, fields, is_strict_long, trimmed_strict_long
+from tallyline.functions.sums import checked_long, checked_sum, wide_sum
 from tallyline.functions.timefmt import floor_div, utc_compact_time
 
-# Position, name and type of every field of a traffic log line.
+# The fields of a traffic log line in order; the time and the counters are 64-bit integers, the rest is text.
 TRAFFIC_LAYOUT = (
-    (0, "report_ms", T.LongType()),
-    (1, "subscriber", T.StringType()),
-    (2, "device", T.StringType()),
-    (3, "cell", T.StringType()),
-    (4, "host", T.StringType()),
-    (5, "site_type", T.StringType()),
-    (6, "up_packets", T.LongType()),
-    (7, "down_packets", T.LongType()),
-    (8, "up_payload", T.LongType()),
-    (9, "down_payload", T.LongType()),
-    (10, "status", T.StringType()),
+    "report_ms",
+    "subscriber",
+    "device",
+    "cell",
+    "host",
+    "site_type",
+    "up_packets",
+    "down_packets",
+    "up_payload",
+    "down_payload",
+    "status",
 )
-TRAFFIC_SCHEMA = T.StructType([T.StructField(name, dtype, True) for _, name, dtype in TRAFFIC_LAYOUT])
 COUNTER_FIELDS = ("up_packets", "down_packets", "up_payload", "down_payload")
 MIN_FIELDS = 10
-_INDEX = {name: i for i, name, _ in TRAFFIC_LAYOUT}
+_INDEX = {name: i for i, name in enumerate(TRAFFIC_LAYOUT)}
 
 
 def _parts(line_col: str = "line") -> Column:
@@ -93,16 +92,19 @@ def rejected_traffic(lines: DataFrame) -> DataFrame:
     return with_fields(lines).filter(~counters_valid(F.col("parts"))).select("source_file", "line_no", "line")
 
 
-def _checked_sum(c: str) -> Column:
-    # Summed wide and checked once, so that partial sums outside the range do no harm in any order.
-    s = F.sum(F.col(c).cast("decimal(20,0)"))
-    fits = s.between(F.lit(-(1 << 63)).cast("decimal(20,0)"), F.lit((1 << 63) - 1).cast("decimal(20,0)"))
-    return F.when(fits, s.cast("bigint")).otherwise(F.raise_error(F.lit(f"{c} total leaves the 64-bit range"))).alias(c)
+def wide_totals(records: DataFrame, by: tuple[str, ...] = ("subscriber",)) -> DataFrame:
+    """Counter sums per key as wide decimals, to be added up further before :func:`checked_totals`."""
+    return records.groupBy(*by).agg(*[wide_sum(c).alias(c) for c in COUNTER_FIELDS])
+
+
+def checked_totals(sums: DataFrame) -> DataFrame:
+    """Wide sums as 64-bit totals; one outside the range raises."""
+    return sums.withColumns({c: checked_long(F.col(c), c) for c in COUNTER_FIELDS})
 
 
 def totals(records: DataFrame, by: tuple[str, ...] = ("subscriber",)) -> DataFrame:
     """Sum the four counters per key; a total outside 64 bits raises instead of wrapping."""
-    return records.groupBy(*by).agg(*[_checked_sum(c) for c in COUNTER_FIELDS])
+    return records.groupBy(*by).agg(*[checked_sum(c) for c in COUNTER_FIELDS])
 
 
 def traffic_totals(lines: DataFrame) -> DataFrame:
@@ -128,17 +130,78 @@ def _counter(name: str) -> Column:
     return F.get("parts", _INDEX[name]).try_cast("bigint").alias(name)
 
 
+def _timed_counters(lines: DataFrame, key: Column) -> DataFrame:
+    """``(key, report_ms, counters)`` of lines with strict counters and a strict time."""
+    ms = report_ms(F.col("parts")).alias("report_ms")
+    return _counted(lines).select(key, ms, *map(_counter, COUNTER_FIELDS)).filter("report_ms IS NOT NULL")
+
+
 def subscriber_hourly_totals(lines: DataFrame) -> DataFrame:
     """Totals per subscriber and UTC hour of report; a late line counts in the hour it reports."""
-    ms = report_ms(F.col("parts")).alias("report_ms")
-    recs = _counted(lines).select(F.get("parts", 1).alias("subscriber"), ms, *map(_counter, COUNTER_FIELDS)).filter("report_ms IS NOT NULL")
+    recs = _timed_counters(lines, F.get("parts", _INDEX["subscriber"]).alias("subscriber"))
     return totals(recs.withColumn("epoch_hour", floor_div(F.col("report_ms"), HOUR_MS)), by=("subscriber", "epoch_hour"))
 
 
+SESSION_GAP_MS = 1_800_000
+
+
+def subscriber_sessions(lines: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Each subscriber's traffic cut where it is silent for more than ``gap_ms``.
+
+    ``(subscriber, start_ms, end_ms, records, up_payload, down_payload)``.  Two
+    reports in the same ``gap_ms``-wide slot of the clock always share a
+    session, so reports are first summed per slot in every task.  The window
+    then sees at most one row per subscriber and slot, however busy a
+    subscriber is.
+    """
+    recs = _timed_counters(lines, F.get("parts", _INDEX["subscriber"]).alias("subscriber"))
+    slots = recs.groupBy("subscriber", floor_div(F.col("report_ms"), gap_ms).alias("slot")).agg(
+        F.min("report_ms").alias("start_ms"),
+        F.max("report_ms").alias("end_ms"),
+        F.count(F.lit(1)).alias("records"),
+        wide_sum("up_payload").alias("up_payload"),
+        wide_sum("down_payload").alias("down_payload"),
+    )
+    in_time = Window.partitionBy("subscriber").orderBy("slot")
+    # Decimals: the distance of two 64-bit times may need one bit more.
+    silence = F.col("start_ms").cast("decimal(20,0)") - F.lag("end_ms").over(in_time).cast("decimal(20,0)")
+    starts = slots.withColumn("is_start", F.when(silence > gap_ms, 1).otherwise(0))
+    numbered = starts.withColumn("session", F.sum("is_start").over(in_time))
+    return numbered.groupBy("subscriber", "session").agg(
+        F.min("start_ms").alias("start_ms"),
+        F.max("end_ms").alias("end_ms"),
+        F.sum("records").alias("records"),
+        checked_sum("up_payload"),
+        checked_sum("down_payload"),
+    ).drop("session")
+
+
+CAPACITY_SLOT_MS = 300_000
+SLOTS_PER_DAY = 288
+
+
+def gateway_p95_traffic(lines: DataFrame) -> DataFrame:
+    """``(gateway, day, total_bytes, peak_bytes, p95_bytes)`` over a day's five-minute slots.
+
+    The 95th percentile leaves out the busiest 14 of 288 slots; slots without
+    traffic count as 0.  A gateway's day is an array of at most 288 sums.
+    """
+    recs = _timed_counters(lines, F.substring_index("source_file", "/", 1).alias("gateway"))
+    moved = recs.withColumn("bytes", F.col("up_payload").cast("decimal(20,0)") + F.col("down_payload").cast("decimal(20,0)"))
+    slots = moved.groupBy("gateway", floor_div(F.col("report_ms"), CAPACITY_SLOT_MS).alias("slot")).agg(checked_sum("bytes"))
+    days = slots.groupBy("gateway", floor_div(F.col("slot"), SLOTS_PER_DAY).alias("day")).agg(
+        checked_sum("bytes", "total_bytes"), F.collect_list("bytes").alias("busy")
+    )
+    silent = F.array_repeat(F.lit(0).cast("bigint"), F.lit(SLOTS_PER_DAY) - F.size("busy"))
+    ranked = days.withColumn("ranked", F.sort_array(F.concat("busy", silent), asc=False))
+    rank = SLOTS_PER_DAY * 5 // 100
+    return ranked.select("gateway", "day", "total_bytes", F.get("ranked", 0).alias("peak_bytes"), F.get("ranked", rank).alias("p95_bytes"))
+
+
 def host_traffic_totals(lines: DataFrame) -> DataFrame:
     """``(host, up_payload, down_payload)``; hosts that differ only in case are one."""
     recs = _counted(lines).select(F.lower(F.get("parts", _INDEX["host"])).alias("host"), _counter("up_payload"), _counter("down_payload"))
-    return recs.groupBy("host").agg(_checked_sum("up_payload"), _checked_sum("down_payload"))
+    return recs.groupBy("host").agg(checked_sum("up_payload"), checked_sum("down_payload"))
 
 
 def status_counts(lines: DataFrame) -> DataFrame:
@@ -149,16 +212,6 @@ def status_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def deduplicate_deliveries(lines: DataFrame) -> DataFrame:
-    """Keep one row of each ``(source_file, line_no, line)`` group: a re-sent slice counts once.
-
-    The shuffle is keyed by file and line number, which spreads evenly; the
-    per-subscriber aggregate that follows is partially aggregated, so the
-    hot subscriber never meets in one task as raw rows.
-    """
-    return lines.dropDuplicates(["source_file", "line_no", "line"])
-
-
 def traffic_totals_deduplicated(lines: DataFrame) -> DataFrame:
     """Totals over distinct ``(source_file, line_no, line)`` rows.
 
@@ -171,7 +224,8 @@ def traffic_totals_deduplicated(lines: DataFrame) -> DataFrame:
     cols = [F.get("parts", _INDEX["subscriber"]).alias("subscriber")]
     cols += [F.get("parts", _INDEX[c]).try_cast("bigint").alias(c) for c in COUNTER_FIELDS]
     recs = p.select("source_file", "line_no", F.xxhash64("line").alias("line_hash"), *cols)
-    return totals(recs.dropDuplicates(["source_file", "line_no", "line_hash"]))
+    # Equal lines have equal fields; with every column in the key the aggregate needs no sort.
+    return totals(recs.distinct())
 
 
 def formatted_total_line(totals_df: DataFrame) -> DataFrame:
@@ -260,15 +314,16 @@ def derive_row_keys(lines: DataFrame) -> DataFrame:
 def row_key_collisions(lines: DataFrame) -> DataFrame:
     """Row keys reached by at least two distinct log lines: ``(row_key, lines, first_ms, last_ms)``.
 
-    Exact repeats of a ``(source_file, line_no, line)`` row count once.  Both
+    Exact repeats of a ``(source_file, line_no, line)`` row count once; lines
+    travel as 64-bit hashes, which only guard the file and line number.  Both
     aggregates are keyed by ``row_key`` first, so one hash exchange serves the
     de-duplication and the count; a key holds at most one second of one
     subscriber, so no key grows with the log.
     """
-    t = timed_records(lines).withColumn("row_key", row_key("subscriber", "report_ms"))
-    distinct_lines = t.repartition("row_key").groupBy("row_key", "source_file", "line_no", "line").agg(
-        F.min("report_ms").alias("report_ms")
+    t = timed_records(lines).select(
+        row_key("subscriber", "report_ms").alias("row_key"), "source_file", "line_no", F.xxhash64("line").alias("line_hash"), "report_ms"
     )
+    distinct_lines = t.repartition("row_key").distinct()
     grouped = distinct_lines.groupBy("row_key").agg(
         F.count(F.lit(1)).alias("lines"),
         F.min("report_ms").alias("first_ms"),

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators import cells as cl
 from tallyline.plans.jobs import JobResult, write_quarantine
@@ -75,10 +74,9 @@ def cells_column_scan(spark: SparkSession, data_dir: str, family: str = "cf", qu
 
 def delete_job(cells: DataFrame, requests: DataFrame, output: str) -> JobResult:
     """Apply delete requests and write the new snapshot to a new location."""
-    obs = Observation("cells_delete")
-    kept = cl.delete_rows(cells, requests).observe(obs, F.count(F.lit(1)).alias("cells"))
-    cl.write_snapshot(kept, output)
-    return JobResult(cells.sparkSession.read.parquet(output), {"cells_kept": int(obs.get.get("cells", 0))}, {"cells": output})
+    cl.write_snapshot(cl.delete_rows(cells, requests), output)
+    kept = cells.sparkSession.read.parquet(output)
+    return JobResult(kept, {"cells_kept": kept.count()}, {"cells": output})
 
 
 def cells_delete(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,3 +34,9 @@ CELLS_AFTER_DELETES_SQL = f"""
 WITH {_TABLE}
 SELECT * FROM c WHERE row_key NOT IN (SELECT row_key FROM cell_requests WHERE kind = 'delete')
 """
+
+CELL_HISTORY_SQL = """
+SELECT row_key, family, qualifier,
+       row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY version DESC, value DESC) AS position, version, value
+FROM (SELECT DISTINCT row_key, family, qualifier, version, value FROM cell_puts)
+"""

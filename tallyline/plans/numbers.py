@@ -62,6 +62,16 @@ def secondary_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     return secondary_sort_job(_numbers(spark, data_dir), run_folder(spark, "secondary_sort")).result
 
 
+def sum_tagged_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per first field; pair files deliver the second field as integers, all others as text."""
+    rows = nb.split_int_fields(_numbers(spark, data_dir)).select(
+        "source_file", F.get("parts", 0).try_cast("bigint").alias("key"), F.get("parts", 1).alias("value")
+    )
+    is_pair = F.col("source_file").contains("/pairs/")
+    integers = rows.filter(is_pair).select("key", F.col("value").try_cast("bigint").alias("value"))
+    return nb.sum_tagged_values(integers, rows.filter(~is_pair).select("key", "value"))
+
+
 def reduce_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """An ordered user reducer per ``a`` group: value count, least, greatest and distinct values."""
-    return group_value_summary(nb.parse_int_fields(_numbers(spark, data_dir), ("a", "b")))
+    return group_value_summary(nb.parse_int_fields(_numbers(spark, data_dir), ("a", "b")), nb.ORIGIN)

@@ -39,3 +39,8 @@ WITH {_PAIRS}
 SELECT a, count(*) AS n_values, min(b) AS min_b, max(b) AS max_b, count(DISTINCT b) AS distinct_b
 FROM pairs GROUP BY a
 """
+
+TAGGED_VALUE_TOTALS_SQL = f"""
+WITH {_PAIRS}
+SELECT a AS key, CAST(sum(b) AS BIGINT) AS total FROM pairs GROUP BY a
+"""

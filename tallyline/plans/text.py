@@ -57,13 +57,12 @@ def word_count_per_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_n_line_splits(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     """Counts whose unit of work is a batch of ``n`` consecutive lines of one file.
 
-    Lines are tagged with their batch, counted per batch (the partial count a
-    batch's task would emit) and the partials merged; the result does not
-    depend on ``n``.
+    Each batch becomes one row of at most ``n`` lines, so a task works on whole
+    batches and counts their words together before the second shuffle.  The
+    result does not depend on ``n``.
     """
-    batches = n_line_batches(_text(spark, data_dir), n)
-    partial = tx.count_tokens(tx.explode_delimited(batches, keep=("source_file", "batch_id")), by=("source_file", "batch_id"))
-    return tx.merge_partial_counts(partial)
+    batches = n_line_batches(_text(spark, data_dir), n).groupBy("source_file", "batch_id").agg(F.collect_list("line").alias("lines"))
+    return tx.word_count_delimited(batches.select(F.explode("lines").alias("line")))
 
 
 def word_count_with_line_counter_job(lines: DataFrame, output: str, term: str = "hello") -> JobResult:
@@ -83,6 +82,10 @@ def count_matching_lines(spark: SparkSession, data_dir: str, terms: Sequence[str
     return tx.count_matching_lines(_text(spark, data_dir), terms)
 
 
+def file_word_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tx.file_word_relevance(_text(spark, data_dir))
+
+
 def _kind(lines: DataFrame, suffix: str) -> DataFrame:
     return lines.filter(F.col("source_file").endswith(suffix))
 

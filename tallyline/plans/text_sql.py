@@ -141,3 +141,13 @@ SELECT source_file, line_no, CAST(floor((line_no - 1) / 2) AS BIGINT) AS batch_i
        regexp_replace(line, '\r$', '') AS line
 FROM text_lines
 """
+
+FILE_WORD_RELEVANCE_SQL = r"""
+WITH words AS (
+  SELECT source_file, unnest(regexp_extract_all(regexp_replace(regexp_replace(line, '\r$', ''), '^\x{FEFF}', ''), '[^ \t\n\r\f,]+')) AS word
+  FROM text_lines),
+counts AS (SELECT source_file, word, count(*) AS n FROM words GROUP BY ALL),
+spread AS (SELECT word, count(*) AS files FROM counts GROUP BY word)
+SELECT source_file, word, n, files, n * ln((SELECT count(DISTINCT source_file) FROM text_lines)::DOUBLE / files) AS relevance
+FROM counts JOIN spread USING (word)
+"""

@@ -133,6 +133,14 @@ def subscriber_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.subscriber_hourly_totals(_log(spark, data_dir))
 
 
+def subscriber_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tr.subscriber_sessions(_log(spark, data_dir))
+
+
+def gateway_p95_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tr.gateway_p95_traffic(_log(spark, data_dir))
+
+
 def host_traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.host_traffic_totals(_log(spark, data_dir))
 

@@ -136,3 +136,51 @@ SELECT source_file, line_no, subscriber, 'up' AS direction, up_packets AS packet
 UNION ALL
 SELECT source_file, line_no, subscriber, 'down', down_packets, down_payload FROM valid
 """
+
+_TIMED_RECORDS = f"""
+parsed AS (SELECT source_file, {_PARTS} AS p FROM access_log),
+timed AS (
+  SELECT source_file, p[2] AS subscriber, TRY_CAST({_TRIM.format('p[1]')} AS BIGINT) AS ms,
+         TRY_CAST(p[7] AS BIGINT) AS up_packets, TRY_CAST(p[8] AS BIGINT) AS down_packets,
+         TRY_CAST(p[9] AS BIGINT) AS up_payload, TRY_CAST(p[10] AS BIGINT) AS down_payload
+  FROM parsed WHERE {_VALID} AND {_TIME_OK})
+"""
+
+
+def _floor_div(x: str, by: int) -> str:
+    return f"(({x}) // {by} - CASE WHEN ({x}) % {by} < 0 THEN 1 ELSE 0 END)"
+
+
+HOURLY_TOTALS_SQL = f"""
+WITH {_TIMED_RECORDS}
+SELECT subscriber, {_floor_div('ms', 3600000)} AS epoch_hour, {_SUMS} FROM timed GROUP BY ALL
+"""
+
+STATUS_COUNTS_SQL = f"""
+WITH parsed AS (SELECT {_PARTS} AS p FROM access_log)
+SELECT p[11] AS status, p[6] AS site_type, count(*) AS n FROM parsed WHERE len(p) >= 11 GROUP BY ALL
+"""
+
+SUBSCRIBER_SESSIONS_SQL = f"""
+WITH {_TIMED_RECORDS},
+marked AS (SELECT *, CASE WHEN ms::HUGEINT - lag(ms) OVER w > 1800000 THEN 1 ELSE 0 END AS starts
+           FROM timed WINDOW w AS (PARTITION BY subscriber ORDER BY ms)),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY subscriber ORDER BY ms RANGE UNBOUNDED PRECEDING) AS session FROM marked)
+SELECT subscriber, min(ms) AS start_ms, max(ms) AS end_ms, count(*) AS records,
+       CAST(sum(up_payload) AS BIGINT) AS up_payload, CAST(sum(down_payload) AS BIGINT) AS down_payload
+FROM numbered GROUP BY subscriber, session
+"""
+
+GATEWAY_CAPACITY_SQL = f"""
+WITH {_TIMED_RECORDS},
+busy AS (SELECT split_part(source_file, '/', 1) AS gateway, {_floor_div('ms', 300000)} AS slot,
+                sum(up_payload::HUGEINT + down_payload) AS bytes FROM timed GROUP BY ALL),
+days AS (SELECT DISTINCT gateway, {_floor_div('slot', 288)} AS day FROM busy),
+slots AS (SELECT gateway, day, day * 288 + i AS slot FROM days, range(288) r(i)),
+ranked AS (SELECT gateway, day, coalesce(bytes, 0) AS bytes,
+                  row_number() OVER (PARTITION BY gateway, day ORDER BY coalesce(bytes, 0) DESC) AS place
+           FROM slots LEFT JOIN busy USING (gateway, slot))
+SELECT gateway, day, CAST(sum(bytes) AS BIGINT) AS total_bytes, CAST(max(bytes) AS BIGINT) AS peak_bytes,
+       CAST(max(bytes) FILTER (place = 15) AS BIGINT) AS p95_bytes
+FROM ranked GROUP BY gateway, day
+"""

@@ -1,5 +1,5 @@
 """Writers: TSV and preformatted lines, custom record formats, compressed
-text, key-routed and rule-partitioned folders, binary records and JDBC."""
+text, key-routed folders, binary records and JDBC."""
 
 from tallyline.sinks.binary import read_binary_records, write_binary_records
 from tallyline.sinks.jdbc import write_jdbc_table
@@ -8,9 +8,7 @@ from tallyline.sinks.text import (
     tsv_line,
     write_custom_records,
     write_lines,
-    write_partitioned_lines,
     write_routed,
-    write_rule_partitioned,
 )
 
 __all__ = [
@@ -21,7 +19,5 @@ __all__ = [
     "write_custom_records",
     "write_jdbc_table",
     "write_lines",
-    "write_partitioned_lines",
     "write_routed",
-    "write_rule_partitioned",
 ]

@@ -4,13 +4,12 @@ All three share one pattern:
 
 * the file source's checkpoint records which files each micro-batch took, so
   every file is processed exactly once and a restart resumes where it stopped;
-* ``foreachBatch`` merges the batch into the last committed snapshot of the
-  stored table and writes the merged table as snapshot ``v=<batch_id>``.  A
-  replayed batch rebuilds the same snapshot from the same predecessor, so
-  replays change nothing;
-* readers take the highest committed snapshot.
+* ``foreachBatch`` writes only the batch's own changes; now and then they are
+  combined into a new base.  A replayed batch writes the same changes into the
+  same folder, so replays change nothing;
+* readers combine the base with the changes since.
 """
 
-from tallyline.streaming.snapshots import SnapshotStore
+from tallyline.streaming.snapshots import ChangeStore
 
-__all__ = ["SnapshotStore"]
+__all__ = ["ChangeStore"]

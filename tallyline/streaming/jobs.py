@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyline.functions.lines import clean_line
-from tallyline.functions.tokens import delimited_tokens
 from tallyline.operators import cells as cl
 from tallyline.operators import traffic as tr
-from tallyline.streaming.snapshots import SnapshotStore
+from tallyline.operators.text import merge_partial_counts, word_count_delimited
+from tallyline.streaming.snapshots import ChangeStore
 
 COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
+# Wide, so that only the final totals have to fit 64 bits.
 TOTALS_SCHEMA = T.StructType(
-    [T.StructField("subscriber", T.StringType())] + [T.StructField(c, T.LongType()) for c in tr.COUNTER_FIELDS]
+    [T.StructField("subscriber", T.StringType())] + [T.StructField(c, T.DecimalType(28, 0)) for c in tr.COUNTER_FIELDS]
 )
 CELL_SCHEMA = T.StructType(
     [
@@ -38,6 +38,18 @@ def _text_stream(spark: SparkSession, input_dir: str, files_per_batch: int) -> D
     )
 
 
+def _counts(spark: SparkSession, state_dir: str) -> ChangeStore:
+    return ChangeStore(spark, f"{state_dir}/counts", COUNT_SCHEMA, merge_partial_counts)
+
+
+def _totals(spark: SparkSession, state_dir: str) -> ChangeStore:
+    return ChangeStore(spark, f"{state_dir}/totals", TOTALS_SCHEMA, tr.wide_totals)
+
+
+def _cells(spark: SparkSession, state_dir: str) -> ChangeStore:
+    return ChangeStore(spark, f"{state_dir}/cells", CELL_SCHEMA, cl.latest_cells)
+
+
 def _run(stream: DataFrame, merge, checkpoint_location: str, available_now: bool, name: str):
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_location).queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -59,16 +71,12 @@ def word_count_stream(
     """Keep ``word TAB``-token counts current as text files land in ``input_dir``.
 
     Returns the streaming query (already finished when ``available_now``).
-    The current counts are ``SnapshotStore(spark, state_dir + "/counts",
-    COUNT_SCHEMA).latest()``.
+    :func:`latest_counts` gives the current counts.
     """
-    store = SnapshotStore(spark, f"{state_dir}/counts", COUNT_SCHEMA)
+    store = _counts(spark, state_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        tokens = batch.select(F.explode(delimited_tokens(clean_line("line"))).alias("word"))
-        delta = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-        merged = store.previous(batch_id).unionByName(delta).groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
-        store.publish(merged, batch_id)
+        store.publish(word_count_delimited(batch), batch_id)
 
     return _run(_text_stream(spark, input_dir, files_per_batch), merge, f"{state_dir}/checkpoint", available_now, "word_count_stream")
 
@@ -82,19 +90,16 @@ def traffic_totals_stream(
 ):
     """Keep per-subscriber totals current as hourly log files land in ``input_dir``.
 
-    Each batch quarantines its invalid lines under ``quarantine/batch=<id>``,
-    adds its totals to the previous snapshot and publishes the result.  Late
-    or out-of-order files only add their own lines, so the final totals do
-    not depend on arrival order.
+    Each batch quarantines its invalid lines under ``quarantine/batch=<id>``
+    and publishes its own totals.  Late or out-of-order files only add their
+    own lines, so the final totals do not depend on arrival order.
     """
-    store = SnapshotStore(spark, f"{state_dir}/totals", TOTALS_SCHEMA)
+    store = _totals(spark, state_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         lines = batch.withColumn("line_no", F.lit(None).cast("bigint"))
         tr.rejected_traffic(lines).write.mode("overwrite").parquet(f"{state_dir}/quarantine/batch={batch_id:012d}")
-        delta = tr.traffic_totals(lines)
-        merged = tr.totals(store.previous(batch_id).unionByName(delta))
-        store.publish(merged, batch_id)
+        store.publish(tr.wide_totals(tr.parse_traffic(lines)), batch_id)
 
     return _run(_text_stream(spark, input_dir, files_per_batch), merge, f"{state_dir}/checkpoint", available_now, "traffic_totals_stream")
 
@@ -112,22 +117,22 @@ def cells_upsert_stream(
     order-free, so batching, arrival order and replays never change the
     final table.
     """
-    store = SnapshotStore(spark, f"{state_dir}/cells", CELL_SCHEMA)
+    store = _cells(spark, state_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.publish(cl.upsert(store.previous(batch_id), batch.select(*cl.CELL_COLUMNS)), batch_id)
+        store.publish(cl.latest_cells(batch), batch_id)
 
     stream = spark.readStream.schema(CELL_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(input_dir)
     return _run(stream, merge, f"{state_dir}/checkpoint", available_now, "cells_upsert_stream")
 
 
 def latest_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    return SnapshotStore(spark, f"{state_dir}/counts", COUNT_SCHEMA).latest()
+    return _counts(spark, state_dir).latest()
 
 
 def latest_totals(spark: SparkSession, state_dir: str) -> DataFrame:
-    return SnapshotStore(spark, f"{state_dir}/totals", TOTALS_SCHEMA).latest()
+    return tr.checked_totals(_totals(spark, state_dir).latest())
 
 
 def latest_cells(spark: SparkSession, state_dir: str) -> DataFrame:
-    return SnapshotStore(spark, f"{state_dir}/cells", CELL_SCHEMA).latest()
+    return _cells(spark, state_dir).latest()

@@ -89,6 +89,43 @@ def test_reduce_groups_with_hot_key(spark):
     assert got == want
 
 
+def test_reduce_groups_merges_many_pieces(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    try:
+        df = spark.range(4000).selectExpr("id % 2 AS a", "id div 8 AS b", "id AS line_no")
+        got = {tuple(r) for r in group_value_summary(df, ["line_no"]).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == {(0, 2000, 0, 499, 500), (1, 2000, 0, 499, 500)}
+
+
+def test_copies_of_one_pair_are_sorted_in_several_tasks(spark):
+    # Made up: one pair holds a third of the rows.
+    lines = spark.range(60_000).selectExpr("'f' AS source_file", "id AS line_no", "if(id % 3 = 0, 7, id) AS a", "if(id % 3 = 0, 7, id) AS b")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r["count"] for r in nb.secondary_sort(lines).groupBy(F.spark_partition_id()).count().collect()]
+        positions = nb.secondary_sort(lines).filter("a = 7").select("position").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(sizes) < 15_000
+    assert sorted(r.position for r in positions) == list(range(1, len(positions) + 1))
+
+
+def test_flat_map_rows_keeps_large_integers_beside_null(spark):
+    df = spark.createDataFrame([(2**53 + 1,), (None,)], "n bigint").coalesce(1)
+    assert {r.text for r in flat_map_rows(df, lambda r: [(str(r["n"]),)], "text string").collect()} == {"9007199254740993", "None"}
+
+
+def test_tagged_values_add_up_and_bad_text_fails(spark):
+    integers = spark.createDataFrame([(1, 5), (2, 2**63 - 1)], "key bigint, value bigint")
+    texts = spark.createDataFrame([(1, "+12"), (1, "007"), (2, "-1")], "key bigint, value string")
+    assert {tuple(r) for r in nb.sum_tagged_values(integers, texts).collect()} == {(1, 24), (2, 2**63 - 2)}
+    for bad in ("1.0", "", None):
+        with pytest.raises(Exception, match="not an integer"):
+            nb.sum_tagged_values(integers, spark.createDataFrame([(1, bad)], "key bigint, value string")).collect()
+
+
 def test_flat_map_rows(spark):
     df = spark.createDataFrame([(1, "a b"), (2, ""), (3, "c")], "id bigint, text string")
     out = flat_map_rows(df, lambda r: [(r["id"], w) for w in r["text"].split()], "id bigint, word string")
