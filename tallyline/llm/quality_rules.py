@@ -39,10 +39,10 @@ RULES = (
     Rule("repeated_lines", "2 * n_dup_lines > n_lines"),
     Rule("shouting", "2 * n_capitals > word_chars"),
 )
-# Each version names the rules that reject a document.
+# Each version names the rules that reject a document.  Length alone never does; ``many_words`` is there to be counted.
 POLICIES = {
     "base": ("few_words", "repeated_words"),
-    "v1": tuple(r.name for r in RULES),
+    "v1": tuple(r.name for r in RULES if r.name != "many_words"),
 }
 
 
