@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline.operators import text as tx
-from tallyline.plans.text import last_token_count_custom_export_job, sink_compressed_job, word_count_binary_export_job
+from tallyline.plans.text import last_token_count_custom_export_job, main, sink_compressed_job, word_count_binary_export_job
 from tallyline.sinks.binary import binary_record, read_binary_records, write_binary_records
 from tallyline.sinks.text import write_custom_records, write_lines
 from tallyline.sources.tables import key_value_lines, n_line_batches
@@ -164,3 +164,14 @@ def test_binary_export_and_compressed_round_trip(spark, scratch):
     back = sink_compressed_job(df, os.path.join(scratch, "gz")).result
     assert sorted(r.line for r in back.collect()) == ["hello\t2", "me\t1", "you\t1"]
     assert all(p.endswith(".gz") for p in glob.glob(os.path.join(scratch, "gz", "part-*")))
+
+
+def test_command_line_reports_failure(spark, tmp_path):
+    """A missing input or argument gives a non-zero exit status; a good run gives 0 and its counts."""
+    run = lambda *args: main([str(a) for a in args])
+    assert run(tmp_path / "only-one") == 2
+    assert run(tmp_path / "missing", tmp_path / "out") == 1
+    (tmp_path / "in.txt").write_text("b a\nb\n")
+    assert run(tmp_path / "in.txt", tmp_path / "out") == 0
+    lines = [line for part in (tmp_path / "out").glob("part-*") for line in part.read_text().splitlines()]
+    assert sorted(lines) == ["a\t1", "b\t2"]
