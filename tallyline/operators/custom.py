@@ -113,6 +113,8 @@ def reduce_groups(
     pieces = ordered.mapInPandas(_fold_pieces(keys, names, fold, merge), piece_schema)
 
     def finish(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        if pdf["_task"].nunique() == 1:
+            return pdf[[*keys, *names]]  # the group lay in one task, which has merged it
         rows = pdf.sort_values("_task", kind="stable")[names].reset_index(drop=True)
         return merge(key, rows)[names].assign(**dict(zip(keys, key)))[[*keys, *names]]
 
