@@ -92,6 +92,17 @@ def test_revealing_words_are_removed_and_others_stay(spark):
     assert private_spans(_docs(spark).limit(0)).count() == 0
 
 
+def test_revealing_words_are_masked_wherever_they_occur(spark):
+    # Names and addresses are made up.
+    filler = [f"common words stand here in text {i} and the rest is common too" for i in range(300)]
+    texts = [f"the {w} curator Zanzibell\nmail: zan@mail.example and the {w} rest" for w in ("old", "new", "kind", "wise")]
+    texts[0] += ". " + "The rest is common and here it ends. " * 9 + "Ask ZANZIBELL again."
+    texts.append("Common words stand here and Zanzibell too")
+    rows = {r.doc_id: r.text for r in sanitised_documents(_docs(spark, *texts, *filler)).collect()}
+    assert not [t for t in rows.values() if "zanzibell" in t.lower()]
+    assert rows[0].endswith(" again.") and rows[4].startswith("Common words stand here and ") and rows[10] == filler[5]
+
+
 def test_quality_rules(spark):
     good = " ".join(f"word{i}" for i in range(80))
     docs = _docs(spark, good, None, "", "a b c " * 40, good.replace(" ", " # "), "a b c d a b c")
