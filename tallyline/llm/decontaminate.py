@@ -3,9 +3,12 @@
 Documents are cut into overlapping windows about as long as the items.  A
 SimHash of each window's words is looked up in a multi-index: fingerprints are
 split into ``radius + 1`` blocks, and two fingerprints at most ``radius`` bits
-apart agree on at least one block, so none within the radius is missed.  Each
-hit is then aligned with its item and verified by the exact weighted overlap
-of their word shingles.
+apart agree on at least one block, so none within the radius is missed.  An
+edit in the middle of an item lies in all its windows and can move them beyond
+the radius.  So each item's rarest shingles are looked up too: as many that a
+passage without any of them cannot reach the threshold.  Each hit is then
+aligned with its item and verified by the exact weighted overlap of their word
+shingles.
 """
 
 from __future__ import annotations
@@ -104,12 +107,32 @@ class Item:
     shingles: frozenset[int]
 
 
+class ShingleIndex:
+    """Places of chosen shingles of one length in the items."""
+
+    def __init__(self, hashes: np.ndarray, items: np.ndarray, offsets: np.ndarray):
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.items, self.offsets = hashes[order], items[order], offsets[order]
+        # Most shingles of a document are ruled out by their last bits.
+        self.mask = np.uint64((1 << max(16, 4 + len(hashes).bit_length())) - 1)
+        self.some = np.zeros(int(self.mask) + 1, bool)
+        self.some[hashes & self.mask] = True
+
+    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs ``(query, place)`` of equal shingles."""
+        q = np.flatnonzero(self.some[queries & self.mask])
+        low, high = (np.searchsorted(self.hashes, queries[q], side) for side in ("left", "right"))
+        sizes = high - low
+        return np.repeat(q, sizes), np.arange(sizes.sum()) + np.repeat(low - (np.cumsum(sizes) - sizes), sizes)
+
+
 class Benchmark:
-    """Items, their weighted shingles and the multi-indexes of their windows."""
+    """Items, their weighted shingles, the multi-indexes of their windows and the index of their rarest shingles."""
 
-    def __init__(self, rows: list, radius: int):
+    def __init__(self, rows: list, radius: int, threshold: float):
         words = plain_words(pa.array([r.text for r in rows], pa.string()))
         by_size: dict[int, list] = {}
+        texts: list[np.ndarray] = []
         self.items: list[Item] = []
         for row, a, b in zip(rows, words.first[:-1], words.first[1:]):
             if a == b:
@@ -118,6 +141,7 @@ class Benchmark:
             size = window_size(len(own))
             starts = np.arange(len(own) - size + 1)
             by_size.setdefault(size, []).append((len(self.items), starts, Votes(own, size).simhashes(starts, size)))
+            texts.append(own)
             self.items.append(Item(row.item_id, len(own), shingles(own, len(own))))
         used = Counter(s for item in self.items for s in item.shingles)
         self.weights = {s: math.log1p(len(self.items) / n) for s, n in used.items()}
@@ -127,6 +151,29 @@ class Benchmark:
             which = np.concatenate([np.full(len(s), i) for i, s, _ in parts])
             index = MultiIndex(np.concatenate([p for *_, p in parts]), radius)
             self.indexes[size] = (index, which, np.concatenate([s for _, s, _ in parts]))
+        by_length: dict[int, list] = {}
+        for i, own in enumerate(texts):
+            n = min(SHINGLE, len(own))
+            by_length.setdefault(n, []).extend((s, i, at) for s, at in self.telling(own, n, threshold))
+        self.shingles = {
+            n: ShingleIndex(np.array([s for s, *_ in found], np.uint64), *(np.array([f[k] for f in found], np.int64) for k in (1, 2)))
+            for n, found in by_length.items()
+        }
+
+    def telling(self, own: np.ndarray, n: int, threshold: float) -> list[tuple[int, int]]:
+        """``(shingle, place)`` of an item's rarest shingles; the others weigh less than ``threshold`` of the item."""
+        at = np.arange(len(own) - n + 1)
+        places: dict[int, list[int]] = {}
+        for s, i in zip(range_hashes(own, at, at + n).tolist(), at.tolist()):
+            places.setdefault(s, []).append(i)
+        left = sum(self.weights[s] for s in places)
+        least, out = threshold * left * (1 - 1e-9), []
+        for s in sorted(places, key=lambda s: (-self.weights[s], s)):
+            if left < least:
+                break
+            left -= self.weights[s]
+            out += [(s, i) for i in places[s]]
+        return out
 
     def similarity(self, item: Item, own: np.ndarray) -> float:
         """Weighted Jaccard similarity; shingles that many items share weigh less."""
@@ -159,7 +206,14 @@ def _matches(words: Words, bench: Benchmark, threshold: float) -> dict[tuple[int
 
 
 def _candidates(words: Words, bench: Benchmark):
-    """``(row, item, start)`` of every window with a fingerprint near one of an item, aligned with the item."""
+    """``(row, item, start)`` of every window or shingle that is like one of an item, aligned with the item."""
+    for n, index in bench.shingles.items():
+        for a in range(0, len(words.hashes) - n + 1, _SLICE):
+            at = np.arange(a, min(a + _SLICE, len(words.hashes) - n + 1))
+            q, p = index.search(range_hashes(words.hashes, at, at + n))
+            row = np.searchsorted(words.first, at[q], "right") - 1
+            inside = at[q] + n <= words.first[row + 1]
+            yield from zip(*(x[inside].tolist() for x in (row, index.items[p], at[q] - index.offsets[p])))
     sizes, largest = np.diff(words.first), max(bench.indexes, default=0)
     grids = {}
     for size in bench.indexes:
@@ -191,7 +245,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
 
     def one_pass(i: int) -> DataFrame:
         # At most about PASS_CHARS of items reach the driver and each task at once.
-        bench = Benchmark(dealt.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).collect(), radius)
+        bench = Benchmark(dealt.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).collect(), radius, threshold)
 
         def run(batches):
             for batch in batches:

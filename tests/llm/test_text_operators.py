@@ -140,3 +140,13 @@ def test_benchmark_items_are_found_where_they_stand(spark):
     got = {(r.doc_id, r.item_id): r.start for r in benchmark_matches(docs, items).collect()}
     assert set(got) == {(0, 7), (2, 7)} and got[0, 7] == 200
     assert benchmark_matches(docs, items.filter(F.lit(False))).count() == 0
+
+
+def test_benchmark_items_with_an_edit_in_the_middle_are_found(spark):
+    items = [[f"q{i}x{j}" for j in range(49 + i % 30)] for i in range(150)]
+    around = " ".join(f"w{i}" for i in range(50))
+    edited = [" ".join([*words[: len(words) // 2], "other", *words[len(words) // 2 + 1 :]]) for words in items]
+    docs = _docs(spark, *(f"{around} {text} {around}" for text in edited))
+    table = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.start) for r in benchmark_matches(docs, table).collect()}
+    assert got == {(i, i, 50) for i in range(150)}
