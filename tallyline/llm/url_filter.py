@@ -11,23 +11,69 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from unicodedata import combining, normalize
 from urllib.parse import unquote_plus
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Terms that mark an address as unwanted on their own.
-STRICT_TERMS = (
-    "bestiality", "bukkake", "camgirl", "camgirls", "camsex", "creampie", "cumshot", "deepthroat", "gangbang", "hardcoresex",
-    "hentai", "hotporn", "milf", "porn", "porno", "pornhub", "pornos", "pornstar", "pornstars", "pornotube", "sexcam", "sexcams",
-    "sexshop", "sextube", "sexvideo", "sexvideos", "shemale", "shemales", "threesome", "upskirt", "xhamster", "xnxx", "xvideos", "xxx",
+
+def _spellings(*phrases: str) -> tuple[str, ...]:
+    """Each phrase as addresses write it: with any separator or none, with and without accents."""
+    plain = {"".join(c for c in normalize("NFD", p) if not combining(c)) for p in phrases}
+    return tuple(sorted({p.replace(" ", mark) for p in plain.union(phrases) for mark in (" ", "-", "_", ".", "")}))
+
+
+def _side_by_side(topics: str, lures: str) -> tuple[str, ...]:
+    """Every topic with every lure before or after it; each alone is harmless."""
+    pairs = [(t, lure) for t in topics.split() for lure in lures.split()]
+    return _spellings(*(f"{a} {b}" for a, b in pairs), *(f"{b} {a}" for a, b in pairs))
+
+
+# Terms that mark an address as unwanted on their own, in English, French, German and Spanish.
+STRICT_ADULT = _spellings(
+    *"""bestiality blowjob blowjobs bukkake camgirl camgirls camsex creampie creampies cumshot cumshots deepthroat gangbang
+    gangbangs handjob handjobs hardcoresex hentai hotporn livesex milf milfs porn porno pornhub pornos pornstar pornstars pornotube
+    sexcam sexcams sexchat sexshop sextape sextapes sextube sexvideo sexvideos shemale shemales threesome threesomes upskirt
+    xhamster xnxx xvideos xxx
+    pornographique pornographiques salope salopes nichons partouze partouzes
+    ficken fickfilme hausfrauensex nutten pornofilm pornofilme sexfilm sexfilme sexkontakte telefonsex titten
+    follando folladas mamadas pornografico putas tetonas""".split(),
+    *("adult chat", "adult content", "adult dating", "adult film", "adult films", "adult movie", "adult movies", "adult video"),
+    *("adult videos", "adults only", "x rated", "film x", "films x", "vidéo x", "vidéos x", "plan cul", "películas x", "videos x"),
+)
+STRICT_GAMBLING = _side_by_side(
+    """baccarat bet bets betting bingo blackjack bookmaker bookmakers casino casinos gamble gambling jackpot jackpots poker roulette
+    slots sportsbook sportsbooks glücksspiel gluecksspiel sportwetten spielautomaten wetten apuesta apuestas ruleta tragamonedas
+    tragaperras""",
+    """bonus bonuses cash free jackpot money online win winner winners winning wins argent gagner gagnant gratuit gratuits
+    echtgeld gewinn gewinne gewinnen kostenlos dinero ganar gratis""",
+) + _spellings("machine à sous", "machines à sous", "paris sportifs", "jeux d'argent", "jeux d argent", "casino en ligne", "casino en línea")
+STRICT_PHARMACY = _side_by_side(
+    """cialis kamagra levitra meds phentermine pill pills sildenafil tadalafil tramadol valium viagra xanax pilule pilules potenzmittel
+    pastillas""",
+    """buy cheap cheapest discount discounted generic order acheter billig billige bestellen kaufen rezeptfrei barata baratas barato
+    comprar""",
+) + _spellings("diet pills", "weight loss pills", "no prescription", "without prescription", "sans ordonnance", "ohne rezept", "sin receta")
+STRICT_SPAM = _spellings(
+    *("buy backlinks", "buy followers", "buy likes", "earn money fast", "fake id", "fake ids", "free gift card", "free gift cards"),
+    *("free iphone", "get rich quick", "keygen", "keygens", "make money fast", "payday loan", "payday loans", "replica watches", "warez"),
+    *("acheter des followers", "argent facile", "argent rapide", "devenir riche", "montres répliques"),
+    *("follower kaufen", "kredit ohne schufa", "schnell geld verdienen", "schnell reich werden"),
+    *("comprar seguidores", "dinero fácil", "dinero rápido", "hazte rico", "réplicas de relojes"),
 )
+STRICT_TERMS = STRICT_ADULT + STRICT_GAMBLING + STRICT_PHARMACY + STRICT_SPAM
 # Terms that also occur on harmless pages.
-SOFT_TERMS = (
-    "adult", "amateur", "anal", "ass", "babe", "babes", "bdsm", "bet", "betting", "bikini", "boobs", "cam", "cams", "casino",
-    "dating", "erotic", "erotica", "escort", "escorts", "fetish", "gambling", "girls", "hot", "jackpot", "lesbian", "lingerie",
-    "mature", "naked", "nude", "nudes", "poker", "roulette", "sex", "sexy", "slots", "strip", "teen", "teens", "viagra", "webcam",
+SOFT_TERMS = _spellings(
+    *"""adult adults amateur amateurs anal ass babe babes bdsm bikini boobs cam cams dating erotic erotica escort escorts fetish
+    fetishes girls hot lesbian lesbians lingerie mature naked nude nudes orgy sex sexy strip stripper strippers teen teens webcam webcams
+    coquine coquines érotique érotiques libertin libertine nue nues sexe
+    bordell erotik erotisch geil geile nackt nackte sexuell
+    culo culos desnuda desnudas erótico maduras prostitutas sexo tetas""".split(),
+    *"""bet bets betting blackjack bookmaker bookmakers casino casinos gamble gambling jackpot jackpots poker roulette slots sportsbook
+    glücksspiel gluecksspiel sportwetten spielautomaten wetten apuestas ruleta tragamonedas tragaperras""".split(),
+    *"cialis kamagra levitra pills potenzmittel viagra xanax".split(),
 )
 SOFT_LIMIT = 2
 

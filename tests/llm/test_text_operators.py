@@ -13,7 +13,7 @@ from tallyline.llm.packing import first_fit_decreasing, pack, token_pieces
 from tallyline.llm.private_data import find_values, private_spans, sanitised_documents
 from tallyline.llm.quality_rules import ablations, ledger, passing_documents
 from tallyline.llm.token_sections import allocate, tokens_per_section
-from tallyline.llm.url_filter import judge_urls
+from tallyline.llm.url_filter import RULES, judge_urls
 
 DOCS = "doc_id long, text string, label string, hash int"
 
@@ -120,6 +120,21 @@ def test_urls(spark):
     assert [r.verdict for r in judge_urls(pages).orderBy("page_id").collect()] == list(urls.values())
 
 
+# The addresses are made up.
+UNWANTED = """casino-win.test free-bets.test cheap-pills.test/buy freebets.test a.test/machines-%C3%A0-sous a.test/machines_a_sous
+a.test/sportwetten-bonus a.test/apuestas+gratis viagra-kaufen.test a.test/dinero-facil a.test/payday-loans a.test/sexkontakte
+a.test/poker/and/roulette a.test/films-x a.test/sexo-desnudas""".split()
+HARMLESS = """essex.test/adult-education cheap-flights.test free-online-course.test a.test/girls-win-science-prize a.test/alphabets-free
+a.test/supermarche-casino a.test/windows-pillow online-apotheke.test a.test/paris-sport a.test/buy-tablets a.test/sussex-teens
+a.test/contraceptive-pills a.test/gewinn-und-verlust a.test/comprar-casa a.test/better-money""".split()
+
+
+def test_vocabulary_tells_unwanted_from_harmless_addresses(spark):
+    pages = spark.createDataFrame([(i, f"https://{u}") for i, u in enumerate(UNWANTED + HARMLESS)], "page_id long, url string")
+    blocked = {r.page_id for r in judge_urls(pages, rules=RULES[1:2]).collect() if r.verdict == "block"}
+    assert [u for i, u in enumerate(UNWANTED + HARMLESS) if i in blocked] == UNWANTED
+
+
 def test_multi_index_finds_all_within_the_radius():
     r = np.random.default_rng(2)
     prints = r.integers(0, 1 << 63, 300, dtype=np.uint64)
