@@ -152,11 +152,18 @@ def first_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return bins, offsets
 
 
+def most_pieces(docs: DataFrame, capacity: int) -> int:
+    """Upper bound on the pieces of all documents, as no text has more tokens than bytes."""
+    pieces = 1 + F.floor(F.coalesce(F.octet_length("text"), F.lit(0)) / capacity)
+    return docs.agg(F.sum(pieces)).first()[0] or 0
+
+
 def pack(pieces: DataFrame, count: int, capacity: int = 4096, pieces_per_group: int = PIECES_PER_GROUP) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id``, ``start`` and ``length`` (at most ``capacity``).
 
-    ``count`` is the rough number of pieces and only sizes the groups; the
-    number of documents will do.  Other columns are carried along.  Offsets inside a sequence have no gaps.
+    ``count`` is the number of pieces or a bound on it (:func:`most_pieces`); it
+    only sizes the groups, each of which one task packs in memory.  Other
+    columns are carried along.  Offsets inside a sequence have no gaps.
     Groups depend on ``doc_id`` and ``start`` alone, and ties go by them, so a
     repeated task packs alike.  An empty table gives an empty result.
     """

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyline.llm.byte_passages import earlier_byte_passages
 from tallyline.llm.decontaminate import benchmark_matches
 from tallyline.llm.katz import katz_scores
-from tallyline.llm.packing import pack, token_pieces
+from tallyline.llm.packing import most_pieces, pack, token_pieces
 from tallyline.llm.private_data import KINDS, private_spans
 from tallyline.llm.quality_rules import ledger, passes
 from tallyline.llm.similarity_join import linked_documents
@@ -73,7 +73,7 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _table(spark, sf_dir, "documents")
     pieces = token_pieces(docs, tokenizer_file("word_bpe_49k.json"), END_ID, SEQUENCE)
     pieces = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack(pieces, docs.count(), SEQUENCE)
+    return pack(pieces, most_pieces(docs, SEQUENCE), SEQUENCE)
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

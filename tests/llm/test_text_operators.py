@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline.llm.decontaminate import MultiIndex, benchmark_matches
-from tallyline.llm.packing import first_fit_decreasing, pack, token_pieces
+from tallyline.llm.packing import first_fit_decreasing, most_pieces, pack, token_pieces
 from tallyline.llm.private_data import find_values, private_spans, sanitised_documents
 from tallyline.llm.quality_rules import ablations, ledger, passing_documents
 from tallyline.llm.token_sections import allocate, tokens_per_section
@@ -55,6 +55,15 @@ def test_pieces_hold_every_token_once(spark):
     assert pack(pieces.limit(0), 0, 64).count() == 0
 
 
+def test_long_documents_are_dealt_over_several_groups(spark):
+    docs = _docs(spark, "word " * 3000, None, "é")
+    pieces = token_pieces(docs, _file("word_bpe_49k.json"), 2, 64)
+    most = most_pieces(docs, 64)
+    groups = {r.n for r in pack(pieces, most, 64, 20).groupBy(F.shiftright("sequence_id", 32)).agg(F.count("*").alias("n")).collect()}
+    assert pieces.count() <= most and len(groups) > 1 and max(groups) <= 30
+    assert most_pieces(docs.limit(0), 64) == 0
+
+
 def test_crossing_tokens_follow_the_rule():
     ends, bounds = np.array([3, 8, 10]), np.array([4, 9])
     assert [allocate(ends, bounds, r)[0].tolist() for r in ("start", "end", "largest")] == [[0, 0, 1], [0, 1, 2], [0, 1, 1]]
