@@ -54,9 +54,9 @@ def byte_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Katz bigram score of every document, learning from all but one hash class in seven."""
+    """Katz trigram score of every document, learning from all but one hash class in seven."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
-    r = katz_scores(_table(spark, sf_dir, "documents"), learn=~held_out, order=2)
+    r = katz_scores(_table(spark, sf_dir, "documents"), learn=~held_out, order=3)
     return r.select(
         "doc_id",
         (~F.col("learned")).alias("held_out"),

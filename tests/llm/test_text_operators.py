@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline.llm.decontaminate import MultiIndex, benchmark_matches
+from tallyline.llm.katz import katz_scores
 from tallyline.llm.packing import first_fit_decreasing, most_pieces, pack, token_pieces
 from tallyline.llm.private_data import find_values, private_spans, sanitised_documents
 from tallyline.llm.quality_rules import ablations, ledger, passing_documents
+from tallyline.llm.queries import language_model_scores
 from tallyline.llm.token_sections import allocate, tokens_per_section
 from tallyline.llm.url_filter import RULES, judge_urls
 
@@ -112,6 +114,16 @@ def test_revealing_words_are_masked_wherever_they_occur(spark):
     assert rows[0].endswith(" again.") and rows[4].startswith("Common words stand here and ") and rows[10] == filler[5]
 
 
+def test_language_model_judges_words_by_two_before_them(spark, scratch):
+    texts = ["a b c d", "x b e d", "a b c e", "x b e c", "a b e"] * 8
+    docs = _docs(spark, *texts)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scores = lambda order: {r.doc_id: r.score for r in katz_scores(docs, learn=~held_out, order=order).collect()}
+    got = {r.doc_id: r.score for r in language_model_scores(spark, scratch).collect()}
+    assert got == pytest.approx(scores(3)) and got != pytest.approx(scores(2))
+
+
 def test_quality_rules(spark):
     good = " ".join(f"word{i}" for i in range(80))
     docs = _docs(spark, good, None, "", "a b c " * 40, good.replace(" ", " # "), "a b c d a b c")
