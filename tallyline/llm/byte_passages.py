@@ -1,17 +1,17 @@
 """Removes byte passages that already occurred earlier in the corpus.
 
-The suffixes of all documents are put in order only as deep as the threshold
-length, most significant digit first, and each pass keeps only the suffixes
-whose group is still undecided:
+The suffixes of all documents are grouped, not sorted, by their first bytes up
+to the threshold length.  Each pass keeps only the suffixes whose group is
+still undecided:
 
-1. The leading digit is a ``GRAM``-byte string.  Neighbouring suffixes share
-   one: the smallest fingerprint among the grams inside their first ``length``
+1. Suffixes are first grouped by a ``GRAM``-byte string inside them, which
+   neighbours share: the smallest fingerprint among the grams inside their first ``length``
    bytes.  Equal passages choose the same gram, so a gram that occurs once
    rules out every suffix it stands for.
-2. The next digit is the whole stretch of text that such a run of suffixes
+2. Next they are grouped by the whole stretch of text that such a run of suffixes
    covers.  In a group of equal stretches all but the earliest are repeats,
    and a gram with one stretch is finished.
-3. Only where stretches differ are single suffixes ordered through
+3. Only where stretches differ are single suffixes compared by
    ``length`` bytes; the groups that remain equal are exactly the repeats.
 
 Passes exchange fingerprints of 64 bits, never text.
