@@ -14,10 +14,10 @@ sorted by row key so range scans read few files and row groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.ordering import number_in_order
+from tallyline.operators.ordering import number_in_groups, number_in_order
 from tallyline.operators.traffic import rejected_time, row_key, timed_records
 
 CELL_KEY = ("row_key", "family", "qualifier")
@@ -119,7 +119,8 @@ def version_history(puts: DataFrame) -> DataFrame:
     Exact repeats count once; equal versions are ordered by greatest value in
     UTF-8 byte order, so position 1 is the current cell.
     """
-    newest = Window.partitionBy("row_key", "family", "qualifier").orderBy(F.desc("version"), F.desc("value"))
     rows = puts.select("row_key", "family", "qualifier", "version", "value").distinct()
-    position = F.row_number().over(newest).cast("bigint").alias("position")
-    return rows.select("row_key", "family", "qualifier", position, "version", "value")
+    # As text, NULL keys and versions pass the numbering unchanged.
+    rows = rows.withColumns({"_cell": F.to_json(F.struct(*CELL_KEY)), "version": F.col("version").cast("string")})
+    numbered = number_in_groups(rows, ["_cell"], [F.desc(F.col("version").cast("bigint")), F.desc("value")])
+    return numbered.select(*CELL_KEY, "position", F.col("version").cast("bigint").alias("version"), "value")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tallyline.operators import traffic as tr
 from tallyline.operators.cells import version_history
 from tallyline.operators.text import file_word_relevance
@@ -60,3 +62,15 @@ def test_words_of_every_file_have_no_relevance(spark):
     got = {(r.source_file, r.word): (r.n, r.files, round(r.relevance, 6)) for r in file_word_relevance(spark.createDataFrame(rows[:2], LINES)).collect()}
     assert got == {("a", "the"): (2, 2, 0.0), ("a", "cat"): (1, 1, 0.693147), ("b", "the"): (1, 2, 0.0)}
     assert file_word_relevance(spark.createDataFrame(rows, LINES)).filter("relevance = 0").count() == 0
+
+
+def test_versions_of_one_busy_cell_are_numbered_in_several_tasks(spark):
+    puts = spark.range(20_000).selectExpr("'r' AS row_key", "'f' AS family", "string(NULL) AS qualifier", "'v' AS value", "id AS version")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = version_history(puts).select("position", "version", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len({r.task for r in rows}) > 1
+    assert sorted((r.position, r.version) for r in rows) == [(i + 1, 19_999 - i) for i in range(20_000)]
