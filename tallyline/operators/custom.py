@@ -6,7 +6,7 @@
   order, without ever holding a whole group: the input is range-sorted on
   ``keys + order`` (a hot group spans several tasks), every task folds each
   Arrow batch's piece of a group at once and merges the folded rows as it goes,
-  and a second step merges what the tasks of a group left.
+  and a second step merges what several tasks left of one group.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyline.operators.ordering import with_spread
+from tallyline.session import checkpoint
 
 # Folded pieces of one group that a task holds before it merges them.
 HELD_PIECES = 64
@@ -54,13 +55,13 @@ def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema:
 def _fold_pieces(keys: list[str], names: list[str], fold, merge):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task = TaskContext.get().partitionId()
-        current, held = None, []
+        current, held, at_edge = None, [], True
 
         def merged() -> pd.DataFrame:
             return held[0] if len(held) == 1 else merge(current, pd.concat(held, ignore_index=True))[names]
 
-        def finished() -> pd.DataFrame:
-            return merged().assign(**dict(zip(keys, current)), _task=task)
+        def finished(at_edge: bool) -> pd.DataFrame:
+            return merged().assign(**dict(zip(keys, current)), _task=task, _at_edge=at_edge)
 
         for pdf in batches:
             done = []
@@ -68,7 +69,8 @@ def _fold_pieces(keys: list[str], names: list[str], fold, merge):
             for key, piece in pdf.groupby(keys, sort=False, dropna=False):
                 if key != current:
                     if held:
-                        done.append(finished())
+                        done.append(finished(at_edge))
+                        at_edge = False
                     current, held = key, []
                 held.append(fold(key, piece.reset_index(drop=True))[names])
                 if len(held) == HELD_PIECES:
@@ -76,7 +78,7 @@ def _fold_pieces(keys: list[str], names: list[str], fold, merge):
             if done:
                 yield pd.concat(done, ignore_index=True)
         if held:
-            yield finished()
+            yield finished(True)
 
     return run
 
@@ -109,29 +111,29 @@ def reduce_groups(
         ordered = df.orderBy(*keys, *order_by, "_spread").drop("_spread")
     else:
         ordered = df.orderBy(*keys, *order_by)
-    piece_schema = T.StructType([*out.fields, *key_fields, T.StructField("_task", T.LongType())])
-    pieces = ordered.mapInPandas(_fold_pieces(keys, names, fold, merge), piece_schema)
+    marks = [T.StructField("_task", T.LongType()), T.StructField("_at_edge", T.BooleanType())]
+    pieces = checkpoint(ordered.mapInPandas(_fold_pieces(keys, names, fold, merge), T.StructType([*out.fields, *key_fields, *marks])))
 
     def finish(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        if pdf["_task"].nunique() == 1:
-            return pdf[[*keys, *names]]  # the group lay in one task, which has merged it
         rows = pdf.sort_values("_task", kind="stable")[names].reset_index(drop=True)
         return merge(key, rows)[names].assign(**dict(zip(keys, key)))[[*keys, *names]]
 
-    return pieces.groupBy(*keys).applyInPandas(finish, T.StructType([*key_fields, *out.fields]))
+    # Only the first and the last group of a task can go on in another one.
+    across = pieces.filter("_at_edge").groupBy(*keys).applyInPandas(finish, T.StructType([*key_fields, *out.fields]))
+    return pieces.filter("NOT _at_edge").select(*keys, *names).unionByName(across)
 
 
 # An ordered reducer: per group of (a, b) pairs in b order, the number of
 # values, the first and last value and the number of runs of equal values.
 def fold_value_runs(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    b = rows["b"]
-    runs = int((b != b.shift()).sum())
-    return pd.DataFrame({"n_values": [len(b)], "min_b": [b.iloc[0]], "max_b": [b.iloc[-1]], "distinct_b": [runs]})
+    b = rows["b"].to_numpy()
+    runs = 1 + int((b[1:] != b[:-1]).sum())
+    return pd.DataFrame({"n_values": [len(b)], "min_b": [b[0]], "max_b": [b[-1]], "distinct_b": [runs]})
 
 
 def merge_value_runs(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
     # A run that goes on in the next piece was counted in both.
-    cut_runs = int((pieces["max_b"].shift() == pieces["min_b"]).sum())
+    cut_runs = int((pieces["max_b"].to_numpy()[:-1] == pieces["min_b"].to_numpy()[1:]).sum())
     return pd.DataFrame(
         {
             "n_values": [int(pieces["n_values"].sum())],

@@ -23,7 +23,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,23 +71,31 @@ def number_in_order(df: DataFrame, order: Sequence[Column | str], name: str = "p
     return out.drop("_rid", "_pid", "_local", "_base")
 
 
+def _differs(column: pa.Array, before: pa.Array) -> np.ndarray:
+    """Where two columns hold different values; NULLs are equal to each other only."""
+    both = pc.and_(column.is_null(), before.is_null())
+    return pc.if_else(both, False, pc.fill_null(pc.not_equal(column, before), True)).to_numpy(zero_copy_only=False)
+
+
 def _rank_runs(groups: Sequence[str]):
-    def rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_key = None
-        carry = 0
-        for pdf in batches:
-            if pdf.empty:
+    keys = ["_pid", *groups]
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, carry = None, 0
+        for batch in batches:
+            n = batch.num_rows
+            if not n:
                 continue
-            keys = pdf[["_pid", *groups]]
-            changed = (keys != keys.shift()).any(axis=1)
-            run = changed.cumsum()
-            grank = pdf.groupby(run).cumcount().astype("int64")
-            first_key = tuple(keys.iloc[0])
-            if last_key is not None and first_key == last_key:
-                grank = grank + (run == 1) * carry
-            last_key = tuple(keys.iloc[-1])
-            carry = int(grank.iloc[-1]) + 1
-            yield pdf.assign(_grank=grank)
+            # Arrow columns keep every digit of a 64-bit integer.
+            new = np.zeros(n, bool)
+            for name in keys:
+                column = batch.column(name)
+                new |= _differs(column, pa.concat_arrays([column[:1] if last is None else last.column(name), column[: n - 1]]))
+            new[0] |= last is None
+            at = np.arange(n)
+            ranks = at - np.maximum.accumulate(np.where(new, at, -carry))
+            last, carry = batch.slice(n - 1), int(ranks[-1]) + 1
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ranks, pa.int64())], names=[*batch.schema.names, "_grank"])
 
     return rank
 
@@ -104,8 +114,8 @@ def number_in_groups(
     """
     s = _sorted_with_ids(df, [F.col(g) for g in groups] + [_as_col(o) for o in order])
     schema = T.StructType(s.schema.fields + [T.StructField("_grank", T.LongType())])
-    ranked = s.mapInPandas(_rank_runs(list(groups)), schema)
-    ranked = checkpoint(ranked)
+    # The sorted rows are stored, so ranking them once more costs less than storing them again.
+    ranked = s.mapInArrow(_rank_runs(list(groups)), schema)
 
     key = F.struct(*[F.col(g) for g in groups])
     per_part = ranked.groupBy("_pid").agg(

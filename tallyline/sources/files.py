@@ -54,13 +54,18 @@ def _reader(spark: SparkSession):
     return spark.read.option("recursiveFileLookup", "true")
 
 
+def _lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    # By default the reader would also end lines at a lone CR.
+    return _reader(spark).option("lineSep", "\n").text(_paths(paths))
+
+
 def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One row per line (``line``) of the given files or folders.
 
-    Blank lines are kept; LF, CRLF and lone CR endings are understood and a
+    Blank lines are kept; LF and CRLF end a line, a CR inside it does not.  A
     leading byte-order mark is dropped.  A missing path raises.
     """
-    return _reader(spark).text(_paths(paths)).select(strip_bom(F.col("value")).alias("line"))
+    return _lines(spark, paths).select(strip_bom(strip_cr("value")).alias("line"))
 
 
 def read_tagged_lines(spark: SparkSession, paths: str | Sequence[str], root: str | None = None) -> DataFrame:
@@ -70,8 +75,7 @@ def read_tagged_lines(spark: SparkSession, paths: str | Sequence[str], root: str
     path.  The label is Spark's per-file metadata column, so tagging costs no
     extra pass.
     """
-    df = _reader(spark).option("lineSep", "\n").text(_paths(paths))  # a CR inside a line does not end it
-    return df.select(
+    return _lines(spark, paths).select(
         _relative(F.col("_metadata.file_path"), root).alias("source_file"),
         strip_bom(strip_cr("value")).alias("line"),
     )
@@ -123,7 +127,7 @@ def read_numbered_lines(spark: SparkSession, paths: str | Sequence[str], root: s
     BOM removed.  The lines themselves are never shuffled: only the one-row
     per split summary is aggregated and broadcast.
     """
-    raw = _reader(spark).option("lineSep", "\n").text(_paths(paths)).select(
+    raw = _lines(spark, paths).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("_metadata.file_size").alias("file_size"),

@@ -8,6 +8,8 @@ import pytest
 
 from tallyline.functions.timefmt import utc_compact_time
 from tallyline.operators import traffic as tr
+from tallyline.operators.custom import group_value_summary
+from tallyline.operators.numbers import secondary_sort
 from tallyline.plans import text as text_plans
 from tallyline.plans import traffic as traffic_plans
 from tallyline.sources.files import read_tagged_lines
@@ -84,3 +86,29 @@ def test_bucket_files_are_in_position_order(spark, scratch):
     for path in glob.glob(f"{scratch}/out/bucket=*/*.parquet"):
         positions = [r.position for r in spark.read.parquet(path).coalesce(1).collect()]
         assert positions == sorted(positions)
+
+
+def test_a_carriage_return_inside_a_line_keeps_the_mark_after_it(spark, scratch):
+    with open(f"{scratch}/in.txt", "wb") as f:
+        f.write("a\r﻿b\r\n﻿c\n".encode())
+    counts = text_plans.word_count_cli_job(spark, [f"{scratch}/in.txt"], f"{scratch}/out").result
+    assert {r.word: r.n for r in counts.collect()} == {"a": 1, "﻿b": 1, "c": 1}
+
+
+# Neighbours above 2^53 that are equal as floating-point numbers.
+CLOSE = (2**53, 2**53 + 1, 2**63 - 2, 2**63 - 1, -(2**63), -(2**63) + 1)
+
+
+@pytest.mark.parametrize("batch", [1, 3, 10_000])
+def test_close_integers_are_told_apart_in_groups(spark, batch):
+    pairs = spark.createDataFrame([("f", i, a, b) for a in CLOSE for b in CLOSE for i in range(2)], "source_file string, line_no long, a long, b long")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch))
+    try:
+        ranked = secondary_sort(pairs).collect()
+        reduced = group_value_summary(pairs).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    want = [(a, b, 2 * i + k) for a in CLOSE for i, b in enumerate(sorted(CLOSE)) for k in (1, 2)]
+    assert sorted((r.a, r.b, r.position) for r in ranked) == sorted(want)
+    assert sorted(map(tuple, reduced)) == sorted((a, 12, -(2**63), 2**63 - 1, 6) for a in CLOSE)
