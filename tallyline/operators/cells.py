@@ -17,8 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.operators.asof import join_as_of
 from tallyline.operators.ordering import number_in_groups, number_in_order
 from tallyline.operators.traffic import rejected_time, row_key, timed_records
+from tallyline.session import checkpoint_small
 
 CELL_KEY = ("row_key", "family", "qualifier")
 CELL_COLUMNS = ("row_key", "family", "qualifier", "value", "version")
@@ -124,3 +126,40 @@ def version_history(puts: DataFrame) -> DataFrame:
     rows = rows.withColumns({"_cell": F.to_json(F.struct(*CELL_KEY)), "version": F.col("version").cast("string")})
     numbered = number_in_groups(rows, ["_cell"], [F.desc(F.col("version").cast("bigint")), F.desc("value")])
     return numbered.select(*CELL_KEY, "position", F.col("version").cast("bigint").alias("version"), "value")
+
+
+def status_as_of(lines: DataFrame, puts: DataFrame, family: str = IMPORT_FAMILY, qualifier: str = "status") -> DataFrame:
+    """``(source_file, line_no, subscriber, report_ms, version, status)``: each line with its subscriber's status at that time.
+
+    A put belongs to the subscriber named before the last colon of its row key
+    and holds from its version on.
+    """
+    asked = timed_records(lines).select("source_file", "line_no", "subscriber", "report_ms")
+    owner = F.regexp_extract("row_key", r"(?s)\A(.*):", 1).alias("subscriber")
+    column = puts.filter((F.col("family") == family) & (F.col("qualifier") == qualifier) & F.col("row_key").contains(":"))
+    statuses = column.select(owner, "version", F.col("value").alias("status"))
+    return join_as_of(asked, statuses, "subscriber", "report_ms", "version", ("version", "status"), ("source_file", "line_no"))
+
+
+def changed_cells(old: DataFrame, new: DataFrame, buckets: int = 1 << 20) -> DataFrame:
+    """Cells that differ between two snapshots: ``(row_key, family, qualifier, change, old_value, new_value)``.
+
+    ``change`` is ``added``, ``removed`` or ``changed``; a newer version of the
+    same value is no change.  Both snapshots are first reduced to two
+    fingerprints per bucket of rows.  Only buckets that differ are exchanged
+    and compared cell by cell, so two snapshots that are nearly equal cost
+    little more than reading them.
+    """
+    place = F.pmod(F.xxhash64("row_key"), F.lit(buckets)).cast("int").alias("bucket")
+    columns = [*CELL_KEY, "value"]
+    # Cells of a snapshot are distinct, so no two of them cancel out.
+    prints = [F.bit_xor(F.xxhash64(F.lit(seed), *columns)).alias(f"print_{seed}") for seed in (1, 2)]
+    digests = old.groupBy(place).agg(*prints).unionByName(new.groupBy(place).agg(*prints))
+    same = digests.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), *[F.count_distinct(f"print_{seed}").alias(f"n_{seed}") for seed in (1, 2)])
+    # One number per bucket at most.
+    differ = F.broadcast(checkpoint_small(same.filter("n < 2 OR n_1 > 1 OR n_2 > 1").select("bucket")))
+    side = lambda cells, name: cells.select(place, *CELL_KEY, F.struct("value").alias(name)).join(differ, "bucket", "left_semi").drop("bucket")
+    both = side(old, "old").join(side(new, "new"), list(CELL_KEY), "full_outer")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    values = [F.col(f"{name}.value").alias(f"{name}_value") for name in ("old", "new")]
+    return both.filter(~F.col("old").eqNullSafe(F.col("new"))).select(*CELL_KEY, change.alias("change"), *values)

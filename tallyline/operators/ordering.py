@@ -49,7 +49,8 @@ def with_spread(df: DataFrame, origin: Sequence[str]) -> DataFrame:
     return df.withColumn("_spread", F.xxhash64(*origin))
 
 
-def _sorted_with_ids(df: DataFrame, sort: Sequence[Column]) -> DataFrame:
+def sorted_with_ids(df: DataFrame, sort: Sequence[Column]) -> DataFrame:
+    """Stored rows in the order of ``sort``, with their task ``_pid`` and their place ``_local`` in it."""
     spread = ["_spread"] if "_spread" in df.columns else []
     s = df.orderBy(*sort, *spread).drop("_spread").withColumn("_rid", F.monotonically_increasing_id())
     s = checkpoint(s)
@@ -62,7 +63,7 @@ def number_in_order(df: DataFrame, order: Sequence[Column | str], name: str = "p
     Ties take consecutive positions in arbitrary order; where a few values hold
     many rows, add :func:`with_spread` first.
     """
-    s = _sorted_with_ids(df, [_as_col(o) for o in order])
+    s = sorted_with_ids(df, [_as_col(o) for o in order])
     counts = s.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: the window runs in one task over a bounded table.
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -112,7 +113,7 @@ def number_in_groups(
     in position order.  Where a few pairs hold many rows, add
     :func:`with_spread` first.
     """
-    s = _sorted_with_ids(df, [F.col(g) for g in groups] + [_as_col(o) for o in order])
+    s = sorted_with_ids(df, [F.col(g) for g in groups] + [_as_col(o) for o in order])
     schema = T.StructType(s.schema.fields + [T.StructField("_grank", T.LongType())])
     # The sorted rows are stored, so ranking them once more costs less than storing them again.
     ranked = s.mapInArrow(_rank_runs(list(groups)), schema)

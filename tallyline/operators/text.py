@@ -85,6 +85,34 @@ def file_word_relevance(lines: DataFrame) -> DataFrame:
     return counts.join(spread, "word").select("source_file", "word", "n", "files", relevance.alias("relevance"))
 
 
+# Log-likelihood ratio that chance alone reaches once in a thousand pairs.
+CHANCE_LIMIT = 10.83
+
+
+def word_collocations(lines: DataFrame, least: float = CHANCE_LIMIT) -> DataFrame:
+    """``(first, second, n, strength)``: neighbouring words that meet more often than chance explains.
+
+    ``strength`` is the log-likelihood ratio of the pair against independent
+    words.  Pairs are counted once; the counts of their words are sums of that
+    table, so the text is read once.
+    """
+    words = lines.select(F.regexp_extract_all(_clean(lines), F.lit(RELEVANCE_WORD_PATTERN), 0).alias("words")).filter(F.size("words") > 1)
+    others = F.size("words") - 1
+    both = F.arrays_zip(F.slice("words", F.lit(1), others).alias("first"), F.slice("words", F.lit(2), others).alias("second"))
+    pairs = checkpoint(words.select(F.inline(both)).groupBy("first", "second").agg(F.count(F.lit(1)).alias("n")))
+    begin = pairs.groupBy("first").agg(F.sum("n").alias("f"))
+    end = pairs.groupBy("second").agg(F.sum("n").alias("s"))
+    total = pairs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+
+    n, f, s, every = F.col("n"), F.col("f"), F.col("s"), F.lit(total)
+    share = lambda a, b: a.cast("double") * b / total
+    expected = share(f, s)
+    cells = ((n, expected), (f - n, share(f, every - s)), (s - n, share(every - f, s)), (every - f - s + n, share(every - f, every - s)))
+    strength = 2 * sum((F.when(o > 0, o * F.log(o / e)).otherwise(0.0) for o, e in cells), F.lit(0.0))
+    scored = pairs.join(begin, "first").join(end, "second").filter(n > expected)
+    return scored.select("first", "second", "n", strength.alias("strength")).filter(F.col("strength") >= least)
+
+
 def merge_partial_counts(counts: DataFrame, word: str = "word", n: str = "n") -> DataFrame:
     """Sum partial ``(word, n)`` counts into final counts (the combiner/reducer step)."""
     return counts.groupBy(word).agg(F.sum(n).cast("bigint").alias("n"))

@@ -36,7 +36,7 @@ TRAFFIC_LAYOUT = (
 )
 COUNTER_FIELDS = ("up_packets", "down_packets", "up_payload", "down_payload")
 MIN_FIELDS = 10
-_INDEX = {name: i for i, name in enumerate(TRAFFIC_LAYOUT)}
+FIELD_INDEX = {name: i for i, name in enumerate(TRAFFIC_LAYOUT)}
 
 
 def _parts(line_col: str = "line") -> Column:
@@ -54,7 +54,7 @@ def with_fields(lines: DataFrame) -> DataFrame:
 
 def _counters_strict(parts: Column) -> Column:
     # One lambda over the four counter fields keeps ``parts`` referenced once.
-    first = _INDEX[COUNTER_FIELDS[0]] + 1
+    first = FIELD_INDEX[COUNTER_FIELDS[0]] + 1
     return F.forall(F.slice(parts, first, len(COUNTER_FIELDS)), is_strict_long)
 
 
@@ -82,8 +82,8 @@ def parse_traffic(lines: DataFrame, strict: bool = False) -> DataFrame:
         p = p.withColumn("parts", F.when(valid, F.col("parts")).otherwise(F.raise_error(F.concat(F.lit("invalid traffic line at "), origin))))
     else:
         p = p.filter(valid)
-    cols = [F.get("parts", _INDEX["subscriber"]).alias("subscriber")]
-    cols += [F.get("parts", _INDEX[c]).try_cast("bigint").alias(c) for c in COUNTER_FIELDS]
+    cols = [F.get("parts", FIELD_INDEX["subscriber"]).alias("subscriber")]
+    cols += [F.get("parts", FIELD_INDEX[c]).try_cast("bigint").alias(c) for c in COUNTER_FIELDS]
     return p.select("source_file", "line_no", *cols)
 
 
@@ -121,61 +121,69 @@ def traffic_totals_per_gateway(lines: DataFrame) -> DataFrame:
 HOUR_MS = 3_600_000
 
 
-def _counted(lines: DataFrame) -> DataFrame:
+def counted_lines(lines: DataFrame) -> DataFrame:
+    """``(*, parts)`` of lines with strict counters."""
     p = with_fields(lines)
     return p.filter(counters_valid(F.col("parts")))
 
 
-def _counter(name: str) -> Column:
-    return F.get("parts", _INDEX[name]).try_cast("bigint").alias(name)
+def counter(name: str) -> Column:
+    """A counter field of ``parts`` as a long."""
+    return F.get("parts", FIELD_INDEX[name]).try_cast("bigint").alias(name)
 
 
-def _timed_counters(lines: DataFrame, key: Column) -> DataFrame:
-    """``(key, report_ms, counters)`` of lines with strict counters and a strict time."""
+def subscriber_field() -> Column:
+    return F.get("parts", FIELD_INDEX["subscriber"]).alias("subscriber")
+
+
+def gateway_of_file() -> Column:
+    """The part of ``source_file`` before its first slash."""
+    return F.substring_index("source_file", "/", 1).alias("gateway")
+
+
+def timed_counters(lines: DataFrame, *keys: Column) -> DataFrame:
+    """``(keys, report_ms, counters)`` of lines with strict counters and a strict time."""
     ms = report_ms(F.col("parts")).alias("report_ms")
-    return _counted(lines).select(key, ms, *map(_counter, COUNTER_FIELDS)).filter("report_ms IS NOT NULL")
+    return counted_lines(lines).select(*keys, ms, *map(counter, COUNTER_FIELDS)).filter("report_ms IS NOT NULL")
 
 
 def subscriber_hourly_totals(lines: DataFrame) -> DataFrame:
     """Totals per subscriber and UTC hour of report; a late line counts in the hour it reports."""
-    recs = _timed_counters(lines, F.get("parts", _INDEX["subscriber"]).alias("subscriber"))
+    recs = timed_counters(lines, subscriber_field())
     return totals(recs.withColumn("epoch_hour", floor_div(F.col("report_ms"), HOUR_MS)), by=("subscriber", "epoch_hour"))
 
 
 SESSION_GAP_MS = 1_800_000
 
 
-def subscriber_sessions(lines: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Each subscriber's traffic cut where it is silent for more than ``gap_ms``.
+def in_sessions(records: DataFrame, keys: tuple[str, ...], gap_ms: int, counters: tuple[str, ...] = ()) -> DataFrame:
+    """``(keys, start_ms, end_ms, records, counters)``: records cut where a key is silent for more than ``gap_ms``.
 
-    ``(subscriber, start_ms, end_ms, records, up_payload, down_payload)``.  Two
-    reports in the same ``gap_ms``-wide slot of the clock always share a
+    Two reports in the same ``gap_ms``-wide slot of the clock always share a
     session, so reports are first summed per slot in every task.  The window
-    then sees at most one row per subscriber and slot, however busy a
-    subscriber is.
+    then sees at most one row per key and slot, however busy a key is.
     """
-    recs = _timed_counters(lines, F.get("parts", _INDEX["subscriber"]).alias("subscriber"))
-    slots = recs.groupBy("subscriber", floor_div(F.col("report_ms"), gap_ms).alias("slot")).agg(
+    slots = records.groupBy(*keys, floor_div(F.col("report_ms"), gap_ms).alias("slot")).agg(
         F.min("report_ms").alias("start_ms"),
         F.max("report_ms").alias("end_ms"),
         F.count(F.lit(1)).alias("records"),
-        wide_sum("up_payload").alias("up_payload"),
-        wide_sum("down_payload").alias("down_payload"),
+        *[wide_sum(c).alias(c) for c in counters],
     )
-    in_time = Window.partitionBy("subscriber").orderBy("slot")
+    in_time = Window.partitionBy(*keys).orderBy("slot")
     # Decimals: the distance of two 64-bit times may need one bit more.
     silence = F.col("start_ms").cast("decimal(20,0)") - F.lag("end_ms").over(in_time).cast("decimal(20,0)")
     starts = slots.withColumn("is_start", F.when(silence > gap_ms, 1).otherwise(0))
     numbered = starts.withColumn("session", F.sum("is_start").over(in_time))
-    return numbered.groupBy("subscriber", "session").agg(
-        F.min("start_ms").alias("start_ms"),
-        F.max("end_ms").alias("end_ms"),
-        F.sum("records").alias("records"),
-        checked_sum("up_payload"),
-        checked_sum("down_payload"),
+    return numbered.groupBy(*keys, "session").agg(
+        F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), F.sum("records").alias("records"), *map(checked_sum, counters)
     ).drop("session")
 
 
+def subscriber_sessions(lines: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Each subscriber's traffic cut where it is silent: ``(subscriber, start_ms, end_ms, records, up_payload, down_payload)``."""
+    return in_sessions(timed_counters(lines, subscriber_field()), ("subscriber",), gap_ms, ("up_payload", "down_payload"))
+
+
 CAPACITY_SLOT_MS = 300_000
 SLOTS_PER_DAY = 288
 
@@ -186,7 +194,7 @@ def gateway_p95_traffic(lines: DataFrame) -> DataFrame:
     The 95th percentile leaves out the busiest 14 of 288 slots; slots without
     traffic count as 0.  A gateway's day is an array of at most 288 sums.
     """
-    recs = _timed_counters(lines, F.substring_index("source_file", "/", 1).alias("gateway"))
+    recs = timed_counters(lines, gateway_of_file())
     moved = recs.withColumn("bytes", F.col("up_payload").cast("decimal(20,0)") + F.col("down_payload").cast("decimal(20,0)"))
     slots = moved.groupBy("gateway", floor_div(F.col("report_ms"), CAPACITY_SLOT_MS).alias("slot")).agg(checked_sum("bytes"))
     days = slots.groupBy("gateway", floor_div(F.col("slot"), SLOTS_PER_DAY).alias("day")).agg(
@@ -200,14 +208,14 @@ def gateway_p95_traffic(lines: DataFrame) -> DataFrame:
 
 def host_traffic_totals(lines: DataFrame) -> DataFrame:
     """``(host, up_payload, down_payload)``; hosts that differ only in case are one."""
-    recs = _counted(lines).select(F.lower(F.get("parts", _INDEX["host"])).alias("host"), _counter("up_payload"), _counter("down_payload"))
+    recs = counted_lines(lines).select(F.lower(F.get("parts", FIELD_INDEX["host"])).alias("host"), counter("up_payload"), counter("down_payload"))
     return recs.groupBy("host").agg(checked_sum("up_payload"), checked_sum("down_payload"))
 
 
 def status_counts(lines: DataFrame) -> DataFrame:
     """``(status, site_type, n)`` over lines that carry a status; an empty field is a value."""
-    p = with_fields(lines).filter(F.size("parts") > _INDEX["status"])
-    return p.groupBy(F.get("parts", _INDEX["status"]).alias("status"), F.get("parts", _INDEX["site_type"]).alias("site_type")).agg(
+    p = with_fields(lines).filter(F.size("parts") > FIELD_INDEX["status"])
+    return p.groupBy(F.get("parts", FIELD_INDEX["status"]).alias("status"), F.get("parts", FIELD_INDEX["site_type"]).alias("site_type")).agg(
         F.count(F.lit(1)).alias("n")
     )
 
@@ -221,8 +229,8 @@ def traffic_totals_deduplicated(lines: DataFrame) -> DataFrame:
     number are copies of one delivered line, so the hash only guards that.
     """
     p = with_fields(lines).filter(counters_valid(F.col("parts")))
-    cols = [F.get("parts", _INDEX["subscriber"]).alias("subscriber")]
-    cols += [F.get("parts", _INDEX[c]).try_cast("bigint").alias(c) for c in COUNTER_FIELDS]
+    cols = [F.get("parts", FIELD_INDEX["subscriber"]).alias("subscriber")]
+    cols += [F.get("parts", FIELD_INDEX[c]).try_cast("bigint").alias(c) for c in COUNTER_FIELDS]
     recs = p.select("source_file", "line_no", F.xxhash64("line").alias("line_hash"), *cols)
     # Equal lines have equal fields; with every column in the key the aggregate needs no sort.
     return totals(recs.distinct())

@@ -86,3 +86,9 @@ def cells_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cells_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.version_history(_puts(spark, data_dir))
+
+
+def cells_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every timed log line with the status its subscriber had when the line was reported."""
+    lines = read_table(spark, data_dir, "access_log").select("source_file", "line_no", "line")
+    return cl.status_as_of(lines, _puts(spark, data_dir))

@@ -86,6 +86,10 @@ def file_word_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.file_word_relevance(_text(spark, data_dir))
 
 
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tx.word_collocations(_text(spark, data_dir))
+
+
 def _kind(lines: DataFrame, suffix: str) -> DataFrame:
     return lines.filter(F.col("source_file").endswith(suffix))
 

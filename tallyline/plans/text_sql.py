@@ -151,3 +151,15 @@ spread AS (SELECT word, count(*) AS files FROM counts GROUP BY word)
 SELECT source_file, word, n, files, n * ln((SELECT count(DISTINCT source_file) FROM text_lines)::DOUBLE / files) AS relevance
 FROM counts JOIN spread USING (word)
 """
+
+WORD_COLLOCATIONS_SQL = r"""
+WITH words AS (
+  SELECT regexp_extract_all(regexp_replace(regexp_replace(line, '\r$', ''), '^\x{FEFF}', ''), '[^ \t\n\r\f,]+') AS w FROM text_lines),
+pairs AS (SELECT w[i] AS first, w[i + 1] AS second, count(*) AS n FROM (SELECT w, unnest(range(1, len(w))) AS i FROM words) GROUP BY ALL),
+sums AS (SELECT first, second, n, sum(n) OVER (PARTITION BY first)::DOUBLE AS f, sum(n) OVER (PARTITION BY second)::DOUBLE AS s,
+                sum(n) OVER ()::DOUBLE AS total FROM pairs),
+cells AS (SELECT *, [n, f - n, s - n, total - f - s + n] AS o,
+                 [f * s / total, f * (total - s) / total, (total - f) * s / total, (total - f) * (total - s) / total] AS e FROM sums),
+scored AS (SELECT *, 2 * list_sum(list_transform([1, 2, 3, 4], lambda i: CASE WHEN o[i] > 0 THEN o[i] * ln(o[i] / e[i]) ELSE 0 END)) AS strength FROM cells)
+SELECT first, second, n, strength FROM scored WHERE n > f * s / total AND strength >= 10.83
+"""

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators import traffic as tr
+from tallyline.operators import usage
 from tallyline.operators.ordering import number_in_groups
 from tallyline.plans.jobs import JobResult, write_quarantine
 from tallyline.session import checkpoint, run_folder
@@ -147,3 +148,23 @@ def host_traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.status_counts(_log(spark, data_dir))
+
+
+def daily_allowance_exceeded(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.daily_allowance_exceeded(_log(spark, data_dir))
+
+
+def gateway_peak_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.gateway_peak_sessions(_log(spark, data_dir))
+
+
+def subscriber_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.subscriber_retention(_log(spark, data_dir))
+
+
+def host_payload_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.host_payload_quantiles(_log(spark, data_dir))
+
+
+def frequent_host_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.frequent_host_sets(_log(spark, data_dir))

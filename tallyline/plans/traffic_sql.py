@@ -184,3 +184,44 @@ SELECT gateway, day, CAST(sum(bytes) AS BIGINT) AS total_bytes, CAST(max(bytes)
        CAST(max(bytes) FILTER (place = 15) AS BIGINT) AS p95_bytes
 FROM ranked GROUP BY gateway, day
 """
+
+ALLOWANCE_EXCEEDED_SQL = f"""
+WITH once AS (SELECT DISTINCT source_file, line_no, line FROM access_log),
+parsed AS (SELECT {_PARTS} AS p FROM once),
+used AS (SELECT p[2] AS subscriber, CAST({_TRIM.format('p[1]')} AS BIGINT) AS ms,
+                CAST(p[9] AS HUGEINT) + CAST(p[10] AS HUGEINT) AS bytes FROM parsed WHERE {_VALID} AND {_TIME_OK}),
+daily AS (SELECT *, {_floor_div('ms', 86400000)} AS day FROM used),
+running AS (SELECT *, sum(bytes) OVER (PARTITION BY subscriber, day ORDER BY ms RANGE UNBOUNDED PRECEDING) AS so_far FROM daily)
+SELECT subscriber, day, min(ms) FILTER (so_far > 1000000) AS exceeded_ms, CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM running GROUP BY subscriber, day HAVING max(so_far) > 1000000
+"""
+
+# The most sessions are open at some session's start, or at the start of an hour.
+GATEWAY_PEAK_SESSIONS_SQL = f"""
+WITH {_TIMED_RECORDS},
+rows AS (SELECT DISTINCT split_part(source_file, '/', 1) AS gateway, subscriber, ms FROM timed),
+marked AS (SELECT *, CASE WHEN ms - lag(ms) OVER w > 1800000 THEN 1 ELSE 0 END AS starts
+           FROM rows WINDOW w AS (PARTITION BY gateway, subscriber ORDER BY ms)),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY gateway, subscriber ORDER BY ms) AS session FROM marked),
+sessions AS (SELECT gateway, min(ms) AS a, max(ms) AS b FROM numbered GROUP BY gateway, subscriber, session),
+hours AS (SELECT gateway, a, b, unnest(range({_floor_div('a', 3600000)}, {_floor_div('b', 3600000)} + 1)) AS epoch_hour FROM sessions),
+moments AS (SELECT DISTINCT gateway, epoch_hour, greatest(a, epoch_hour * 3600000) AS at FROM hours),
+open AS (SELECT m.gateway, m.epoch_hour, m.at, count(*) AS n FROM moments m
+         JOIN hours h ON h.gateway = m.gateway AND h.epoch_hour = m.epoch_hour AND m.at BETWEEN h.a AND h.b GROUP BY ALL)
+SELECT gateway, epoch_hour, max(n) AS peak_sessions FROM open GROUP BY ALL
+"""
+
+RETENTION_SQL = f"""
+WITH {_TIMED},
+days AS (SELECT DISTINCT subscriber, {_floor_div('report_ms', 86400000)} AS day FROM timed),
+firsts AS (SELECT subscriber, min(day) AS first_day FROM days GROUP BY subscriber)
+SELECT first_day, day - first_day AS days_later, count(*) AS subscribers FROM days JOIN firsts USING (subscriber) GROUP BY ALL
+"""
+
+STATUS_AS_OF_SQL = f"""
+WITH {_TIMED},
+statuses AS (SELECT regexp_extract(row_key, '(?s)^(.*):', 1) AS subscriber, version, max(value) AS status FROM cell_puts
+             WHERE family = 'cf' AND qualifier = 'status' AND contains(row_key, ':') GROUP BY ALL)
+SELECT t.source_file, t.line_no, t.subscriber, t.report_ms, s.version, s.status
+FROM timed t ASOF LEFT JOIN statuses s ON t.subscriber = s.subscriber AND t.report_ms >= s.version
+"""

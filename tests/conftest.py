@@ -46,6 +46,21 @@ def spark():
     yield session
 
 
+@pytest.fixture()
+def with_settings(spark):
+    """Set Spark settings for one test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 @pytest.fixture()
 def scratch():
     """A fresh folder for one test's outputs."""

@@ -100,15 +100,11 @@ CLOSE = (2**53, 2**53 + 1, 2**63 - 2, 2**63 - 1, -(2**63), -(2**63) + 1)
 
 
 @pytest.mark.parametrize("batch", [1, 3, 10_000])
-def test_close_integers_are_told_apart_in_groups(spark, batch):
+def test_close_integers_are_told_apart_in_groups(spark, with_settings, batch):
     pairs = spark.createDataFrame([("f", i, a, b) for a in CLOSE for b in CLOSE for i in range(2)], "source_file string, line_no long, a long, b long")
-    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch))
-    try:
-        ranked = secondary_sort(pairs).collect()
-        reduced = group_value_summary(pairs).collect()
-    finally:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    with_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch), "spark.sql.adaptive.enabled": "false"})
+    ranked = secondary_sort(pairs).collect()
+    reduced = group_value_summary(pairs, ("source_file", "line_no")).collect()
     want = [(a, b, 2 * i + k) for a in CLOSE for i, b in enumerate(sorted(CLOSE)) for k in (1, 2)]
     assert sorted((r.a, r.b, r.position) for r in ranked) == sorted(want)
     assert sorted(map(tuple, reduced)) == sorted((a, 12, -(2**63), 2**63 - 1, 6) for a in CLOSE)
