@@ -7,8 +7,11 @@ per byte does not depend on word or window length.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _FACTOR = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
@@ -56,6 +59,16 @@ def text_buffer(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndar
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def text_parts(batches: Iterator[pa.RecordBatch], size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+    """Batches cut into parts of about ``size`` bytes of ``text``, to bound working memory; a longer text is a part alone."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        part = (np.cumsum(sizes, dtype=np.int64) - sizes) // size
+        edges = np.flatnonzero(np.diff(part, prepend=-1))
+        for a, b in zip(edges, [*edges[1:], len(part)]):
+            yield batch.slice(a, b - a)
+
+
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Fingerprint of ``values[start:end]`` for sorted starts; ranges must be shorter than a block.
 

@@ -1,7 +1,7 @@
 """The corpus operators applied to whole tables, with production parameters.
 
-Each function takes ``(spark, sf_dir)``, reads ``documents``, ``pages`` or
-``benchmark`` there, and returns one row per document, piece or page.  Long
+Each function takes ``(spark, sf_dir)``, reads ``documents``, ``pages``,
+``labels`` or ``benchmark`` there, and returns one row per document, piece or page.  Long
 texts are reduced to digests, so results stay small and comparable.
 """
 
@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.byte_passages import earlier_byte_passages
 from tallyline.llm.decontaminate import benchmark_matches
+from tallyline.llm.filter_audit import failure_counts, filter_interactions
+from tallyline.llm.importance import resampled_documents
 from tallyline.llm.katz import katz_scores
+from tallyline.llm.minhash_groups import near_duplicate_groups
 from tallyline.llm.packing import most_pieces, pack, token_pieces
 from tallyline.llm.private_data import KINDS, private_spans
 from tallyline.llm.quality_rules import ledger, passes
@@ -121,3 +124,18 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents connected by sets of four-word shingles at least 85 % similar."""
     return linked_documents(_table(spark, sf_dir, "documents"), n=4, percent=85)
+
+
+def documents_like_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn more often the more they look like the benchmark's texts."""
+    return resampled_documents(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"), percent=25)
+
+
+def filter_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five filters remove from each language in every order they could run in."""
+    return filter_interactions(failure_counts(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels")), "ABCDE")
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents connected by sets of two-word shingles at least 80 % similar, and which one to keep."""
+    return near_duplicate_groups(_table(spark, sf_dir, "documents"), n=2, percent=80)
