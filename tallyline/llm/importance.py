@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.hashing import text_buffer, text_parts
 from tallyline.operators.ordering import number_in_order, with_spread
+from tallyline.session import checkpoint
 
 BUCKETS = 10_000
 RUNS = 1 << 20  # runs interned at a time
@@ -213,6 +214,8 @@ def resampled_documents(docs: DataFrame, target: DataFrame, percent: int = 25, l
     key = F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
     uniform = (F.conv(F.substring(F.sha2(key, 256), 1, 8), 16, 10).cast("double") + 0.5) / float(1 << 32)
     scored = weighted.withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform))))
+    # Stored, as a sort reads its input twice.
+    scored = checkpoint(scored)
     scored = with_spread(scored.withColumn("open", F.col("n_words") >= least_words), ["doc_id", "n_features"])
     placed = number_in_order(scored, [F.desc("open"), F.desc("score"), F.asc_nulls_last("doc_id")], "place")
     drawn = placed.agg(F.count_if("open")).first()[0] * percent // 100
