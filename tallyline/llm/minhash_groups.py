@@ -9,15 +9,15 @@ even those beyond the radius share a chunk in all but 2 of 100,000 cases.
 
 Links are confirmed on the full sets.  Documents that match well are brought
 together first and grouped there, so that a large family of copies is joined
-without comparing all its pairs; after that only pairs of documents that are
-still in different groups are left to compare.
+without comparing all its pairs.  After that only documents that share a chunk
+with another group are left; they visit that group and are compared there.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.components import components
@@ -27,8 +27,6 @@ from tallyline.session import checkpoint
 
 CHUNKS, WIDTH = 8, 5
 RADIUS = 2 * CHUNKS - 1
-# Signatures farther apart than this are not compared; 80 % similar sets exceed it once in millions of pairs.
-FAR = 22
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 63, CHUNKS * WIDTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 # Documents meet where this many hash functions agree in full, once for each group of functions.
 MEETING, MEETINGS = 3, 2
@@ -58,7 +56,7 @@ def least_hashes(shingles: np.ndarray) -> np.ndarray:
 
 def _set_key(shingles: np.ndarray) -> int:
     """One fingerprint for the whole set."""
-    return int((mix(shingles).sum(dtype=np.uint64) ^ mix(shingles + np.uint64(1)).sum(dtype=np.uint64) * np.uint64(3)).astype(np.int64))
+    return int(range_hashes(shingles, np.array([0]), np.array([len(shingles)])).view(np.int64)[0])
 
 
 def signed_documents(docs: DataFrame, n: int) -> DataFrame:
@@ -107,26 +105,10 @@ def signature_keys(sets: DataFrame) -> DataFrame:
     return sets.select("set_key", "signature").mapInArrow(run, "key bigint, set_key bigint")
 
 
-def differing_bytes(a: Column, b: Column) -> Column:
-    """How many bytes of two signatures differ."""
-
-    def in_word(i: int) -> Column:
-        x = F.get(a, i).bitwiseXOR(F.get(b, i))
-        for shift, mask in ((4, 0x0F), (2, 0x03), (1, 0x01)):  # gather each byte's bits in its last one
-            x = x.bitwiseOR(F.shiftrightunsigned(x, shift).bitwiseAND(F.lit(int.from_bytes(bytes([mask]) * 8, "big"))))
-        return F.bit_count(x.bitwiseAND(F.lit(0x0101010101010101)))
-
-    return sum((in_word(i) for i in range(1, CHUNKS * WIDTH // 8)), in_word(0))
-
-
-def _meeting_links(sets: DataFrame, percent: int) -> DataFrame:
-    """``(a, b)``: links among sets that meet, enough to connect all that are linked in one place."""
-    met = sets.select("set_key", F.posexplode("meetings").alias("round", "meeting"))
-    sizes = checkpoint(met.groupBy("round", "meeting").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
-    # A crowded meeting is dealt anew in each round, so that its parts still connect.
-    part = F.pmod(F.xxhash64("set_key", "round"), F.ceil(F.col("n") / GROUP))
-    places = met.join(sizes, ["round", "meeting"]).select("set_key", F.xxhash64("round", "meeting", part).alias("place"))
-    tasks = 1 + (sizes.agg(F.sum("n")).first()[0] or 0) // GROUP
+def _links_in_places(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``(a, b)``: links that connect all linked sets of one place; ``placed`` holds ``(set_key, place)``."""
+    placed = checkpoint(placed)
+    tasks = 1 + placed.count() // GROUP
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("place", "ascending"), ("set_key", "ascending")])
@@ -142,29 +124,40 @@ def _meeting_links(sets: DataFrame, percent: int) -> DataFrame:
         a, b = np.concatenate(links, axis=1)
         return pa.table({"a": a, "b": b})
 
-    full = places.join(sets.select("set_key", "shingles"), "set_key").withColumn("task", F.pmod("place", F.lit(tasks)))
+    full = placed.join(sets.select("set_key", "shingles"), "set_key").withColumn("task", F.pmod("place", F.lit(tasks)))
     return full.groupBy("task").applyInArrow(compare, "a bigint, b bigint")
 
 
+def _meeting_links(sets: DataFrame, percent: int) -> DataFrame:
+    """Links among sets for which a few hash functions agree."""
+    met = sets.select("set_key", F.posexplode("meetings").alias("round", "meeting"))
+    sizes = met.groupBy("round", "meeting").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    # A crowded meeting is dealt anew in each round, so that its parts still connect.
+    part = F.pmod(F.xxhash64("set_key", "round"), F.ceil(F.col("n") / GROUP))
+    return _links_in_places(met.join(sizes, ["round", "meeting"]).select("set_key", F.xxhash64("round", "meeting", part).alias("place")), sets, percent)
+
+
 def _remaining_links(keys: DataFrame, sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """``(a, b)``: links between sets that share a key but are in different groups so far."""
+    """Links between sets that share a key but are in different groups so far.
+
+    The largest group of a key is its host, and the sets of all others are its
+    guests.  A host's members and guests are compared in one place or, if they
+    are many, in blocks: every block of guests with every block of all.
+    """
     grouped = keys.join(found.withColumnRenamed("id", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     kinds = grouped.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
-    mixed = kinds.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("most"), F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
-    mixed = checkpoint(grouped.join(mixed.drop("kinds"), "key"))
-    # Each pair is met from the side that is not in the key's largest group.
-    a, b = mixed.filter("component != most").alias("a"), mixed.alias("b")
-    other_group = (
-        (F.col("a.key") == F.col("b.key"))
-        & (F.col("a.component") != F.col("b.component"))
-        & ((F.col("b.component") == F.col("b.most")) | (F.col("a.set_key") < F.col("b.set_key")))
-    )
-    pairs = a.join(b, other_group).select(F.least("a.set_key", "b.set_key").alias("a"), F.greatest("a.set_key", "b.set_key").alias("b")).distinct()
-    side = lambda k, column: sets.select(F.col("set_key").alias(k), F.col(column).alias(f"{column}_{k}"))
-    near = pairs.join(side("a", "signature"), "a").join(side("b", "signature"), "b").filter(differing_bytes(F.col("signature_a"), F.col("signature_b")) <= FAR)
-    full = near.select("a", "b").join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
-    shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return full.filter(100 * shared >= percent * (F.size("shingles_a") + F.size("shingles_b") - shared)).select("a", "b")
+    hosts = kinds.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("host"), F.count(F.lit(1)).alias("kinds"))
+    invited = grouped.join(hosts.filter("kinds > 1").drop("kinds"), "key").withColumn("guest", F.col("component") != F.col("host"))
+    invited = checkpoint(invited.groupBy("host", "set_key").agg(F.max("guest").alias("guest")))
+    blocks = invited.groupBy("host").agg(F.ceil(F.count_if("guest") / GROUP).alias("rows"), F.ceil(F.count(F.lit(1)) / GROUP).alias("columns"))
+
+    every = lambda n: F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1)
+    own = lambda n: F.pmod(F.xxhash64("set_key", F.lit(n)), F.col(n))
+    place = lambda row, column: F.xxhash64("host", row, column)
+    down = F.transform(every("rows"), lambda row: place(row, own("columns")))
+    across = F.when(F.col("guest"), F.transform(every("columns"), lambda column: place(own("rows"), column))).otherwise(F.array().cast("array<bigint>"))
+    placed = invited.join(blocks, "host").select("set_key", F.explode(F.array_union(down, across)).alias("place"))
+    return _links_in_places(placed, sets, percent)
 
 
 def near_duplicate_groups(docs: DataFrame, n: int = 2, percent: int = 80) -> DataFrame:
@@ -204,11 +197,11 @@ def _with_shingles(docs: DataFrame, sets: DataFrame, n: int) -> DataFrame:
             found = shingle_sets(batch.column("text"), n)
             # An id may be repeated with another text.
             own = [i for i, (s, key) in enumerate(zip(found, batch.column("set_key").to_pylist())) if len(s) and _set_key(s) == key]
-            columns = [batch.column(c).take(pa.array(own, pa.int64())) for c in ("set_key", "signature", "meetings")]
+            columns = [batch.column(c).take(pa.array(own, pa.int64())) for c in ("set_key", "meetings")]
             shingles = pa.array([found[i].view(np.int64) for i in own], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([*columns, shingles], ["set_key", "signature", "meetings", "shingles"])
+            yield pa.RecordBatch.from_arrays([*columns, shingles], ["set_key", "meetings", "shingles"])
 
-    wanted = sets.select(F.col("doc_id").alias("id"), "set_key", "signature", "meetings")
+    wanted = sets.select(F.col("doc_id").alias("id"), "set_key", "meetings")
     texts = docs.join(wanted, docs.doc_id.eqNullSafe(F.col("id")))
-    texts = texts.select("text", "set_key", "signature", "meetings")
-    return texts.mapInArrow(read, "set_key bigint, signature array<bigint>, meetings array<bigint>, shingles array<bigint>")
+    texts = texts.select("text", "set_key", "meetings")
+    return texts.mapInArrow(read, "set_key bigint, meetings array<bigint>, shingles array<bigint>")
