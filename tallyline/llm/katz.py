@@ -10,6 +10,11 @@ Count tables are partitioned by n-gram fingerprint.  Each order takes two
 exchanges: one adds up counts over all chunks, the other adds up, per history,
 the freed mass and the lower-order mass of its seen words.  A history as
 frequent as ``the`` is one entry per chunk.
+
+Most long n-grams need no exchange.  One that holds a shorter n-gram which
+occurs once in the corpus occurs once too, and one that holds an n-gram never
+seen in training is never seen there either.  Chunks settle those themselves
+and report only how many they are.
 """
 
 from __future__ import annotations
@@ -33,6 +38,8 @@ FREED_UNIT, LOWER_UNIT = 2.0**-36, 2.0**-48
 _SHARE = np.dtype([("freed", "<u8"), ("lower", "<u8"), ("wanted", "u1")])
 # N-grams are told apart by 56 bits; the byte left out would cost a sixth of all that is exchanged.
 _KEY = np.uint64(0xFFFFFFFFFFFFFF00)
+# The key under which a chunk reports its settled n-grams; the last byte of all others is 0.
+_SETTLED = np.uint64(1)
 SCORES = (
     "doc_id bigint, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint, vocabulary bigint, "
     "add_one_score double, score double"
@@ -61,6 +68,8 @@ def discounted(counts: np.ndarray, discount: np.ndarray) -> np.ndarray:
 
 def _totals(keys, notes, chunk):
     """Four times the training count of each key, plus 2 if it occurs outside training, plus 1 for the first chunk that sent it."""
+    if not len(keys):
+        return np.zeros(0, np.uint64)
     order = np.argsort(keys, kind="stable")
     new = np.append(True, keys[order][1:] != keys[order][:-1])
     first = np.flatnonzero(new)
@@ -72,9 +81,12 @@ def _totals(keys, notes, chunk):
 
 def _tally(keys, notes, chunk):
     """How many keys occur 1, 2, ... times in training, how many occur at all, and all occurrences."""
-    sums = _totals(keys, notes, chunk)
+    asked = keys != _SETTLED
+    once = int(notes[~asked].sum()) // 2  # reported as occurring once each
+    sums = _totals(keys[asked], notes[asked], chunk)
     sums = (sums >> np.uint64(2))[(sums & np.uint64(1)) > 0]
-    return [*np.bincount(np.minimum(sums, TRUSTED + 2).astype(np.int64), minlength=TRUSTED + 2)[1 : TRUSTED + 2], (sums > 0).sum(), sums.sum()]
+    several = np.bincount(np.minimum(sums, TRUSTED + 2).astype(np.int64), minlength=TRUSTED + 2)[1 : TRUSTED + 2]
+    return [several[0] + once, *several[1:], (sums > 0).sum() + once, sums.sum() + once]
 
 
 def _masses(keys, notes, chunk):
@@ -119,6 +131,7 @@ class _Chunk:
         self.learn = np.repeat(learn, self.sizes)
         self.replies = replies
         self._levels: dict[int, _Level] = {}
+        self._said: dict[int, np.ndarray] = {}
 
     def grams(self, n: int, back: int = 0) -> np.ndarray:
         """Fingerprint of the ``n`` tokens that end ``back`` tokens before each token."""
@@ -148,15 +161,46 @@ class _Chunk:
             seen, (total, _) = counts[level.which], self.before(n)
             back = np.flatnonzero((seen == 0) & (total > 0))
             if len(back):
-                found, keys = self.histories(n)
+                found, keys, *_ = self.histories(n)
                 p[back] *= self.replies.read(1000 + n, float)[np.searchsorted(found, keys[back])] / total[back]
             p = np.where(seen > 0, discounted(seen, discount) / np.maximum(total, 1), p)
         return p
 
+    def settled(self, n: int) -> np.ndarray:
+        """What would be said about each n-gram if it can be told from the shorter ones it holds, else 0."""
+        level = self.level(n)
+        if n < 3:
+            return np.zeros(len(level.found), np.uint64)
+        shorter = self.said(n - 1)[self.level(n - 1).which]
+        earlier = np.roll(shorter, 1)
+        earlier[np.cumsum(self.sizes) - self.sizes] = 8  # no n-gram ends before a text's first token
+        told = np.zeros(len(level.which), np.uint64)
+        for held in (shorter, earlier):
+            told[held >> np.uint64(1) == 2] = 5  # once, in training
+        for held in (shorter, earlier):
+            told[held >> np.uint64(2) == 0] = 2  # outside training only
+        out = np.zeros(len(level.found), np.uint64)
+        out[level.which] = told
+        return out
+
+    def counts_to_ask(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """N-grams that only the whole corpus can count, and their uses here; first the number of settled ones that occur once."""
+        level, told = self.level(n), self.settled(n)
+        once = np.uint64(2 * np.count_nonzero(told == 5))
+        return np.append(_SETTLED, level.found[told == 0]), np.append(once, level.uses[told == 0])
+
+    def said(self, n: int) -> np.ndarray:
+        """The totals (see :func:`_totals`) of all n-grams of order ``n``."""
+        if n not in self._said:
+            told = self.settled(n)
+            told[told == 0] = self.replies.read(n, np.uint64)[1:]
+            self._said[n] = told
+        return self._said[n]
+
     def counted(self, n: int):
         """N-grams of order ``n``, their training counts, which are this chunk's to add up, which occur outside training, and the discounts."""
-        level, said = self.level(n), self.replies.read(n, np.uint64)
-        return level, (said >> np.uint64(2)).astype(float), (said & np.uint64(1)) > 0, (said & np.uint64(2)) > 0, discounts(self.numbers(n)[: TRUSTED + 1])
+        said = self.said(n)
+        return self.level(n), (said >> np.uint64(2)).astype(float), (said & np.uint64(1)) > 0, (said & np.uint64(2)) > 0, discounts(self.numbers(n)[: TRUSTED + 1])
 
     def before(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """How often each token's history occurs in training, and whether it does outside."""
@@ -169,21 +213,25 @@ class _Chunk:
         open_[first] = True
         return total, open_
 
-    def histories(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct histories that may have to back off somewhere, and each token's history."""
+    def histories(self, n: int) -> tuple[np.ndarray, ...]:
+        """Distinct histories whose masses this chunk needs or adds to, each token's history, who needs one, and the n-grams that add."""
+        level, counts, owned, *_ = self.counted(n)
+        total, open_ = self.before(n)
         keys = self.grams(n - 1, back=1)
-        return np.unique(keys[self.before(n)[1]]), keys
+        backs_off = (counts[level.which] == 0) & (total > 0)
+        some = np.zeros(len(level.found), np.int64)
+        some[level.which] = np.arange(len(level.which))  # a token that ends each n-gram
+        mine = np.flatnonzero(owned & (counts > 0) & open_[some])
+        used = backs_off.copy()
+        used[some[mine]] = True
+        return np.unique(keys[used]), keys, backs_off, some, mine
 
     def shares(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Per such history: the masses of the n-grams that are this chunk's to add up, and whether it needs the sums."""
-        level, counts, owned, _, discount = self.counted(n)
-        total, open_ = self.before(n)
-        found, keys = self.histories(n)
+        _, counts, *_, discount = self.counted(n)
+        found, keys, backs_off, some, mine = self.histories(n)
         notes = np.zeros(len(found), _SHARE)
-        notes["wanted"][np.searchsorted(found, keys[(counts[level.which] == 0) & (total > 0)])] = 1
-        some = np.zeros(len(level.found), np.int64)
-        some[level.which] = np.arange(len(level.which))  # a token that ends each n-gram
-        mine = np.flatnonzero(owned & (counts > 0) & open_[some])
+        notes["wanted"][np.searchsorted(found, keys[backs_off])] = 1
         history = np.searchsorted(found, keys[some[mine]])
         notes["freed"] = np.bincount(history, np.rint((counts[mine] - discounted(counts[mine], discount)) / FREED_UNIT), len(found))
         notes["lower"] = np.bincount(history, np.rint(self.probabilities(n - 1)[some[mine]] / LOWER_UNIT), len(found))
@@ -208,13 +256,12 @@ def katz_scores(docs: DataFrame, learn: Column | None = None, order: int = 2) ->
     for n in range(1, order + 1):
 
         def ask_counts(table, replies, n=n):
-            level = _Chunk(table, order, replies).level(n)
-            return level.found, level.uses
+            return _Chunk(table, order, replies).counts_to_ask(n)
 
         def ask_masses(table, replies, n=n):
             return _Chunk(table, order, replies).shares(n)
 
-        asked = chunks.ask(ask_counts)
+        asked = chunks.ask(ask_counts, known if n > 2 else None)
         said = answer(asked, _totals, np.uint64, n).unionByName(tell_all(asked, _tally, TRUSTED + 3, np.uint64, chunks.count, 100 + n))
         known = said if known is None else known.unionByName(said)
         if n > 1:

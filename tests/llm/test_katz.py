@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tallyline.llm import katz
 from tallyline.llm.katz import SLIGHT, TRUSTED, discounts, katz_scores
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -61,8 +62,9 @@ def _rows():
     return rows + [(900, None), (901, ""), (902, "  \n "), (903, "Unseen words HERE"), (904, "the " * 400), (905, "the cat")]
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
-def test_scores_match_a_dictionary_model(spark, order):
+@pytest.mark.parametrize(("order", "chunk"), [(1, 2048), (2, 2048), (3, 2048), (3, 7), (4, 30)])
+def test_scores_match_a_dictionary_model(spark, monkeypatch, order, chunk):
+    monkeypatch.setattr(katz, "DOCS_PER_CHUNK", chunk)
     rows = _rows()
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: r for r in katz_scores(docs, F.col("doc_id") % 5 != 3, order).collect()}
