@@ -13,10 +13,11 @@ round in the same query.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -54,13 +55,19 @@ class Replies:
 
 
 class Chunks:
-    """``documents`` dealt into chunks: ``(chunk, doc_id, text)`` and the columns named in ``keep``."""
+    """``documents`` dealt into chunks: ``(chunk, doc_id, text)`` and the columns named in ``keep``.
 
-    def __init__(self, docs: DataFrame, docs_per_chunk: int = DOCS_PER_CHUNK, keep: tuple[str, ...] = ()):
+    ``compress`` sends what a task holds of one chunk as a compressed block, which takes half the space.
+    """
+
+    def __init__(self, docs: DataFrame, docs_per_chunk: int = DOCS_PER_CHUNK, keep: tuple[str, ...] = (), compress: bool = False):
         self.count = max(1, math.ceil(docs.count() / docs_per_chunk))
         self.buckets = max(1, math.ceil(self.count / CHUNKS_PER_BUCKET))
         place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int")
         self.rows = docs.select(place.alias("chunk"), F.col("doc_id").cast("bigint").alias("doc_id"), "text", *keep)
+        self.compress = compress
+        if compress:
+            self.rows = self.rows.mapInArrow(_blocks, "chunk int, block binary")
 
     def ask(self, question: Callable, answers: DataFrame | None = None) -> DataFrame:
         """Questions of every chunk: ``question(docs, replies) -> (sorted distinct keys, notes or None)``."""
@@ -75,16 +82,39 @@ class Chunks:
     def each(self, work: Callable, schema: str, answers: DataFrame | None = None) -> DataFrame:
         """Run ``work(docs, replies)`` on every chunk, with the :class:`Replies` to its earlier questions."""
         groups = self.rows.groupBy("chunk")
+        read = _unpacked if self.compress else lambda docs: docs
         if answers is None:
-            return groups.applyInArrow(lambda docs: work(ordered(docs), Replies()), schema)
+            return groups.applyInArrow(lambda docs: work(ordered(read(docs)), Replies()), schema)
         nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()  # for a chunk without documents
 
         def run(docs, said):
-            return work(ordered(docs), Replies(said)) if docs.num_rows else nothing
+            return work(ordered(read(docs)), Replies(said)) if docs.num_rows else nothing
 
         return groups.cogroup(answers.groupBy("chunk")).applyInArrow(run, schema)
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One compressed block per chunk and batch."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        batch = batch.take(pc.sort_indices(batch.column("chunk")))
+        chunk = batch.column("chunk").to_numpy()
+        first = np.flatnonzero(np.append(True, chunk[1:] != chunk[:-1]))
+        blocks = []
+        for a, b in zip(first.tolist(), [*first[1:].tolist(), len(chunk)]):
+            out = pa.BufferOutputStream()
+            with pa.ipc.new_stream(out, batch.schema, options=options) as stream:
+                stream.write_batch(batch.slice(a, b - a))
+            blocks.append(out.getvalue().to_pybytes())
+        yield pa.RecordBatch.from_arrays([pa.array(chunk[first], pa.int32()), pa.array(blocks, pa.binary())], ["chunk", "block"])
+
+
+def _unpacked(rows: pa.Table) -> pa.Table:
+    return pa.concat_tables([pa.ipc.open_stream(x.as_buffer()).read_all() for x in rows.column("block")])
+
+
 def ordered(docs: pa.Table) -> pa.Table:
     """A chunk's rows in one fixed order, so that a repeated task asks the same questions."""
     return docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])

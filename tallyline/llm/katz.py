@@ -11,7 +11,7 @@ exchanges: one adds up counts over all chunks, the other adds up, per history,
 the freed mass and the lower-order mass of its seen words.  A history as
 frequent as ``the`` is one entry per chunk.
 
-Most long n-grams need no exchange.  One that holds a shorter n-gram which
+Most longer n-grams need no exchange.  One that holds a shorter n-gram which
 occurs once in the corpus occurs once too, and one that holds an n-gram never
 seen in training is never seen there either.  Chunks settle those themselves
 and report only how many they are.
@@ -29,7 +29,7 @@ from tallyline.llm.hashing import Words, mix, range_hashes, text_buffer
 
 # Counts above this are trusted as they are.
 TRUSTED = 5
-DOCS_PER_CHUNK = 2048
+DOCS_PER_CHUNK = 4096
 _START, _END = mix(np.array([1, 2], np.uint64))
 # Larger counts give up this much of one occurrence, so that every history can back off.
 SLIGHT = 0.01
@@ -169,7 +169,7 @@ class _Chunk:
     def settled(self, n: int) -> np.ndarray:
         """What would be said about each n-gram if it can be told from the shorter ones it holds, else 0."""
         level = self.level(n)
-        if n < 3:
+        if n < 2:
             return np.zeros(len(level.found), np.uint64)
         shorter = self.said(n - 1)[self.level(n - 1).which]
         earlier = np.roll(shorter, 1)
@@ -251,8 +251,8 @@ def katz_scores(docs: DataFrame, learn: Column | None = None, order: int = 2) ->
     An empty table gives an empty result.  Other columns are not read.
     """
     docs = docs.select("doc_id", "text", (F.lit(True) if learn is None else F.coalesce(learn, F.lit(False))).alias("learn"))
-    chunks = Chunks(docs, DOCS_PER_CHUNK, ("learn",))
-    known = None
+    chunks = Chunks(docs, DOCS_PER_CHUNK, ("learn",), compress=True)
+    known = counts = None
     for n in range(1, order + 1):
 
         def ask_counts(table, replies, n=n):
@@ -261,8 +261,10 @@ def katz_scores(docs: DataFrame, learn: Column | None = None, order: int = 2) ->
         def ask_masses(table, replies, n=n):
             return _Chunk(table, order, replies).shares(n)
 
-        asked = chunks.ask(ask_counts, known if n > 2 else None)
-        said = answer(asked, _totals, np.uint64, n).unionByName(tell_all(asked, _tally, TRUSTED + 3, np.uint64, chunks.count, 100 + n))
+        asked = chunks.ask(ask_counts, counts)
+        totals = answer(asked, _totals, np.uint64, n)
+        said = totals.unionByName(tell_all(asked, _tally, TRUSTED + 3, np.uint64, chunks.count, 100 + n))
+        counts = totals if counts is None else counts.unionByName(totals)
         known = said if known is None else known.unionByName(said)
         if n > 1:
             known = known.unionByName(answer(chunks.ask(ask_masses, known), _masses, _SHARE, 1000 + n))
