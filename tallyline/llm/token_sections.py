@@ -9,9 +9,12 @@ allocated by a stated rule, so the counts always add up to the document's.
 from __future__ import annotations
 
 import base64
+import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,19 +22,36 @@ from tallyline.llm.hashing import text_buffer
 
 # How these rank files split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The split pattern goes back from the end of a run of white space, too deep for a long one.
+LONG_GAP = re.compile(r"[^\S\x1c-\x1f]{1000,}")
 RULES = ("start", "end", "largest")
 SECTIONS = "doc_id bigint, section bigint, start bigint, end bigint, n_tokens bigint, crossing bigint"
 
 
-def _encoding(path: str):
-    import tiktoken
+class Encoder:
+    """Token ids of whole texts and the bytes of each id."""
 
-    with open(path, "rb") as f:
-        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
-    sizes = np.zeros(max(ranks.values()) + 1, np.int64)
-    for token, rank in ranks.items():
-        sizes[rank] = len(token)
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), sizes
+    def __init__(self, path: str):
+        with open(path, "rb") as f:
+            ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
+        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        for token, rank in ranks.items():
+            self.sizes[rank] = len(token)
+        make = lambda pattern: tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        self.split, self.whole = make(SPLIT), make(r"[\s\S]+")
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.array([i for part in self._parts(text) for i in part], np.int64)
+
+    def _parts(self, text: str) -> Iterator[list[int]]:
+        at = 0
+        for gap in LONG_GAP.finditer(text):
+            # The last space of a gap goes with the word after it, if there is one.
+            end = gap.end() - (gap.end() < len(text))
+            yield self.split.encode_ordinary(text[at : gap.start()])
+            yield self.whole.encode_ordinary(text[gap.start() : end])
+            at = end
+        yield self.split.encode_ordinary(text[at:])
 
 
 def allocate(token_ends: np.ndarray, bounds: np.ndarray, rule: str = "largest") -> tuple[np.ndarray, np.ndarray]:
@@ -74,13 +94,13 @@ def tokens_per_section(docs: DataFrame, ranks_path: str, rule: str = "largest",
         raise ValueError(f"rule must be one of {RULES}")
 
     def run(batches):
-        encoding, sizes = _encoding(ranks_path)
+        encoder = Encoder(ranks_path)
         for batch in batches:
             data, offsets = text_buffer(batch.column("text"))
             parts = []
             for i, text in enumerate(batch.column("text").to_pylist()):
                 own = bounds(data[offsets[i] : offsets[i + 1]])
-                ends = np.cumsum(sizes[np.array(encoding.encode_ordinary(text or ""), np.int64)])
+                ends = np.cumsum(encoder.sizes[encoder.encode(text or "")])
                 section, crosses = allocate(ends, own, rule) if len(ends) else (np.zeros(0, np.int64), np.zeros(0, bool))
                 edges = np.concatenate(([0], own, [offsets[i + 1] - offsets[i]]))
                 n = len(own) + 1
