@@ -2,13 +2,14 @@
 
 Rules for hosts and paths decide first.  Every other address is searched once
 for all vocabulary terms by an Aho-Corasick automaton: one strict term rejects
-it, soft terms only when several different ones occur.  A term counts only
-between characters that are neither letters nor digits, so that ``essex``
+it, soft terms only when several different ones occur.  The forms of a word
+(singular, plural, feminine) are one term.  A term counts only between characters that are neither letters nor digits, so that ``essex``
 does not hold ``sex``.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from unicodedata import combining, normalize
@@ -19,9 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _without_accents(text: str) -> str:
+    return "".join(c for c in normalize("NFD", text) if not combining(c))
+
+
 def _spellings(*phrases: str) -> tuple[str, ...]:
     """Each phrase as addresses write it: with any separator or none, with and without accents."""
-    plain = {"".join(c for c in normalize("NFD", p) if not combining(c)) for p in phrases}
+    plain = {_without_accents(p) for p in phrases}
     return tuple(sorted({p.replace(" ", mark) for p in plain.union(phrases) for mark in (" ", "-", "_", ".", "")}))
 
 
@@ -76,6 +81,25 @@ SOFT_TERMS = _spellings(
     *"cialis kamagra levitra pills potenzmittel viagra xanax".split(),
 )
 SOFT_LIMIT = 2
+# Forms of one word that are not told by a plural's ending.
+SAME_WORD = (
+    *("bet bets betting", "gamble gambling", "bookmaker bookmakers sportsbook sportsbooks", "stripper strippers strip", "nude nudes naked"),
+    *("sex sexy sexe sexo sexuell", "cam cams webcam webcams", "erotic erotica erotik erotisch erotique erotiques erotico", "nackt nackte"),
+    *("geil geile", "desnuda desnudas nue nues", "glücksspiel gluecksspiel glucksspiel", "coquine coquines", "libertin libertine"),
+)
+
+
+_SAME = {_without_accents(form): forms.split()[0] for forms in SAME_WORD for form in forms.split()}
+
+
+def base_word(term: str) -> str:
+    """One name for all forms and spellings of a term."""
+    plain = re.sub(r"[ ._-]", "", _without_accents(term))
+    if plain in _SAME:
+        return _SAME[plain]
+    if len(plain) > 3 and plain.endswith("s") and not plain.endswith("ss"):
+        return plain[:-2] if plain.endswith(("ses", "xes", "hes")) else plain[:-1]
+    return plain
 
 
 @dataclass(frozen=True)
@@ -109,15 +133,15 @@ def vocabulary_hits(urls: Column, strict: tuple[str, ...] = STRICT_TERMS, soft:
         terms = ahocorasick.Automaton()
         for kind, words in ((1, soft), (0, strict)):  # a term in both lists is strict
             for w in words:
-                terms.add_word(w, (kind, w))
+                terms.add_word(w, (kind, base_word(w), len(w)))
         terms.make_automaton()
 
         def hits(url: str | None) -> tuple[int, int]:
             text = unquote_plus(url or "").lower()
             found = {
-                hit
-                for end, hit in terms.iter(text)
-                if not text[end + 1 : end + 2].isalnum() and not text[: end + 1 - len(hit[1])][-1:].isalnum()
+                (kind, word)
+                for end, (kind, word, size) in terms.iter(text)
+                if not text[end + 1 : end + 2].isalnum() and not text[: end + 1 - size][-1:].isalnum()
             }
             soft_hits = sum(kind for kind, _ in found)
             return len(found) - soft_hits, soft_hits
