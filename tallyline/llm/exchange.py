@@ -26,6 +26,8 @@ from pyspark.sql.types import StructType
 QUESTION = "bucket int, chunk int, keys binary, notes binary"
 ANSWER = "chunk int, round int, bucket int, reply binary"
 DOCS_PER_CHUNK = 1024
+# Long texts make smaller chunks: about this many bytes, unless one text alone is longer.
+BYTES_PER_CHUNK = 32 << 20
 CHUNKS_PER_BUCKET = 4
 
 
@@ -61,7 +63,8 @@ class Chunks:
     """
 
     def __init__(self, docs: DataFrame, docs_per_chunk: int = DOCS_PER_CHUNK, keep: tuple[str, ...] = (), compress: bool = False):
-        self.count = max(1, math.ceil(docs.count() / docs_per_chunk))
+        size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+        self.count = max(1, math.ceil(size[0] / docs_per_chunk), math.ceil(size[1] / BYTES_PER_CHUNK))
         self.buckets = max(1, math.ceil(self.count / CHUNKS_PER_BUCKET))
         place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int")
         self.rows = docs.select(place.alias("chunk"), F.col("doc_id").cast("bigint").alias("doc_id"), "text", *keep)

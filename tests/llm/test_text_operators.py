@@ -14,7 +14,7 @@ from tallyline.llm.packing import first_fit_decreasing, most_pieces, pack, token
 from tallyline.llm.private_data import find_values, private_spans, sanitised_documents
 from tallyline.llm.quality_rules import ablations, ledger, passing_documents
 from tallyline.llm.queries import language_model_scores
-from tallyline.llm.token_sections import allocate, tokens_per_section
+from tallyline.llm.token_sections import Encoder, allocate, tokens_per_section
 from tallyline.llm.url_filter import RULES, judge_urls
 
 DOCS = "doc_id long, text string, label string, hash int"
@@ -80,6 +80,19 @@ def test_section_counts_add_up(spark):
 
 
 # The values below are made up: reserved domains, a test card number and an invented phone number.
+@pytest.mark.parametrize("text", ["a{}b", "{}b", "a{}", "a{}\n\n.", "{}"])
+def test_long_gaps_keep_their_tokens(text):
+    encoder = Encoder(_file("byte_bpe_50k.tiktoken"))
+    for gap in (" " * 1500, "\n" * 1001 + " ", "\u00a0\t" * 700, "\x1c" * 1200, " " * 999):
+        assert encoder.encode(text.format(gap)).tolist() == encoder.split.encode_ordinary(text.format(gap))
+
+
+def test_very_long_texts_have_counts(spark):
+    docs = _docs(spark, " " * 1_000_000 + "a", "word " * 200_000)
+    got = {r.doc_id: (r.end, r.n_tokens) for r in tokens_per_section(docs, _file("byte_bpe_50k.tiktoken")).collect()}
+    assert got == {0: (1_000_001, 1_000_000), 1: (1_000_000, 200_001)}
+
+
 def test_values_are_found_by_pattern():
     text = "a@b.com_x@c.de 1.2.3.4.5.6.7.8 300.1.1.1; 4111 1111 1111 1111, 4111111111111112, +1 (555) 010-0199."
     found = [(k, text[s:e]) for k, s, e in find_values(text)]
@@ -156,6 +169,12 @@ def test_vocabulary_tells_unwanted_from_harmless_addresses(spark):
     assert [u for i, u in enumerate(UNWANTED + HARMLESS) if i in blocked] == UNWANTED
 
 
+def test_forms_of_one_word_count_once(spark):
+    forms = ["city.test/adult-education/for-adults", "shop.test/casino-hotels/casinos", "a.test/bet/bets/betting", "a.test/érotique-erotique"]
+    pages = spark.createDataFrame([(i, f"https://{u}") for i, u in enumerate([*forms, "a.test/casino/poker"])], "page_id long, url string")
+    assert [r.soft_hits for r in judge_urls(pages, rules=RULES[1:2]).orderBy("page_id").collect()] == [1, 1, 1, 1, 2]
+
+
 def test_multi_index_finds_all_within_the_radius():
     r = np.random.default_rng(2)
     prints = r.integers(0, 1 << 63, 300, dtype=np.uint64)
