@@ -9,12 +9,14 @@ the radius.  So each item's rarest shingles are looked up too: as many that a
 passage without any of them cannot reach the threshold.  Each hit is then
 aligned with its item and verified by the exact weighted overlap of their word
 shingles.
+
+Weights come from the whole benchmark, so results do not depend on how many
+items are looked for at a time.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from dataclasses import dataclass
 from functools import reduce
 
@@ -24,8 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.hashing import Words, range_hashes, text_buffer
+from tallyline.session import checkpoint
 
 BITS = 64
+_ALL_BITS = (1 << BITS) - 1
 RADIUS = 4
 SHINGLE = 5
 # Benchmark text handled in one pass over the documents; a larger benchmark takes several.
@@ -127,9 +131,12 @@ class ShingleIndex:
 
 
 class Benchmark:
-    """Items, their weighted shingles, the multi-indexes of their windows and the index of their rarest shingles."""
+    """Items, their weighted shingles, the multi-indexes of their windows and the index of their rarest shingles.
+
+    ``used`` tells in how many of all ``n_items`` items each shingle occurs.
+    """
 
-    def __init__(self, rows: list, radius: int, threshold: float):
+    def __init__(self, rows: list, used: dict[int, int], n_items: int, radius: int, threshold: float):
         words = plain_words(pa.array([r.text for r in rows], pa.string()))
         by_size: dict[int, list] = {}
         texts: list[np.ndarray] = []
@@ -143,9 +150,8 @@ class Benchmark:
             by_size.setdefault(size, []).append((len(self.items), starts, Votes(own, size).simhashes(starts, size)))
             texts.append(own)
             self.items.append(Item(row.item_id, len(own), shingles(own, len(own))))
-        used = Counter(s for item in self.items for s in item.shingles)
-        self.weights = {s: math.log1p(len(self.items) / n) for s, n in used.items()}
-        self.unknown = math.log1p(len(self.items))
+        self.weights = {s: math.log1p(n_items / n) for s, n in used.items()}
+        self.other = math.log1p(n_items)
         self.indexes = {}
         for size, parts in by_size.items():
             which = np.concatenate([np.full(len(s), i) for i, s, _ in parts])
@@ -176,10 +182,10 @@ class Benchmark:
         return out
 
     def similarity(self, item: Item, own: np.ndarray) -> float:
-        """Weighted Jaccard similarity; shingles that many items share weigh less."""
+        """Weighted Jaccard similarity; shingles that many items share weigh less, those the item lacks weigh most."""
         other = shingles(own, item.size)
-        weigh = lambda some: sum(self.weights.get(s, self.unknown) for s in some)
-        return weigh(item.shingles & other) / (weigh(item.shingles | other) or 1)
+        weigh = lambda some: math.fsum(self.weights[s] for s in some)
+        return weigh(item.shingles & other) / (weigh(item.shingles) + self.other * len(other - item.shingles) or 1)
 
 
 def shingles(words: np.ndarray, item_size: int) -> frozenset[int]:
@@ -240,12 +246,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
     """
     chars = benchmark.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     passes = max(1, -(-chars // PASS_CHARS))
-    dealt = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text")
+    deal = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)).cast("int").alias("part")
+    items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text").select("*", deal)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    counted = checkpoint(_shingle_counts(items))
+    n_items = items.filter(F.col("text").rlike(r"[0-9A-Za-z]|[^\x00-\x7F]")).count()  # items with a word
 
     def one_pass(i: int) -> DataFrame:
-        # At most about PASS_CHARS of items reach the driver and each task at once.
-        bench = Benchmark(dealt.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i).collect(), radius, threshold)
+        # At most about PASS_CHARS of items, and their shingles, are on the driver and in each task at once.
+        used = {r.shingle & _ALL_BITS: r.n for r in counted.filter(F.array_contains("parts", i)).select("shingle", "n").collect()}
+        bench = Benchmark(items.filter(F.col("part") == i).collect(), used, n_items, radius, threshold)
 
         def run(batches):
             for batch in batches:
@@ -262,4 +272,22 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
 
         return docs.mapInArrow(run, MATCHES)
 
-    return reduce(DataFrame.unionByName, map(one_pass, range(passes)))
+    if passes == 1:
+        return one_pass(0)
+    # Each pass is run and stored before the next one's items are read.
+    return reduce(DataFrame.unionByName, (checkpoint(one_pass(i)) for i in range(passes)))
+
+
+def _shingle_counts(items: DataFrame) -> DataFrame:
+    """``(shingle, n, parts)``: in how many items each shingle occurs, and in which passes."""
+
+    def run(batches):
+        for batch in batches:
+            words = plain_words(batch.column("text"))
+            found = [shingles(words.hashes[a:b], b - a) if b > a else () for a, b in zip(words.first[:-1], words.first[1:])]
+            row = np.repeat(np.arange(batch.num_rows), [len(f) for f in found])
+            keys = np.array([s for f in found for s in f], np.uint64)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column("part").take(pa.array(row, pa.int64()))], ["shingle", "part"])
+
+    each = items.mapInArrow(run, "shingle bigint, part int")
+    return each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.collect_set("part").alias("parts"))

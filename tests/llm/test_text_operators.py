@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import os
+import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyline.llm import decontaminate
 from tallyline.llm.decontaminate import MultiIndex, benchmark_matches
 from tallyline.llm.katz import katz_scores
 from tallyline.llm.packing import first_fit_decreasing, most_pieces, pack, token_pieces
@@ -205,3 +209,23 @@ def test_benchmark_items_with_an_edit_in_the_middle_are_found(spark):
     table = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(items)], "item_id long, text string")
     got = {(r.doc_id, r.item_id, r.start) for r in benchmark_matches(docs, table).collect()}
     assert got == {(i, i, 50) for i in range(150)}
+
+
+def test_matches_do_not_depend_on_the_number_of_passes(spark, monkeypatch):
+    r = random.Random(8)
+    common = [f"c{i}" for i in range(60)]  # phrases that many items share
+    items = [[*common[i % 50 : i % 50 + 8], *(f"q{i}x{j}" for j in range(30)), *common[i % 40 : i % 40 + 9]] for i in range(80)]
+    edited = [[w if r.random() > 0.03 else "other" for w in words] for words in items]
+    docs = _docs(spark, *(" ".join(["start", *words, "end"]) for words in edited), None, "")
+    table = spark.createDataFrame([*((i, " ".join(words)) for i, words in enumerate(items)), (90, None), (91, " .,")], "item_id long, text string")
+    once = set(map(tuple, benchmark_matches(docs, table).collect()))
+    monkeypatch.setattr(decontaminate, "PASS_CHARS", 4000)
+    assert set(map(tuple, benchmark_matches(docs, table).collect())) == once
+    assert 20 < len(once) <= 80
+    for doc, item, start, n, similarity in once:
+        # Shingles of the item weigh by how few items hold them, all others weigh most.
+        runs = lambda w: {tuple(w[i : i + 5]) for i in range(len(w) - 4)}
+        held = Counter(s for words in items for s in runs(words))
+        own, other = runs(items[item]), runs(["start", *edited[doc], "end"][start : start + n])
+        weigh = lambda some: sum(math.log1p(80 / held[s]) for s in some)
+        assert similarity == pytest.approx(weigh(own & other) / (weigh(own) + math.log1p(80) * len(other - own)))
