@@ -26,6 +26,7 @@ from tallyline.operators.traffic import (
     subscriber_field,
     timed_counters,
     timed_records,
+    wide_totals,
     with_fields,
 )
 from tallyline.session import checkpoint
@@ -101,6 +102,20 @@ def gateway_peak_sessions(lines: DataFrame, gap_ms: int = SESSION_GAP_MS) -> Dat
     return changes.withColumn("open", running).groupBy("gateway", "epoch_hour").agg(F.max("open").alias("peak_sessions"))
 
 
+def traffic_rollup(lines: DataFrame) -> DataFrame:
+    """``(level, gateway, epoch_hour, site_type, up_packets, ..., down_payload)``: totals with subtotals.
+
+    Level 0 holds each site type of an hour and gateway, 1 whole hours, 2
+    whole gateways and 3 everything; columns added up over are NULL.  Lines
+    are merged first, so only their totals are copied to the levels above.
+    """
+    site_type = F.get("parts", FIELD_INDEX["site_type"]).alias("site_type")
+    recs = timed_counters(lines, gateway_of_file(), site_type).withColumn("epoch_hour", floor_div(F.col("report_ms"), HOUR_MS))
+    by = ("gateway", "epoch_hour", "site_type")
+    level = F.bit_count(F.grouping_id()).alias("level")
+    return wide_totals(recs, by).rollup(*by).agg(level, *map(checked_sum, COUNTER_FIELDS)).select("level", *by, *COUNTER_FIELDS)
+
+
 def subscriber_retention(lines: DataFrame) -> DataFrame:
     """``(first_day, days_later, subscribers)``: who comes back how long after the first day seen."""
     days = timed_records(lines).select("subscriber", floor_div(F.col("report_ms"), DAY_MS).alias("day")).distinct()

@@ -168,3 +168,7 @@ def host_payload_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_host_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.frequent_host_sets(_log(spark, data_dir))
+
+
+def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.traffic_rollup(_log(spark, data_dir))

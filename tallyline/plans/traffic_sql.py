@@ -225,3 +225,13 @@ statuses AS (SELECT regexp_extract(row_key, '(?s)^(.*):', 1) AS subscriber, vers
 SELECT t.source_file, t.line_no, t.subscriber, t.report_ms, s.version, s.status
 FROM timed t ASOF LEFT JOIN statuses s ON t.subscriber = s.subscriber AND t.report_ms >= s.version
 """
+
+TRAFFIC_ROLLUP_SQL = f"""
+WITH parsed AS (SELECT source_file, {_PARTS} AS p FROM access_log),
+timed AS (SELECT split_part(source_file, '/', 1) AS gateway, p[6] AS site_type, CAST({_TRIM.format('p[1]')} AS BIGINT) AS ms,
+                 CAST(p[7] AS BIGINT) AS up_packets, CAST(p[8] AS BIGINT) AS down_packets,
+                 CAST(p[9] AS BIGINT) AS up_payload, CAST(p[10] AS BIGINT) AS down_payload FROM parsed WHERE {_VALID} AND {_TIME_OK}),
+hourly AS (SELECT *, {_floor_div('ms', 3600000)} AS epoch_hour FROM timed)
+SELECT grouping(gateway) + grouping(epoch_hour) + grouping(site_type) AS level, gateway, epoch_hour, site_type, {_SUMS}
+FROM hourly GROUP BY ROLLUP (gateway, epoch_hour, site_type)
+"""
