@@ -41,8 +41,25 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-_POWERS = _powers(_FACTOR, _BLOCK + 1)
-_INVERSES = _powers(_INVERSE, _BLOCK + 1)
+class _Powers:
+    """The powers of a number, worked out where they are first needed: as arrays they would travel with every function sent to a task."""
+
+    def __init__(self, base: int):
+        self.base, self.known = base, np.zeros(0, np.uint64)
+
+    def __reduce__(self):
+        return _Powers, (self.base,)
+
+    def upto(self, n: int) -> np.ndarray:
+        """The first ``n`` powers; no more than a block of them is kept."""
+        if n > _BLOCK + 1:
+            return _powers(self.base, n)
+        if not len(self.known):
+            self.known = _powers(self.base, _BLOCK + 1)
+        return self.known[:n]
+
+
+_POWERS, _INVERSES = _Powers(_FACTOR), _Powers(_INVERSE)
 
 
 def text_buffer(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +99,7 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
         to = max(int(to), at + 1)
         last = ends[to - 1]
         n = int(last - first)
-        powers, inverses = (_POWERS, _INVERSES) if n <= _BLOCK else (_powers(_FACTOR, n + 1), _powers(_INVERSE, n + 1))
+        powers, inverses = _POWERS.upto(n + 1), _INVERSES.upto(n + 1)
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum(values[first:last] * powers[:n], out=sums[1:])
         s, e = starts[at:to] - first, ends[at:to] - first
