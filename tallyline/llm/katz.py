@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.exchange import Chunks, answer, looked_up, tell_all
+from tallyline.llm.exchange import Chunks, answer, tell_all
 from tallyline.llm.hashing import Words, mix, range_hashes, text_buffer
 
 # Counts above this are trusted as they are.
@@ -133,9 +133,9 @@ class _Chunk:
         self._levels: dict[int, _Level] = {}
         self._said: dict[int, np.ndarray] = {}
 
-    def grams(self, n: int, back: int = 0) -> np.ndarray:
-        """Fingerprint of the ``n`` tokens that end ``back`` tokens before each token."""
-        end = self.at + 1 - back
+    def grams(self, n: int) -> np.ndarray:
+        """Fingerprint of the ``n`` tokens that end with each token."""
+        end = self.at + 1
         return range_hashes(self.tokens, end - n, end) & _KEY
 
     def level(self, n: int) -> _Level:
@@ -161,8 +161,8 @@ class _Chunk:
             seen, (total, _) = counts[level.which], self.before(n)
             back = np.flatnonzero((seen == 0) & (total > 0))
             if len(back):
-                found, keys, *_ = self.histories(n)
-                p[back] *= self.replies.read(1000 + n, float)[np.searchsorted(found, keys[back])] / total[back]
+                place = self.histories(n)[1]
+                p[back] *= self.replies.read(1000 + n, float)[place[back]] / total[back]
             p = np.where(seen > 0, discounted(seen, discount) / np.maximum(total, 1), p)
         return p
 
@@ -214,25 +214,33 @@ class _Chunk:
         return total, open_
 
     def histories(self, n: int) -> tuple[np.ndarray, ...]:
-        """Distinct histories whose masses this chunk needs or adds to, each token's history, who needs one, and the n-grams that add."""
+        """Distinct histories whose masses this chunk needs or adds to, each token's place among them, who needs one, and the n-grams that add."""
         level, counts, owned, *_ = self.counted(n)
         total, open_ = self.before(n)
-        keys = self.grams(n - 1, back=1)
+        # A token's history is the shorter n-gram that ends before it, or start marks alone.
+        shorter = self.level(n - 1)
+        marks = range_hashes(np.full(n - 1, _START), np.array([0]), np.array([n - 1])) & _KEY
+        begin = np.searchsorted(shorter.found, marks)[0]
+        names = np.insert(shorter.found, begin, marks)
+        history = np.roll(shorter.which, 1)
+        history += history >= begin
+        history[np.cumsum(self.sizes) - self.sizes] = begin
         backs_off = (counts[level.which] == 0) & (total > 0)
         some = np.zeros(len(level.found), np.int64)
         some[level.which] = np.arange(len(level.which))  # a token that ends each n-gram
         mine = np.flatnonzero(owned & (counts > 0) & open_[some])
-        used = backs_off.copy()
-        used[some[mine]] = True
-        return np.unique(keys[used]), keys, backs_off, some, mine
+        used = np.zeros(len(names), bool)
+        used[history[backs_off]] = True
+        used[history[some[mine]]] = True
+        return names[used], (np.cumsum(used) - 1)[history], backs_off, some, mine
 
     def shares(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Per such history: the masses of the n-grams that are this chunk's to add up, and whether it needs the sums."""
         _, counts, *_, discount = self.counted(n)
-        found, keys, backs_off, some, mine = self.histories(n)
+        found, place, backs_off, some, mine = self.histories(n)
         notes = np.zeros(len(found), _SHARE)
-        notes["wanted"][np.searchsorted(found, keys[backs_off])] = 1
-        history = np.searchsorted(found, keys[some[mine]])
+        notes["wanted"][place[backs_off]] = 1
+        history = place[some[mine]]
         notes["freed"] = np.bincount(history, np.rint((counts[mine] - discounted(counts[mine], discount)) / FREED_UNIT), len(found))
         notes["lower"] = np.bincount(history, np.rint(self.probabilities(n - 1)[some[mine]] / LOWER_UNIT), len(found))
         return found, notes
