@@ -33,8 +33,10 @@ DOCS_PER_CHUNK = 4096
 _START, _END = mix(np.array([1, 2], np.uint64))
 # Larger counts give up this much of one occurrence, so that every history can back off.
 SLIGHT = 0.01
-# Masses are summed as whole multiples of these, so that no order of summing changes a score.
-FREED_UNIT, LOWER_UNIT = 2.0**-36, 2.0**-48
+# Chunks exchange masses as whole multiples of these, so that no order of summing changes a score.
+FREED_UNIT, LOWER_UNIT = 2.0**-36, 2.0**-40
+# Replies leave out the last two bytes of each mass, a share of 1e-11 that would cost a quarter of their space.
+_EXACT_ENOUGH = np.uint64(0xFFFFFFFFFFFF0000)
 _SHARE = np.dtype([("freed", "<u8"), ("lower", "<u8"), ("wanted", "u1")])
 # N-grams are told apart by 56 bits; the byte left out would cost a sixth of all that is exchanged.
 _KEY = np.uint64(0xFFFFFFFFFFFFFF00)
@@ -94,8 +96,9 @@ def _masses(keys, notes, chunk):
     order = np.argsort(keys, kind="stable")
     first = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1]))
     freed, lower = (np.add.reduceat(notes[name][order], first) * unit for name, unit in (("freed", FREED_UNIT), ("lower", LOWER_UNIT)))
+    masses = freed / np.maximum(1 - lower, LOWER_UNIT)
     out = np.empty(len(keys))
-    out[order] = np.repeat(freed / (1 - lower), np.diff(np.append(first, len(keys))))
+    out[order] = np.repeat((masses.view(np.uint64) & _EXACT_ENOUGH).view(float), np.diff(np.append(first, len(keys))))
     return np.where(notes["wanted"] > 0, out, 0.0)
 
 
@@ -241,8 +244,9 @@ class _Chunk:
         notes = np.zeros(len(found), _SHARE)
         notes["wanted"][place[backs_off]] = 1
         history = place[some[mine]]
-        notes["freed"] = np.bincount(history, np.rint((counts[mine] - discounted(counts[mine], discount)) / FREED_UNIT), len(found))
-        notes["lower"] = np.bincount(history, np.rint(self.probabilities(n - 1)[some[mine]] / LOWER_UNIT), len(found))
+        freed, lower = counts[mine] - discounted(counts[mine], discount), self.probabilities(n - 1)[some[mine]]
+        notes["freed"] = np.rint(np.bincount(history, freed, len(found)) / FREED_UNIT)
+        notes["lower"] = np.rint(np.bincount(history, lower, len(found)) / LOWER_UNIT)
         return found, notes
 
 
