@@ -42,7 +42,8 @@ def binary_record(key: Column | str, value: Column | str) -> Column:
     return F.when(bad, F.raise_error(F.concat(F.lit("binary record key holds a TAB: "), k))).otherwise(rec)
 
 
-def _fs(path: str):
+def open_path(path: str):
+    """The ``pyarrow.fs`` file system of a path, and the path in it."""
     from pyarrow import fs
 
     if "://" in path:
@@ -71,7 +72,7 @@ class _BinaryWriter(DataSourceArrowWriter):
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx else 0
         attempt = ctx.attemptNumber() if ctx else 0
-        filesystem, root = _fs(self.path)
+        filesystem, root = open_path(self.path)
         tmp_dir = f"{root}/_temporary/{self.job}"
         filesystem.create_dir(tmp_dir, recursive=True)
         temp = f"{tmp_dir}/part-{part:05d}-{attempt}-{uuid.uuid4().hex[:8]}{RECORD_SUFFIX}"
@@ -91,14 +92,14 @@ class _BinaryWriter(DataSourceArrowWriter):
         return _Written(temp, f"{root}/part-{part:05d}-{self.job}{RECORD_SUFFIX}")
 
     def commit(self, messages):
-        filesystem, root = _fs(self.path)
+        filesystem, root = open_path(self.path)
         for m in messages:
             if m is not None:
                 filesystem.move(m.temp, m.final)
         filesystem.delete_dir(f"{root}/_temporary/{self.job}")
 
     def abort(self, messages):
-        filesystem, root = _fs(self.path)
+        filesystem, root = open_path(self.path)
         for m in messages:
             if m is not None:
                 try:
@@ -119,13 +120,13 @@ class _BinaryReader(DataSourceReader):
     def partitions(self):
         from pyarrow import fs
 
-        filesystem, root = _fs(self.path)
+        filesystem, root = open_path(self.path)
         infos = filesystem.get_file_info(fs.FileSelector(root, recursive=False))
         names = sorted(i.path for i in infos if i.type == fs.FileType.File and i.path.endswith(RECORD_SUFFIX))
         return [_FilePartition(n) for n in names]
 
     def read(self, partition):
-        filesystem, _ = _fs(self.path)
+        filesystem, _ = open_path(self.path)
         with filesystem.open_input_stream(partition.path) as f:
             data = f.read()
         name = partition.path.rsplit("/", 1)[-1]
@@ -170,7 +171,7 @@ def write_binary_records(df: DataFrame, path: str, record: str = "record") -> No
     The target folder must not already hold record files: old output is the
     caller's to remove, so a rerun never mixes with or silently deletes data.
     """
-    filesystem, root = _fs(path)
+    filesystem, root = open_path(path)
     from pyarrow import fs
 
     info = filesystem.get_file_info(root)

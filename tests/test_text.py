@@ -10,7 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline.operators import text as tx
-from tallyline.plans.text import last_token_count_custom_export_job, main, sink_compressed_job, word_count_binary_export_job
+from tallyline.plans.text import (
+    last_token_count_custom_export_job,
+    main,
+    sink_compressed_job,
+    word_count_binary_export_job,
+    word_count_prefix_routed_job,
+)
 from tallyline.sinks.binary import binary_record, read_binary_records, write_binary_records
 from tallyline.sinks.text import write_custom_records, write_lines
 from tallyline.sources.tables import key_value_lines, n_line_batches
@@ -175,3 +181,17 @@ def test_command_line_reports_failure(spark, tmp_path):
     assert run(tmp_path / "in.txt", tmp_path / "out") == 0
     lines = [line for part in (tmp_path / "out").glob("part-*") for line in part.read_text().splitlines()]
     assert sorted(lines) == ["a\t1", "b\t2"]
+
+
+def test_routes_are_written_by_several_tasks(spark, scratch):
+    words = ["hello", "hello2", "Hello", "", "it's", "a b", "50%", "über", *(f"w{i}" for i in range(40))]
+    out = f"{scratch}/routes"
+    for _ in range(2):  # the second run replaces the first
+        job = word_count_prefix_routed_job(lines_df(spark, ["\t".join([*words, "end"]), "hello"]), out)
+    back = spark.read.parquet(out)
+    assert sorted(map(tuple, back.select("route", "word", "n").collect())) == sorted(map(tuple, job.result.collect()))
+    folders = {r["word"]: r["route_folder"] for r in back.collect()}
+    assert folders["hello2"] == folders["hello"] == "hello" and folders["it's"] == "it's" and folders["a b"] == "a b"
+    files = glob.glob(f"{out}/*/*")
+    assert len(files) == len(glob.glob(f"{out}/route_folder=*")) == len(words)  # with "end", but hello and hello2 share one
+    assert len({os.path.basename(f)[:10] for f in files}) > 1
