@@ -13,6 +13,8 @@ task, not a tenth of the rows in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +38,8 @@ TRAFFIC_LAYOUT = (
 )
 COUNTER_FIELDS = ("up_packets", "down_packets", "up_payload", "down_payload")
 MIN_FIELDS = 10
+# A task that holds the distinct lines of a partition keeps about this many in memory.
+LINES_PER_PARTITION = 500_000
 FIELD_INDEX = {name: i for i, name in enumerate(TRAFFIC_LAYOUT)}
 
 
@@ -326,12 +330,14 @@ def row_key_collisions(lines: DataFrame) -> DataFrame:
     travel as 64-bit hashes, which only guard the file and line number.  Both
     aggregates are keyed by ``row_key`` first, so one hash exchange serves the
     de-duplication and the count; a key holds at most one second of one
-    subscriber, so no key grows with the log.
+    subscriber, so no key grows with the log.  A longer log makes more
+    partitions, not larger ones, so the memory of a task stays the same.
     """
+    partitions = max(lines.sparkSession.sparkContext.defaultParallelism, math.ceil(lines.count() / LINES_PER_PARTITION))
     t = timed_records(lines).select(
         row_key("subscriber", "report_ms").alias("row_key"), "source_file", "line_no", F.xxhash64("line").alias("line_hash"), "report_ms"
     )
-    distinct_lines = t.repartition("row_key").distinct()
+    distinct_lines = t.repartition(partitions, "row_key").distinct()
     grouped = distinct_lines.groupBy("row_key").agg(
         F.count(F.lit(1)).alias("lines"),
         F.min("report_ms").alias("first_ms"),

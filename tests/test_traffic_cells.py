@@ -147,3 +147,13 @@ def test_latest_cell_tie_goes_to_greatest_value(spark):
         "row_key string, family string, qualifier string, value string, version bigint",
     )
     assert [tuple(r) for r in cl.latest_cells(puts).collect()] == [("k", "cf", "q", "b", 5)]
+
+
+def test_row_key_collisions_use_more_partitions_for_a_longer_log(spark, monkeypatch):
+    monkeypatch.setattr(tr, "LINES_PER_PARTITION", 2)
+    found = tr.row_key_collisions(log_df(spark, LOG * 10))
+    assert found.rdd.getNumPartitions() == 15
+    assert sorted(map(tuple, found.collect())) == [
+        ("13800000001:20240101000007", 20, 1704067207100, 1704067207900),
+        ("84000005:20240101000100", 10, 1704067260000, 1704067260000),
+    ]
