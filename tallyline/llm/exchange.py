@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ DOCS_PER_CHUNK = 1024
 # Long texts make smaller chunks: about this many bytes, unless one text alone is longer.
 BYTES_PER_CHUNK = 32 << 20
 CHUNKS_PER_BUCKET = 4
+# Tallies are filed under their topic's round plus this.
+TALLIES = 1 << 20
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -43,6 +46,19 @@ def unpack(raw, kind) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
+class Topic(NamedTuple):
+    """One of several questions asked in the same pass, and the round its replies are filed under.
+
+    ``decide(keys, notes, chunk)`` answers all entries of one key range.  ``tally(keys, notes, replies)``, if
+    given, sums them up in whole numbers, which every chunk hears of every range (:meth:`Replies.tally`).
+    """
+
+    round: int
+    decide: Callable
+    note_type: object
+    tally: Callable | None = None
+
+
 class Replies:
     """What a chunk was told, by round, in the order of its keys."""
 
@@ -55,6 +71,10 @@ class Replies:
     def read(self, round: int, kind=np.uint8) -> np.ndarray:
         return np.concatenate([np.zeros(0, kind), *(unpack(x, kind) for x in self.parts.get(round, []))])
 
+    def tally(self, round: int) -> np.ndarray:
+        """A topic's tallies, summed over all key ranges."""
+        return np.sum([np.frombuffer(x, np.int64) for x in self.parts[TALLIES + round]], axis=0)
+
 
 class Chunks:
     """``documents`` dealt into chunks: ``(chunk, doc_id, text)`` and the columns named in ``keep``.
@@ -82,6 +102,25 @@ class Chunks:
 
         return self.each(run, QUESTION, answers)
 
+    def discuss(self, question: Callable, topics: list[Topic], answers: DataFrame | None = None) -> DataFrame:
+        """Ask about several topics in one pass and answer them: ``question(docs, replies)`` gives keys and notes for each.
+
+        The replies are dealt by chunk.  A union of such replies needs no further exchange, so each is written once
+        however many passes read it.
+        """
+        buckets = self.buckets
+
+        def ask(docs, replies):
+            chunk = docs.column("chunk")[0].as_py()
+            asked = zip(topics, question(docs, replies))
+            return pa.concat_tables([questions(*x, buckets, chunk, i * buckets, t.tally is not None) for i, (t, x) in enumerate(asked)])
+
+        def run(rows):
+            topic = topics[rows.column("bucket")[0].as_py() // buckets]
+            return _answered(rows, topic.decide, topic.note_type, topic.round, topic.tally)
+
+        return self.each(ask, QUESTION, answers).groupBy("bucket").applyInArrow(run, ANSWER).repartition("chunk")
+
     def each(self, work: Callable, schema: str, answers: DataFrame | None = None) -> DataFrame:
         """Run ``work(docs, replies)`` on every chunk, with the :class:`Replies` to its earlier questions."""
         groups = self.rows.groupBy("chunk")
@@ -123,14 +162,15 @@ def ordered(docs: pa.Table) -> pa.Table:
     return docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
-def questions(keys: np.ndarray, notes: np.ndarray | None, buckets: int, chunk: int) -> pa.Table:
+def questions(keys: np.ndarray, notes: np.ndarray | None, buckets: int, chunk: int, first: int = 0, every: bool = False) -> pa.Table:
+    """One row per key range that has keys, or per range if ``every``; ranges are numbered from ``first``."""
     edges = np.array([(i << 64) // buckets for i in range(buckets)] + [(1 << 64) - 1], np.uint64)
     cuts = np.searchsorted(keys, edges)
     cuts[-1] = len(keys)
-    full = [i for i in range(buckets) if cuts[i + 1] > cuts[i]]
+    full = [i for i in range(buckets) if every or cuts[i + 1] > cuts[i]]
     return pa.table(
         {
-            "bucket": pa.array(full, pa.int32()),
+            "bucket": pa.array([first + i for i in full], pa.int32()),
             "chunk": pa.array([chunk] * len(full), pa.int32()),
             "keys": pa.array([pack(np.diff(keys[cuts[i] : cuts[i + 1]], prepend=np.uint64(0))) for i in full], pa.binary()),
             "notes": pa.array([b"" if notes is None else pack(notes[cuts[i] : cuts[i + 1]]) for i in full], pa.binary()),
@@ -146,38 +186,32 @@ def _entries(rows: pa.Table, note_type) -> tuple:
     return sizes, np.concatenate(parts), notes, np.repeat(rows.column("chunk").to_numpy(), sizes)
 
 
-def answer(asked: DataFrame, decide: Callable, note_type=None, round: int = 0) -> DataFrame:
-    """Answer every question: ``decide(keys, notes, chunk) -> replies`` sees all entries of one key range at once."""
+def _answered(rows: pa.Table, decide: Callable, note_type, round: int, tally: Callable | None = None) -> pa.Table:
+    """The replies to all questions about one key range."""
+    rows = rows.sort_by("chunk")
+    sizes, keys, notes, chunk = _entries(rows, note_type)
+    replies = decide(keys, notes, chunk)
+    ends = np.cumsum(sizes)
 
-    def run(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("chunk")
-        sizes, *entries = _entries(rows, note_type)
-        replies = decide(*entries)
-        ends = np.cumsum(sizes)
+    def filed(round, said):
         return pa.table(
             {
                 "chunk": rows.column("chunk"),
                 "round": pa.array([round] * len(sizes), pa.int32()),
                 "bucket": rows.column("bucket"),
-                "reply": pa.array([pack(replies[e - n : e]) for n, e in zip(sizes, ends)], pa.binary()),
+                "reply": pa.array(said, pa.binary()),
             }
         )
 
-    return asked.groupBy("bucket").applyInArrow(run, ANSWER)
+    out = filed(round, [pack(replies[e - n : e]) for n, e in zip(sizes, ends)])
+    if tally is None:
+        return out
+    return pa.concat_tables([out, filed(TALLIES + round, [np.array(tally(keys, notes, replies), np.int64).tobytes()] * len(sizes))])
 
 
-def tell_all(asked: DataFrame, tally: Callable, size: int, note_type, chunks: int, round: int) -> DataFrame:
-    """Tell every chunk ``size`` whole numbers summed over all key ranges: ``tally(keys, notes, chunk) -> numbers``."""
-    names = [f"n{i}" for i in range(size)]
-
-    def run(rows: pa.Table) -> pa.Table:
-        _, *entries = _entries(rows, note_type)
-        return pa.table({n: pa.array([int(x)], pa.int64()) for n, x in zip(names, tally(*entries))})
-
-    sums = asked.groupBy("bucket").applyInArrow(run, ", ".join(f"{n} bigint" for n in names)).agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names])
-    packed = F.encode(F.concat_ws(",", *names), "UTF-8")
-    every = F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))
-    return sums.select(every.alias("chunk"), F.lit(round).alias("round"), F.lit(0).alias("bucket"), packed.alias("reply"))
+def answer(asked: DataFrame, decide: Callable, note_type=None, round: int = 0) -> DataFrame:
+    """Answer every question: ``decide(keys, notes, chunk) -> replies`` sees all entries of one key range at once."""
+    return asked.groupBy("bucket").applyInArrow(lambda rows: _answered(rows, decide, note_type, round), ANSWER)
 
 
 def repeated(keys: np.ndarray, notes: np.ndarray | None, chunk: np.ndarray) -> np.ndarray:

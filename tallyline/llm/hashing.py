@@ -15,7 +15,10 @@ import pyarrow.compute as pc
 
 _FACTOR = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
+_LENGTH = 0xA24BAED4963EE407  # times a range's length, part of its fingerprint
 _BLOCK = 1 << 20  # elements hashed at a time, to bound working memory
+_CACHED = 1 << 16  # elements that stay in the processor's cache
+_WORDS = 1 << 13  # words hashed at a time
 
 # Space, TAB, LF, VT, FF and CR end a word.
 _IS_SPACE = np.zeros(256, bool)
@@ -86,16 +89,49 @@ def text_parts(batches: Iterator[pa.RecordBatch], size: int = 1 << 23) -> Iterat
             yield batch.slice(a, b - a)
 
 
-def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def sort_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order that sorts 64-bit ``keys``, and the sorted keys.
+
+    Each place is put into the last bits of its key, because numpy sorts plain
+    numbers several times faster than it finds their order.  Keys that differ
+    in those bits alone, rare among fingerprints, are put right afterwards.
+    """
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    packed = keys & ~low
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= low
+    order = packed.view(np.int64)
+    found = keys[order]
+    if (found[1:] < found[:-1]).any():
+        again = np.argsort(found, kind="stable")
+        order, found = order[again], found[again]
+    return order, found
+
+
+def run_hashes(values: np.ndarray, n: int) -> np.ndarray:
+    """Fingerprint of every run of ``n`` values, the same as by :func:`range_hashes`; quicker for a few values."""
+    out = np.empty(max(0, len(values) - n + 1), np.uint64)
+    for a in range(0, len(out), _CACHED):
+        size = min(_CACHED, len(out) - a)
+        sums = values[a : a + size] + np.uint64(n * _LENGTH & (1 << 64) - 1)
+        for i in range(1, n):
+            sums += values[a + i : a + i + size] * np.uint64(pow(_FACTOR, i, 1 << 64))
+        out[a : a + size] = mix(sums)
+    return out
+
+
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, block: int = _BLOCK) -> np.ndarray:
     """Fingerprint of ``values[start:end]`` for sorted starts; ranges must be shorter than a block.
 
-    ``values`` are 64-bit codes.  Ranges may overlap.
+    ``values`` are 64-bit codes.  Ranges may overlap.  Smaller blocks, which stay in the processor's cache, are
+    quicker for short ranges.
     """
     out = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(starts):
         first = starts[at]
-        to = np.searchsorted(ends, first + _BLOCK, "right") if len(ends) else 0
+        to = np.searchsorted(ends, first + block, "right") if len(ends) else 0
         to = max(int(to), at + 1)
         last = ends[to - 1]
         n = int(last - first)
@@ -104,7 +140,7 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
         np.cumsum(values[first:last] * powers[:n], out=sums[1:])
         s, e = starts[at:to] - first, ends[at:to] - first
         part = (sums[e] - sums[s]) * inverses[s]
-        out[at:to] = mix(part + (e - s).astype(np.uint64) * np.uint64(0xA24BAED4963EE407))
+        out[at:to] = mix(part + (e - s).astype(np.uint64) * np.uint64(_LENGTH))
         at = to
     return out
 
@@ -129,10 +165,10 @@ class Words:
         self.starts = np.flatnonzero(solid & before)
         self.ends = np.flatnonzero(solid & after) + 1
         self.hashes = np.empty(len(self.starts), np.uint64)
-        for a in range(0, len(self.starts), _BLOCK // 4):
-            s, e = self.starts[a : a + _BLOCK // 4], self.ends[a : a + _BLOCK // 4]
+        for a in range(0, len(self.starts), _WORDS):
+            s, e = self.starts[a : a + _WORDS], self.ends[a : a + _WORDS]
             base = s[0]
-            self.hashes[a : a + len(s)] = range_hashes(_BYTE_VALUES[data[base : e[-1]]], s - base, e - base)
+            self.hashes[a : a + len(s)] = range_hashes(_BYTE_VALUES[data[base : e[-1]]], s - base, e - base, _CACHED)
         self.first = np.searchsorted(self.starts, offsets)  # document i has words first[i]:first[i + 1]
 
     def windows(self, n: int) -> tuple[np.ndarray, np.ndarray]:

@@ -6,10 +6,10 @@ in proportion to the next lower order.  The backoff weight of each history is
 computed from the very n-grams the model holds, so its probabilities over the
 vocabulary and the one unknown word sum to one.
 
-Count tables are partitioned by n-gram fingerprint.  Each order takes two
-exchanges: one adds up counts over all chunks, the other adds up, per history,
-the freed mass and the lower-order mass of its seen words.  A history as
-frequent as ``the`` is one entry per chunk.
+Count tables are partitioned by n-gram fingerprint.  Each order asks twice: for
+counts over all chunks, then, per history, for the freed mass and the
+lower-order mass of its seen words, in one pass with the counts of the next
+order.  A history as frequent as ``the`` is one entry per chunk.
 
 Most longer n-grams need no exchange.  One that holds a shorter n-gram which
 occurs once in the corpus occurs once too, and one that holds an n-gram never
@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.exchange import Chunks, answer, tell_all
-from tallyline.llm.hashing import Words, mix, range_hashes, text_buffer
+from tallyline.llm.exchange import Chunks, Topic
+from tallyline.llm.hashing import Words, mix, range_hashes, run_hashes, sort_order, text_buffer
 
 # Counts above this are trusted as they are.
 TRUSTED = 5
@@ -72,29 +72,29 @@ def _totals(keys, notes, chunk):
     """Four times the training count of each key, plus 2 if it occurs outside training, plus 1 for the first chunk that sent it."""
     if not len(keys):
         return np.zeros(0, np.uint64)
-    order = np.argsort(keys, kind="stable")
-    new = np.append(True, keys[order][1:] != keys[order][:-1])
+    order, found = sort_order(keys)
+    noted = notes[order]
+    new = np.append(True, found[1:] != found[:-1])
     first = np.flatnonzero(new)
-    sums = np.add.reduceat(notes[order] >> np.uint64(1), first) * np.uint64(2) + np.bitwise_or.reduceat(notes[order] & np.uint64(1), first)
+    sums = np.add.reduceat(noted >> np.uint64(1), first) * np.uint64(2) + np.bitwise_or.reduceat(noted & np.uint64(1), first)
     out = np.empty(len(keys), np.uint64)
     out[order] = np.repeat(sums, np.diff(np.append(first, len(keys)))) * np.uint64(2) + new
     return out
 
 
-def _tally(keys, notes, chunk):
+def _tally(keys, notes, totals):
     """How many keys occur 1, 2, ... times in training, how many occur at all, and all occurrences."""
     asked = keys != _SETTLED
     once = int(notes[~asked].sum()) // 2  # reported as occurring once each
-    sums = _totals(keys[asked], notes[asked], chunk)
-    sums = (sums >> np.uint64(2))[(sums & np.uint64(1)) > 0]
+    sums = totals[asked & ((totals & np.uint64(1)) > 0)] >> np.uint64(2)
     several = np.bincount(np.minimum(sums, TRUSTED + 2).astype(np.int64), minlength=TRUSTED + 2)[1 : TRUSTED + 2]
-    return [several[0] + once, *several[1:], (sums > 0).sum() + once, sums.sum() + once]
+    return [several[0] + once, *several[1:], np.count_nonzero(sums) + once, int(sums.sum()) + once]
 
 
 def _masses(keys, notes, chunk):
     """Freed mass of each history over the mass not seen after it, summed over all chunks, for those chunks that need it."""
-    order = np.argsort(keys, kind="stable")
-    first = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1]))
+    order, found = sort_order(keys)
+    first = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
     freed, lower = (np.add.reduceat(notes[name][order], first) * unit for name, unit in (("freed", FREED_UNIT), ("lower", LOWER_UNIT)))
     masses = freed / np.maximum(1 - lower, LOWER_UNIT)
     out = np.empty(len(keys))
@@ -103,12 +103,20 @@ def _masses(keys, notes, chunk):
 
 
 class _Level:
-    """Distinct n-grams of one order in a chunk, and which of them each token ends."""
+    """Distinct n-grams of one order in a chunk, which of them each token ends, and a token that ends each."""
 
     def __init__(self, keys: np.ndarray, learn: np.ndarray):
-        self.found, self.which = np.unique(keys, return_inverse=True)
-        training = np.bincount(self.which[learn], minlength=len(self.found))
-        self.uses = (2 * training + (np.bincount(self.which, minlength=len(self.found)) > training)).astype(np.uint64)
+        order, found = sort_order(keys)
+        new = np.append(True, found[1:] != found[:-1])[: len(keys)]
+        first = np.flatnonzero(new)
+        self.found, self.some = found[first], order[first].astype(np.int32)
+        del found
+        number = np.cumsum(new, dtype=np.int32)
+        number -= 1
+        self.which = np.empty(len(keys), np.int32)
+        self.which[order] = number
+        training = np.add.reduceat(learn[order], first, dtype=np.int32)
+        self.uses = 2 * training + (np.diff(first, append=len(keys)) > training)
 
 
 class _Chunk:
@@ -127,7 +135,7 @@ class _Chunk:
         word = real.copy()
         word[ends - 1] = False
         tokens[word] = words.hashes
-        self.at = np.flatnonzero(real)
+        self.real = real
         self.tokens = tokens
         learn = np.asarray(table.column("learn").combine_chunks().fill_null(False).to_numpy(zero_copy_only=False), bool)
         self.learn_docs = learn
@@ -138,8 +146,7 @@ class _Chunk:
 
     def grams(self, n: int) -> np.ndarray:
         """Fingerprint of the ``n`` tokens that end with each token."""
-        end = self.at + 1
-        return range_hashes(self.tokens, end - n, end) & _KEY
+        return run_hashes(self.tokens, n)[self.real[n - 1 :]] & _KEY
 
     def level(self, n: int) -> _Level:
         if n not in self._levels:
@@ -148,10 +155,11 @@ class _Chunk:
 
     def numbers(self, n: int) -> np.ndarray:
         """Counts of counts, distinct n-grams and all n-grams of order ``n``."""
-        return np.array([int(x) for x in b"".join(self.replies.parts[100 + n]).decode().split(",")])
+        return self.replies.tally(n)
 
     def probabilities(self, upto: int) -> np.ndarray:
         """Probability of each token by the model of order ``upto``."""
+        self.said(upto)  # the largest step, taken while little else is held
         level, counts, _, _, discount = self.counted(1)
         *count_of_counts, _, total = self.numbers(1)
         known = discounted(counts, discount)
@@ -174,23 +182,19 @@ class _Chunk:
         level = self.level(n)
         if n < 2:
             return np.zeros(len(level.found), np.uint64)
-        shorter = self.said(n - 1)[self.level(n - 1).which]
+        said = self.said(n - 1)
+        rare = (said >> np.uint64(1) == 2).astype(np.uint8)  # once, in training
+        rare[said >> np.uint64(2) == 0] = 2  # outside training only
+        shorter = rare[self.level(n - 1).which]
         earlier = np.roll(shorter, 1)
-        earlier[np.cumsum(self.sizes) - self.sizes] = 8  # no n-gram ends before a text's first token
-        told = np.zeros(len(level.which), np.uint64)
-        for held in (shorter, earlier):
-            told[held >> np.uint64(1) == 2] = 5  # once, in training
-        for held in (shorter, earlier):
-            told[held >> np.uint64(2) == 0] = 2  # outside training only
-        out = np.zeros(len(level.found), np.uint64)
-        out[level.which] = told
-        return out
+        earlier[np.cumsum(self.sizes) - self.sizes] = 0  # no n-gram ends before a text's first token
+        return np.array([0, 5, 2], np.uint64)[np.maximum(shorter, earlier)[level.some]]
 
     def counts_to_ask(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """N-grams that only the whole corpus can count, and their uses here; first the number of settled ones that occur once."""
         level, told = self.level(n), self.settled(n)
         once = np.uint64(2 * np.count_nonzero(told == 5))
-        return np.append(_SETTLED, level.found[told == 0]), np.append(once, level.uses[told == 0])
+        return np.append(_SETTLED, level.found[told == 0]), np.append(once, level.uses[told == 0].astype(np.uint64))
 
     def said(self, n: int) -> np.ndarray:
         """The totals (see :func:`_totals`) of all n-grams of order ``n``."""
@@ -229,22 +233,21 @@ class _Chunk:
         history += history >= begin
         history[np.cumsum(self.sizes) - self.sizes] = begin
         backs_off = (counts[level.which] == 0) & (total > 0)
-        some = np.zeros(len(level.found), np.int64)
-        some[level.which] = np.arange(len(level.which))  # a token that ends each n-gram
-        mine = np.flatnonzero(owned & (counts > 0) & open_[some])
+        mine = np.flatnonzero(owned & (counts > 0) & open_[level.some])
         used = np.zeros(len(names), bool)
         used[history[backs_off]] = True
-        used[history[some[mine]]] = True
-        return names[used], (np.cumsum(used) - 1)[history], backs_off, some, mine
+        used[history[level.some[mine]]] = True
+        return names[used], (np.cumsum(used, dtype=np.int32) - 1)[history], backs_off, mine
 
     def shares(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Per such history: the masses of the n-grams that are this chunk's to add up, and whether it needs the sums."""
-        _, counts, *_, discount = self.counted(n)
-        found, place, backs_off, some, mine = self.histories(n)
+        level, counts, *_, discount = self.counted(n)
+        found, place, backs_off, mine = self.histories(n)
+        ends = level.some[mine]
         notes = np.zeros(len(found), _SHARE)
         notes["wanted"][place[backs_off]] = 1
-        history = place[some[mine]]
-        freed, lower = counts[mine] - discounted(counts[mine], discount), self.probabilities(n - 1)[some[mine]]
+        history = place[ends]
+        freed, lower = counts[mine] - discounted(counts[mine], discount), self.probabilities(n - 1)[ends]
         notes["freed"] = np.rint(np.bincount(history, freed, len(found)) / FREED_UNIT)
         notes["lower"] = np.rint(np.bincount(history, lower, len(found)) / LOWER_UNIT)
         return found, notes
@@ -264,22 +267,21 @@ def katz_scores(docs: DataFrame, learn: Column | None = None, order: int = 2) ->
     """
     docs = docs.select("doc_id", "text", (F.lit(True) if learn is None else F.coalesce(learn, F.lit(False))).alias("learn"))
     chunks = Chunks(docs, DOCS_PER_CHUNK, ("learn",), compress=True)
-    known = counts = None
-    for n in range(1, order + 1):
-
-        def ask_counts(table, replies, n=n):
-            return _Chunk(table, order, replies).counts_to_ask(n)
-
-        def ask_masses(table, replies, n=n):
-            return _Chunk(table, order, replies).shares(n)
-
-        asked = chunks.ask(ask_counts, counts)
-        totals = answer(asked, _totals, np.uint64, n)
-        said = totals.unionByName(tell_all(asked, _tally, TRUSTED + 3, np.uint64, chunks.count, 100 + n))
-        counts = totals if counts is None else counts.unionByName(totals)
+    known = None
+    # The masses of one order and the counts of the next need the same replies, so one pass asks for both.
+    for n in range(1, order + 1 + (order > 1)):
+        topics = []
+        if n <= order:
+            topics.append(Topic(n, _totals, np.uint64, _tally))
+        if n > 2:
+            topics.append(Topic(1000 + n - 1, _masses, _SHARE))
+
+        def ask(table, replies, n=n):
+            c = _Chunk(table, order, replies)
+            return ([c.counts_to_ask(n)] if n <= order else []) + ([c.shares(n - 1)] if n > 2 else [])
+
+        said = chunks.discuss(ask, topics, known)
         known = said if known is None else known.unionByName(said)
-        if n > 1:
-            known = known.unionByName(answer(chunks.ask(ask_masses, known), _masses, _SHARE, 1000 + n))
 
     def score(table, replies):
         c = _Chunk(table, order, replies)

@@ -6,10 +6,12 @@ import math
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallyline.llm import katz
+from tallyline.llm.hashing import range_hashes, run_hashes, sort_order
 from tallyline.llm.katz import SLIGHT, TRUSTED, discounts, katz_scores
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -98,3 +100,30 @@ def test_empty_table_and_nothing_learnt(spark):
     assert katz_scores(docs).count() == 0
     one = katz_scores(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), F.lit(False)).first()
     assert (one.n_tokens, one.n_known, one.train_tokens) == (3, 0, 0)
+
+
+def test_each_reply_is_exchanged_once_and_texts_are_read_in_five_passes(spark, monkeypatch, capsys):
+    passes = []
+    each = katz.Chunks.each
+    monkeypatch.setattr(katz.Chunks, "each", lambda self, *a: passes.append(1) or each(self, *a))
+    katz_scores(spark.createDataFrame(_rows(), "doc_id long, text string"), order=3).explain()
+    assert len(passes) == 5
+    plan = capsys.readouterr().out
+    assert "Union" in plan
+    assert not re.search(r"Exchange hashpartitioning\(chunk[^\n]*\n[^\n]*- Union", plan)
+
+
+@pytest.mark.parametrize("keys", [[], [5], [3, 1, 2, 1, 3, 0], [1 << 63, 7, (1 << 64) - 1, 7, (1 << 63) + 1, 1 << 63]])
+def test_sort_order_is_stable_where_keys_differ_in_their_last_bits(keys):
+    keys = np.array(keys, np.uint64)
+    order, found = sort_order(keys)
+    assert order.tolist() == np.argsort(keys, kind="stable").tolist()
+    assert found.tolist() == sorted(keys.tolist())
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 5])
+def test_fingerprints_of_short_runs_equal_those_of_ranges(n):
+    values = np.random.default_rng(3).integers(0, 1 << 64, 40, dtype=np.uint64)
+    at = np.arange(len(values) - n + 1)
+    assert run_hashes(values, n).tolist() == range_hashes(values, at, at + n).tolist() == range_hashes(values, at, at + n, 8).tolist()
+    assert not len(run_hashes(values[: n - 1], n))
